@@ -1,0 +1,19 @@
+"""Reference SQL (DuckDB dialect) stating what a query returns.
+
+Each ``<query>.sql`` file here is run by the tests against the same Parquet
+tables, registered as views under their names, and compared with the Spark
+job. Timestamps are UTC.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Query name -> DuckDB SQL for every query with reference SQL."""
+    out = {}
+    for item in resources.files(__package__).iterdir():
+        if item.name.endswith(".sql"):
+            out[item.name[:-4]] = item.read_text()
+    return dict(sorted(out.items()))
