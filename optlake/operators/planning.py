@@ -55,8 +55,8 @@ def candles_in_windows(bars: DataFrame, plan: DataFrame) -> DataFrame:
     """Decoded bars inside their instrument's planned window (bounds inclusive)."""
     windows = plan.select("instrument_id", "start_timestamp", "end_timestamp")
     joined = bars.join(windows, "instrument_id")
-    return joined.where(F.col("timestamp").between(F.col("start_timestamp"), F.col("end_timestamp"))) \
-        .drop("start_timestamp", "end_timestamp")
+    inside = joined.where(F.col("timestamp").between(F.col("start_timestamp"), F.col("end_timestamp")))
+    return inside.select(*bars.columns)
 
 
 def index_watermarks(index_bars: DataFrame, year: int | None = None) -> DataFrame:
