@@ -19,12 +19,13 @@ from optlake.operators import landing
 from optlake.operators import planning as plan
 from optlake.operators import quality as q
 from optlake.operators import runstats as rs
-from optlake.plans import catalog_jobs, ingest
+from optlake.plans import catalog_jobs, ingest, lake
 from optlake.plans.store import Store, store_over
 from optlake.session import work_folder
 from optlake.sources import payloads as pl
 from optlake.sources import runlog
 from optlake.sources.tables import read_table
+from optlake.streaming import streams
 
 # Point in time the reports are evaluated at unless told otherwise.
 AS_OF = "2024-04-01 00:00:00"
@@ -299,3 +300,64 @@ def session_stats(spark, root):
 
 def running_totals(spark, root):
     return rs.running_totals(runlog.load_run_log(_t(spark, root, "run_log")))
+
+
+# ------------------------------------------------------------------ lake and SQL
+
+# Default question asked of the lake: activity per underlying and feed.
+LAKE_SUMMARY_SQL = """
+SELECT price_index, instrument_type, count(*) AS rows,
+       count(DISTINCT coalesce(instrument_id, index_name)) AS series,
+       min(timestamp) AS first_bar, max(timestamp) AS last_bar
+FROM market_data
+WHERE timestamp < :as_of
+GROUP BY price_index, instrument_type
+"""
+
+
+def sql_over_lake(spark, root, sql=LAKE_SUMMARY_SQL, args=None):
+    """A user's SELECT over the catalog, both candle tables and the unified lake view."""
+    catalog = _t(spark, root, "option_catalog")
+    options = _t(spark, root, "option_candles")
+    indexes = _t(spark, root, "index_candles")
+    tables = {"option_catalog": catalog, "option_candles": options, "index_candles": indexes,
+              "market_data": lake.unified_market_data(options, indexes)}
+    return lake.sql_over_tables(spark, sql, tables, args if args is not None else {"as_of": AS_OF})
+
+
+# ------------------------------------------------------------------ streaming
+
+def _stream_store(spark, root, job):
+    store = _store(spark, root, job)
+    return store, store.path(f"_checkpoints/{job}")
+
+
+def stream_new_option_bars(spark, root):
+    store, ckpt = _stream_store(spark, root, "stream_new_option_bars")
+    return streams.stream_new_option_bars(store, f"{root}/payloads*.parquet", ckpt)
+
+
+def stream_new_index_bars(spark, root):
+    store, ckpt = _stream_store(spark, root, "stream_new_index_bars")
+    return streams.stream_new_index_bars(store, f"{root}/payloads*.parquet", ckpt)
+
+
+def stream_index_watermarks(spark, root):
+    store, ckpt = _stream_store(spark, root, "stream_index_watermarks")
+    return streams.stream_index_watermarks(spark, f"{root}/index_candles*.parquet",
+                                           store.path("index_watermarks"), ckpt)
+
+
+def stream_payload_rejects(spark, root):
+    store, ckpt = _stream_store(spark, root, "stream_payload_rejects")
+    return streams.stream_payload_rejects(spark, f"{root}/payloads*.parquet", store.path("payload_rejects"), ckpt)
+
+
+def stream_catalog_changes(spark, root):
+    store, ckpt = _stream_store(spark, root, "stream_catalog_changes")
+    return streams.stream_catalog_changes(store, f"{root}/payloads*.parquet", ckpt)
+
+
+def ingest_stream(spark, root, as_of=AS_OF):
+    store, ckpt = _stream_store(spark, root, "ingest_stream")
+    return streams.ingest_stream(store, f"{root}/payloads*.parquet", ckpt, as_of)

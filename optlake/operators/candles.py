@@ -35,15 +35,18 @@ _OPTION_VALUES = ["open", "high", "low", "close", "volume", "instrument_name"]
 _INDEX_VALUES = ["open", "high", "low", "close"]
 
 
-def tag_option_candles(bars: DataFrame, exchange: str = "deribit") -> DataFrame:
-    """Stored-format option bars: exchange, price index, type and deterministic bar id."""
-    tagged = bars.select(
+def tag_option_candles(bars: DataFrame, exchange: str = "deribit", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Stored-format option bars: exchange, price index, type and deterministic bar id.
+
+    ``keep`` names extra input columns to carry after the stored columns.
+    """
+    tagged = bars.select(*keep,
         "timestamp", "open", "high", "low", "close", "volume", "instrument_name", "instrument_id",
         option_data_id("instrument_id", "timestamp").alias("data_id"),
         F.lit(exchange).alias("exchange"),
         option_price_index("instrument_name").alias("price_index"),
         F.lit("option").alias("instrument_type"))
-    return tagged.select(*OPTION_CANDLE_NAMES)
+    return tagged.select(*OPTION_CANDLE_NAMES, *keep)
 
 
 def retag_option_candles(candles: DataFrame) -> DataFrame:

@@ -28,6 +28,12 @@ from optlake.sources.schemas import (
     OPTION_CANDLE_NAMES,
 )
 
+STREAM_KEYS = {
+    "option_candles": ["instrument_id", "timestamp"],
+    "index_candles": ["exchange", "index_name", "timestamp"],
+    "option_catalog": ["instrument_id"],
+}
+
 STORED = {
     "option_catalog": (CATALOG_DDL, CATALOG_NAMES),
     "option_candles": (OPTION_CANDLE_DDL, OPTION_CANDLE_NAMES),
@@ -58,8 +64,12 @@ class Store:
         except AnalysisException:
             return None
 
-    def read(self, name: str, exclude_load: str | None = None) -> DataFrame:
-        """The whole stored table: base rows plus every load appended below the root."""
+    def read(self, name: str, exclude_load: str | None = None, include_streams: bool = True) -> DataFrame:
+        """The whole stored table: base rows, every batch load and the streamed rows.
+
+        Streamed rows live in ``<name>_stream`` as a log of candidate copies;
+        only the winning copy of each key is part of the table.
+        """
         if name == "option_catalog":
             return self.catalog()
         ddl, names = STORED[name]
@@ -71,6 +81,10 @@ class Store:
             if exclude_load is not None:
                 appended = appended.where(F.col("load_id") != exclude_load)
             parts.append(appended.select(*names))
+        if include_streams:
+            streamed = self.read_log_winners(f"{name}_stream", STREAM_KEYS[name])
+            if streamed is not None:
+                parts.append(streamed.select(*names))
         if not parts:
             return self.spark.createDataFrame([], ddl)
         out = parts[0]
@@ -84,6 +98,11 @@ class Store:
 
     def catalog(self) -> DataFrame:
         """The current catalog version (the base catalog until a version is written)."""
+        if self.catalog_version is None:
+            versions = self._read_folder("option_catalog")
+            if versions is not None:
+                latest = versions.agg(F.max("version")).first()[0]
+                self.catalog_version = None if latest is None else str(latest)
         if self.catalog_version is not None:
             return self.spark.read.parquet(f"{self.path('option_catalog')}/version={self.catalog_version}") \
                 .select(*CATALOG_NAMES)
@@ -113,6 +132,22 @@ class Store:
         """Append side records (quarantine, load reports) under their load id."""
         return self.append(name, rows, load_id, [])
 
+    def read_log(self, name: str, before_load: str | None = None) -> DataFrame | None:
+        """Rows of a log table, optionally only those of loads ordered before ``before_load``."""
+        log = self._read_folder(name)
+        if log is not None and before_load is not None:
+            log = log.where(F.col("load_id") < before_load)
+        return log
+
+    def read_log_winners(self, name: str, keys: list[str]) -> DataFrame | None:
+        """The best candidate (least ``_rank``) per key of a candidate log."""
+        log = self._read_folder(name)
+        if log is None:
+            return None
+        others = [c for c in log.columns if c not in (*keys, "_rank")]
+        best = log.groupBy(*keys).agg(F.min(F.struct("_rank", *others)).alias("_w"))
+        return best.select(*keys, "_w.*")
+
 
 def store_over(spark: SparkSession, tables_root: str, work_root: str) -> Store:
     """A store whose base tables are the ``<name>.parquet`` tables of ``tables_root``."""
