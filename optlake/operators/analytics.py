@@ -199,8 +199,13 @@ def underlying_activity(candles: DataFrame) -> DataFrame:
                          F.col("bars").cast("bigint"), (F.col("rows") / total).alias("share"))
 
 
-def approx_active_instruments_daily(candles: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct instruments with bars per UTC day."""
+def approx_active_instruments_daily(candles: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """HyperLogLog estimate of distinct instruments with bars per UTC day.
+
+    At ``rsd`` 0.005 a sketch holds 2^16 registers (about 48 KB per day and
+    task), small counts are linear-counted almost exactly, and partial
+    sketches merge before the shuffle, so a hot day costs no more than others.
+    """
     return (candles.groupBy(F.to_date("timestamp").alias("day"))
             .agg(F.approx_count_distinct("instrument_id", rsd).alias("instruments")))
 

@@ -12,6 +12,7 @@ twice.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -42,8 +43,12 @@ STORED = {
 
 
 def new_id() -> str:
-    """A fresh load or version id."""
-    return uuid.uuid4().hex[:16]
+    """A fresh load or version id: UTC time first, so ids sort in creation order.
+
+    The leading letter keeps partition discovery from reading an id as a number.
+    """
+    now = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    return f"v{now}-{uuid.uuid4().hex[:8]}"
 
 
 @dataclass
@@ -126,7 +131,10 @@ class Store:
         out = rows.withColumn("load_id", F.lit(load_id))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_id", *partition_by).parquet(self.path(name)))
-        return self.spark.read.parquet(self.path(name)).where(F.col("load_id") == load_id).drop("load_id")
+        written = self._read_folder(name)
+        if written is None or "load_id" not in written.columns:
+            return self.spark.createDataFrame([], rows.schema)
+        return written.where(F.col("load_id") == load_id).drop("load_id").select(*rows.columns)
 
     def append_log(self, name: str, rows: DataFrame, load_id: str) -> DataFrame:
         """Append side records (quarantine, load reports) under their load id."""
