@@ -361,3 +361,24 @@ def stream_catalog_changes(spark, root):
 def ingest_stream(spark, root, as_of=AS_OF):
     store, ckpt = _stream_store(spark, root, "ingest_stream")
     return streams.ingest_stream(store, f"{root}/payloads*.parquet", ckpt, as_of)
+
+
+# ------------------------------------------------------------------ collector cycle pieces
+
+def market_data_lake(spark, root):
+    """Option and index bars written into the partitioned shared lake, read back."""
+    target = work_folder(spark, "market_data") + "/market_data"
+    data = lake.unified_market_data(_t(spark, root, "option_candles"), _t(spark, root, "index_candles"))
+    lake.write_market_data(data, target)
+    return lake.read_market_data(spark, target)
+
+
+def listing_requests(spark, root):
+    """Listing requests to land next (expired, then active) for every reported currency."""
+    return catalog_jobs.listing_requests(_t(spark, root, "payloads"))
+
+
+def option_load_cycle(spark, root):
+    """The collector's option load: expired instruments first, then active ones, on one store."""
+    store = _store(spark, root, "option_load_cycle")
+    return ingest.option_load_cycle(store, _t(spark, root, "payloads"))

@@ -9,16 +9,18 @@ written/rejected counts to a load report, both under the same load id.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from optlake.functions.columns import MINUTE_MICROS, index_data_id, option_price_index
 from optlake.functions.intervals import add_interval, validate_interval
-from optlake.operators.candles import new_rows, tag_option_candles, write_counts
+from optlake.functions.ordering import best_by
+from optlake.operators.candles import new_rows, tag_option_candles
 from optlake.operators.planning import candles_in_windows, option_fetch_plan
 from optlake.plans.store import Store, new_id
 from optlake.sources import payloads as pl
-from optlake.sources.schemas import INDEX_CANDLE_NAMES, INDEX_KEY, OPTION_KEY
+from optlake.sources.schemas import INDEX_CANDLE_NAMES, INDEX_KEY, LANDED_PRIORITY, OPTION_KEY
 
 _OPTION_VALUES = ["open", "high", "low", "close", "volume", "instrument_name"]
 _INDEX_VALUES = ["open", "high", "low", "close"]
@@ -38,27 +40,40 @@ def quarantine(store: Store, payloads: DataFrame, load_id: str) -> DataFrame:
     return store.append_log("payload_rejects", rejects, load_id)
 
 
+def _counts(landed: DataFrame, written: DataFrame, table: str) -> DataFrame:
+    """Per response: bars written and bars rejected (all other decoded bars)."""
+    total = landed.groupBy("payload_id").agg(F.count(F.lit(1)).alias("_total"))
+    won = written.groupBy("payload_id").agg(F.count(F.lit(1)).alias("_won"))
+    w = F.coalesce(F.col("_won"), F.lit(0)).cast("bigint")
+    return total.join(won, "payload_id", "left").select(
+        "payload_id", w.alias("written"), (F.col("_total") - w).cast("bigint").alias("rejected"),
+        F.lit(table).alias("table"))
+
+
 def ingest_option_candles(store: Store, payloads: DataFrame, is_active: bool = True,
                           is_complete: bool = False, load_id: str | None = None) -> DataFrame:
     """Load the selected options' missing bars once; return the appended rows.
 
     Instruments and windows are those of the fetch plan for the flags; bars
     outside the window, not yet closed at fetch time, or already stored are
-    not written.
+    not written. A window starts one minute after the instrument's last
+    stored bar, so a bar inside it can never be stored already: the stored
+    candles are scanned once, for the plan's per-instrument maximum.
     """
     load_id = load_id or new_id()
     stored = store.read("option_candles", exclude_load=load_id)
     plan = option_fetch_plan(store.catalog(), stored, is_active, is_complete)
     bars = closed_when_fetched(pl.decode_option_candles(payloads, with_position=True))
-    in_window = candles_in_windows(bars, plan)
-    fresh = new_rows(in_window, stored, OPTION_KEY, _OPTION_VALUES)
-    rows = tag_option_candles(fresh).withColumn("p_price_index", option_price_index("instrument_name")) \
+    in_window = candles_in_windows(bars, plan).persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = best_by(in_window, OPTION_KEY, [*LANDED_PRIORITY, ("bar_no", "asc")], _OPTION_VALUES)
+    rows = tag_option_candles(fresh, keep=("payload_id",)) \
+        .withColumn("p_price_index", option_price_index("instrument_name")) \
         .withColumn("p_year", F.year("timestamp"))
     quarantine(store, payloads, load_id)
-    counts = write_counts(in_window, stored, OPTION_KEY).withColumn("table", F.lit("option_candles"))
-    store.append_log("load_reports", counts, load_id)
     written = store.append("option_candles", rows, load_id, ["p_price_index", "p_year"])
-    return written.drop("p_price_index", "p_year")
+    store.append_log("load_reports", _counts(in_window, written, "option_candles"), load_id)
+    in_window.unpersist()
+    return written.drop("p_price_index", "p_year", "payload_id")
 
 
 def option_load_cycle(store: Store, payloads: DataFrame, load_id: str | None = None) -> DataFrame:
@@ -71,18 +86,22 @@ def option_load_cycle(store: Store, payloads: DataFrame, load_id: str | None = N
 
 def ingest_index_candles(store: Store, payloads: DataFrame, interval: str = "1m",
                          load_id: str | None = None) -> DataFrame:
-    """Load new closed index bars once, routed by calendar year; return the appended rows."""
+    """Load new closed index bars once, routed by calendar year; return the appended rows.
+
+    The stored bars are scanned once, as a semi-join against the batch's keys.
+    """
     validate_interval(interval)
     load_id = load_id or new_id()
     stored = store.read("index_candles", exclude_load=load_id)
-    bars = closed_when_fetched(pl.decode_index_candles(payloads, with_position=True), interval)
+    bars = closed_when_fetched(pl.decode_index_candles(payloads, with_position=True), interval) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     fresh = new_rows(bars, stored, INDEX_KEY, _INDEX_VALUES)
     rows = fresh.select(index_data_id("exchange", "index_name", "timestamp").alias("data_id"),
                         "index_name", "exchange", "timestamp", "open", "high", "low", "close",
-                        F.year("timestamp").alias("year"))
-    counts = write_counts(bars, stored, INDEX_KEY).withColumn("table", F.lit("index_candles"))
-    store.append_log("load_reports", counts, load_id)
+                        "payload_id", F.year("timestamp").alias("year"))
     written = store.append("index_candles", rows, load_id, ["year"])
+    store.append_log("load_reports", _counts(bars, written, "index_candles"), load_id)
+    bars.unpersist()
     return written.select(*INDEX_CANDLE_NAMES, F.col("year").cast("int"))
 
 
