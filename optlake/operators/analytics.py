@@ -39,11 +39,16 @@ def latest_option_bar(candles: DataFrame, as_of: datetime | str) -> DataFrame:
     """Latest stored bar at or before ``as_of`` per instrument id.
 
     Copies of one bar resolve to the greatest volume, close, high, open, then
-    least low; the least name among them is reported.
+    least low; the least name among them is reported. Two phases keep the
+    big scan on hash aggregation: the latest time per instrument first, then
+    the priority pick among the few rows at that time.
     """
     src = candles.where(F.col("timestamp") <= _ts(as_of))
-    priority = [("timestamp", "desc"), *OPTION_BAR_PRIORITY, ("instrument_name", "asc")]
-    best = best_by(src, ["instrument_id"], priority)
+    latest = src.groupBy("instrument_id").agg(F.max("timestamp").alias("_latest"))
+    at_latest = src.join(latest, (src["instrument_id"] == latest["instrument_id"])
+                         & (src["timestamp"] == latest["_latest"]), "left_semi")
+    priority = [*OPTION_BAR_PRIORITY, ("instrument_name", "asc")]
+    best = best_by(at_latest, ["instrument_id", "timestamp"], priority)
     return best.select("instrument_id", "instrument_name", "timestamp", "open", "high", "low", "close", "volume")
 
 
@@ -96,6 +101,8 @@ def index_price_at(lookups: DataFrame, index_bars: DataFrame, payloads: DataFram
     latest quote fetched by ``as_of``; older ones take the average price of
     the first stored bar at or after ``lookup_time - 60 s`` (and not after
     ``as_of``) among bars whose symbol maps to the price index.
+    Every lookup is resolved in one pass of left joins: its own day's bar
+    array, the first bar of the next day with bars, and the latest quote.
     """
     as_of_c = _ts(as_of)
     bars = (dedupe_index_bars(index_bars).where(F.col("timestamp") <= as_of_c)
@@ -103,35 +110,34 @@ def index_price_at(lookups: DataFrame, index_bars: DataFrame, payloads: DataFram
                     "index_name", ohlc4("open", "high", "low", "close").alias("price"))
             .withColumn("day", F.to_date("timestamp")))
     entry = F.struct("timestamp", "exchange", "index_name", "price")
-    per_day = bars.groupBy("price_index", "day").agg(
-        F.array_sort(F.collect_list(entry)).alias("day_bars"), F.min(entry).alias("first_bar"))
+    per_day = (bars.groupBy("price_index", "day").agg(F.array_sort(F.collect_list(entry)).alias("day_bars"))
+               .withColumn("first_bar", F.col("day_bars")[0]))
     span = per_day.groupBy("price_index").agg(F.min("day").alias("d0"), F.max("day").alias("d1"))
     spine = (span.select("price_index", F.explode(F.sequence("d0", "d1")).alias("day"))
              .join(per_day.select("price_index", "day", "first_bar"), ["price_index", "day"], "left"))
     # Days in descending order: the running last non-null is the first bar of the first day >= this one.
     w = Window.partitionBy("price_index").orderBy(F.col("day").desc()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    next_first = spine.select(F.col("price_index"), F.col("day").alias("target_day"),
+    next_first = spine.select("price_index", F.col("day").alias("target_day"),
                               F.last("first_bar", ignorenulls=True).over(w).alias("next_bar"))
 
     quotes = latest_quotes(payloads, as_of).withColumnRenamed("index_price", "quote_price")
-    lk = lookups.select("lookup_id", "price_index", "lookup_time")
     recent = F.col("lookup_time") > (as_of_c - F.expr("INTERVAL 1 HOUR"))
-    lk = lk.withColumn("source", F.when(F.col("lookup_time").isNull(), F.lit(None).cast("string"))
-                       .when(recent, "quote").otherwise("bar"))
+    source = F.when(F.col("lookup_time").isNull(), F.lit(None).cast("string")) \
+        .when(recent, "quote").otherwise("bar")
     since = F.col("lookup_time") - F.expr("INTERVAL 60 SECONDS")
-    hist = (lk.where(F.col("source") == "bar")
-            .withColumn("since", since).withColumn("day", F.to_date("since"))
-            .join(per_day.select("price_index", "day", "day_bars"), ["price_index", "day"], "left")
-            .join(span, "price_index", "left")
-            .withColumn("target_day", F.greatest(F.date_add("day", 1), F.col("d0")))
-            .join(next_first, ["price_index", "target_day"], "left"))
+    lk = (lookups.select("lookup_id", "price_index", "lookup_time").withColumn("source", source)
+          .withColumn("since", F.when(F.col("source") == "bar", since))
+          .withColumn("day", F.to_date("since")))
+    resolved = (lk.join(per_day.select("price_index", "day", "day_bars"), ["price_index", "day"], "left")
+                .join(span, "price_index", "left")
+                .withColumn("target_day", F.greatest(F.date_add("day", 1), F.col("d0")))
+                .join(next_first, ["price_index", "target_day"], "left")
+                .join(quotes, "price_index", "left"))
     same_day = F.get(F.filter("day_bars", lambda b: b["timestamp"] >= F.col("since")), 0)
-    hist = hist.select("lookup_id", F.coalesce(same_day["price"], F.col("next_bar.price")).alias("bar_price"))
-    out = (lk.join(hist, "lookup_id", "left").join(quotes, "price_index", "left"))
-    price = F.when(F.col("source") == "quote", F.col("quote_price")) \
-        .when(F.col("source") == "bar", F.col("bar_price"))
-    return out.select("lookup_id", "price_index", "lookup_time", price.alias("price"), "source")
+    bar_price = F.coalesce(same_day["price"], F.col("next_bar.price"))
+    price = F.when(F.col("source") == "quote", F.col("quote_price")).when(F.col("source") == "bar", bar_price)
+    return resolved.select("lookup_id", "price_index", "lookup_time", price.alias("price"), "source")
 
 
 # ---------------------------------------------------------------- resampling
