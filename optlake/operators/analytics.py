@@ -1,11 +1,12 @@
 """Point-in-time views and reports over the stored bars.
 
-Latest-row lookups are min-struct aggregates (partial aggregation, no
-window). The as-of index price lookup avoids both a range join and a
-per-series window: bars are grouped into one sorted array per (price index,
-UTC day) — bounded by the minutes of a day — and each lookup is an equi-join
-on its day plus an array search; lookups that find nothing later that day
-take the first bar of the next day with bars from a small per-day table.
+Latest-row lookups are aggregates (partial aggregation, no window). The
+as-of index price lookup avoids both a range join and a per-series window:
+bars are grouped into one sorted array per (price index, UTC hour) —
+bounded by the minutes of an hour per exchange — and each lookup is an
+equi-join on its hour plus an array search; lookups that find nothing later
+in that hour take the first bar of the next hour with bars from a small
+per-hour table.
 """
 
 from __future__ import annotations
@@ -101,24 +102,24 @@ def index_price_at(lookups: DataFrame, index_bars: DataFrame, payloads: DataFram
     latest quote fetched by ``as_of``; older ones take the average price of
     the first stored bar at or after ``lookup_time - 60 s`` (and not after
     ``as_of``) among bars whose symbol maps to the price index.
-    Every lookup is resolved in one pass of left joins: its own day's bar
-    array, the first bar of the next day with bars, and the latest quote.
+    Every lookup is resolved in one pass of left joins: its own hour's bar
+    array, the first bar of the next hour with bars, and the latest quote.
     """
     as_of_c = _ts(as_of)
     bars = (dedupe_index_bars(index_bars).where(F.col("timestamp") <= as_of_c)
             .select(index_price_index("index_name").alias("price_index"), "timestamp", "exchange",
                     "index_name", ohlc4("open", "high", "low", "close").alias("price"))
-            .withColumn("day", F.to_date("timestamp")))
+            .withColumn("hour", F.date_trunc("hour", "timestamp")))
     entry = F.struct("timestamp", "exchange", "index_name", "price")
-    per_day = (bars.groupBy("price_index", "day").agg(F.array_sort(F.collect_list(entry)).alias("day_bars"))
-               .withColumn("first_bar", F.col("day_bars")[0]))
-    span = per_day.groupBy("price_index").agg(F.min("day").alias("d0"), F.max("day").alias("d1"))
-    spine = (span.select("price_index", F.explode(F.sequence("d0", "d1")).alias("day"))
-             .join(per_day.select("price_index", "day", "first_bar"), ["price_index", "day"], "left"))
-    # Days in descending order: the running last non-null is the first bar of the first day >= this one.
-    w = Window.partitionBy("price_index").orderBy(F.col("day").desc()) \
+    per_hour = (bars.groupBy("price_index", "hour").agg(F.array_sort(F.collect_list(entry)).alias("hour_bars"))
+                .withColumn("first_bar", F.col("hour_bars")[0]))
+    span = per_hour.groupBy("price_index").agg(F.min("hour").alias("h0"), F.max("hour").alias("h1"))
+    spine = (span.select("price_index", F.explode(F.sequence("h0", "h1", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+             .join(per_hour.select("price_index", "hour", "first_bar"), ["price_index", "hour"], "left"))
+    # Hours in descending order: the running last non-null is the first bar of the first hour >= this one.
+    w = Window.partitionBy("price_index").orderBy(F.col("hour").desc()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    next_first = spine.select("price_index", F.col("day").alias("target_day"),
+    next_first = spine.select("price_index", F.col("hour").alias("target_hour"),
                               F.last("first_bar", ignorenulls=True).over(w).alias("next_bar"))
 
     quotes = latest_quotes(payloads, as_of).withColumnRenamed("index_price", "quote_price")
@@ -128,14 +129,14 @@ def index_price_at(lookups: DataFrame, index_bars: DataFrame, payloads: DataFram
     since = F.col("lookup_time") - F.expr("INTERVAL 60 SECONDS")
     lk = (lookups.select("lookup_id", "price_index", "lookup_time").withColumn("source", source)
           .withColumn("since", F.when(F.col("source") == "bar", since))
-          .withColumn("day", F.to_date("since")))
-    resolved = (lk.join(per_day.select("price_index", "day", "day_bars"), ["price_index", "day"], "left")
+          .withColumn("hour", F.date_trunc("hour", "since")))
+    resolved = (lk.join(per_hour.select("price_index", "hour", "hour_bars"), ["price_index", "hour"], "left")
                 .join(span, "price_index", "left")
-                .withColumn("target_day", F.greatest(F.date_add("day", 1), F.col("d0")))
-                .join(next_first, ["price_index", "target_day"], "left")
+                .withColumn("target_hour", F.greatest(F.col("hour") + F.expr("INTERVAL 1 HOUR"), F.col("h0")))
+                .join(next_first, ["price_index", "target_hour"], "left")
                 .join(quotes, "price_index", "left"))
-    same_day = F.get(F.filter("day_bars", lambda b: b["timestamp"] >= F.col("since")), 0)
-    bar_price = F.coalesce(same_day["price"], F.col("next_bar.price"))
+    same_hour = F.get(F.filter("hour_bars", lambda b: b["timestamp"] >= F.col("since")), 0)
+    bar_price = F.coalesce(same_hour["price"], F.col("next_bar.price"))
     price = F.when(F.col("source") == "quote", F.col("quote_price")).when(F.col("source") == "bar", bar_price)
     return resolved.select("lookup_id", "price_index", "lookup_time", price.alias("price"), "source")
 

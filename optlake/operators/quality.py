@@ -1,9 +1,10 @@
 """Audits of the stored minute series: gaps, coverage, completeness and sanity.
 
-Index series are (exchange, index_name). Windows are partitioned by series
-*and* calendar year, so one task holds at most one year of one series
-(527,040 distinct minutes); repeated timestamps sort next to each other and
-differ by zero, so they never open a gap and need no separate de-duplication.
+Index series are (exchange, index_name). Repeated bars are collapsed first
+with a hash aggregate (combined map-side, so even a bar stored millions of
+times costs one row after the first stage), and windows are partitioned by
+series *and* calendar year, so one task holds at most the distinct minutes
+of one series-year (527,040).
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def _with_year(index_bars: DataFrame, year: int | None) -> DataFrame:
 
 def index_gaps(index_bars: DataFrame, year: int | None = None) -> DataFrame:
     """Closed ranges of missing minutes between consecutive bars inside each series-year."""
-    src = _with_year(index_bars, year)
+    src = _with_year(index_bars, year).distinct()
     w = Window.partitionBy(*SERIES, "year").orderBy("timestamp")
     prev = src.withColumn("prev", F.lag("timestamp").over(w))
     gap_us = F.unix_micros("timestamp") - F.unix_micros("prev")
