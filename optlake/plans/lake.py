@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,8 +54,22 @@ def read_market_data(spark: SparkSession, root: str) -> DataFrame:
 
 
 def probe_table(df: DataFrame) -> bool:
-    """True when one row of the table can be read."""
-    return len(df.limit(1).collect()) <= 1
+    """True when the table can be read (reads at most one row)."""
+    try:
+        df.limit(1).collect()
+    except (PySparkException, Py4JJavaError):
+        return False
+    return True
+
+
+def union_batches(*dfs: DataFrame) -> DataFrame:
+    """Concatenate batches by column name, keeping duplicates; missing columns are NULL."""
+    if not dfs:
+        raise ValueError("no batches to union")
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
 
 
 def sql_over_tables(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame],
