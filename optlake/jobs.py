@@ -32,10 +32,13 @@ AS_OF = "2024-04-01 00:00:00"
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
+    # Calendar days, hours and years are UTC in every job, whatever session they run in.
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return read_table(spark, root, name)
 
 
 def _store(spark: SparkSession, root: str, job: str) -> Store:
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return store_over(spark, root, work_folder(spark, job))
 
 
