@@ -84,9 +84,20 @@ def dedupe_index_bars(index_bars: DataFrame) -> DataFrame:
     return best.select(*INDEX_CANDLE_NAMES)
 
 
-def stored_keys_touching(stored: DataFrame, batch_keys: DataFrame, keys: list[str]) -> DataFrame:
-    """Stored keys that also occur in the batch (semi-join: the scan reads key columns only)."""
-    return stored.select(*keys).join(batch_keys, keys, "left_semi").distinct()
+def stored_keys_touching(stored: DataFrame, batch_keys: DataFrame, keys: list[str],
+                         time_col: str = "timestamp") -> DataFrame:
+    """Stored keys that also occur in the batch.
+
+    The batch's time range (one small aggregate) becomes a literal range
+    filter that reaches the Parquet scan, so row groups outside it are
+    skipped; the scan reads only the key columns, and the semi-join keeps the
+    batch as its build side.
+    """
+    lo, hi = batch_keys.agg(F.min(time_col), F.max(time_col)).first()
+    if lo is None:
+        return stored.select(*keys).limit(0)
+    in_range = stored.where(F.col(time_col).between(F.lit(lo), F.lit(hi)))
+    return in_range.select(*keys).join(batch_keys, keys, "left_semi").distinct()
 
 
 def _winners(bars: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

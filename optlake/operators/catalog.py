@@ -92,15 +92,21 @@ def mark_complete(catalog: DataFrame, candles: DataFrame) -> DataFrame:
                     F.col("r.max_timestamp").alias("last_bar")))
 
 
-def completed_names(catalog: DataFrame, candles: DataFrame) -> DataFrame:
-    """Names of catalog instruments with a stored bar at or after their expiry."""
-    joined = catalog.select("instrument_id", "instrument_name", "expiration_timestamp") \
-        .join(last_bars(candles), "instrument_id")
+def completed_names(catalog: DataFrame, candles: DataFrame | None,
+                    watermarks: DataFrame | None = None) -> DataFrame:
+    """Names of catalog instruments with a stored bar at or after their expiry.
+
+    ``watermarks`` (``instrument_id``, ``max_timestamp``), when given, replaces
+    the scan of ``candles`` for the last bar per instrument.
+    """
+    last = watermarks if watermarks is not None else last_bars(candles)
+    joined = catalog.select("instrument_id", "instrument_name", "expiration_timestamp").join(last, "instrument_id")
     return (joined.where(F.col("max_timestamp") >= F.col("expiration_timestamp"))
             .select("instrument_name").distinct())
 
 
-def refresh_status(catalog: DataFrame, candles: DataFrame, as_of: datetime | str) -> DataFrame:
+def refresh_status(catalog: DataFrame, candles: DataFrame | None, as_of: datetime | str,
+                   watermarks: DataFrame | None = None) -> DataFrame:
     """Expire, then complete: the catalog with its two lifecycle flags refreshed.
 
     ``is_active`` turns false once the expiry lies before the ``as_of`` day and
@@ -110,7 +116,7 @@ def refresh_status(catalog: DataFrame, candles: DataFrame, as_of: datetime | str
     cutoff = F.date_trunc("day", _ts(as_of))
     expired = catalog.withColumn(
         "is_active", F.when(F.col("expiration_timestamp") < cutoff, F.lit(False)).otherwise(F.col("is_active")))
-    done = completed_names(catalog, candles).withColumn("_done", F.lit(True))
+    done = completed_names(catalog, candles, watermarks).withColumn("_done", F.lit(True))
     out = expired.join(done, "instrument_name", "left").withColumn(
         "is_complete", F.when(F.col("_done"), F.lit(True)).otherwise(F.col("is_complete")))
     return out.select(*CATALOG_NAMES)

@@ -17,24 +17,34 @@ def _ts(value: datetime | str) -> Column:
     return F.lit(value).cast("timestamp") if isinstance(value, str) else F.lit(value)
 
 
-def instrument_watermarks(catalog: DataFrame, candles: DataFrame, is_active: bool = True,
-                          is_complete: bool = False) -> DataFrame:
-    """Last stored bar per selected instrument that has bars (inner join)."""
+def _last(candles: DataFrame | None, watermarks: DataFrame | None) -> DataFrame:
+    return watermarks if watermarks is not None else last_bars(candles)
+
+
+def instrument_watermarks(catalog: DataFrame, candles: DataFrame | None, is_active: bool = True,
+                          is_complete: bool = False, watermarks: DataFrame | None = None) -> DataFrame:
+    """Last stored bar per selected instrument that has bars (inner join).
+
+    ``watermarks`` (``instrument_id``, ``max_timestamp``), when given, replaces
+    the scan of ``candles``.
+    """
     sel = select_instruments(catalog, is_active, is_complete)
-    joined = sel.join(last_bars(candles), "instrument_id")
+    joined = sel.join(_last(candles, watermarks), "instrument_id")
     return joined.select("instrument_name", "instrument_id", F.lit(is_active).alias("is_active"),
                          "creation_timestamp", "expiration_timestamp", "max_timestamp")
 
 
-def option_fetch_plan(catalog: DataFrame, candles: DataFrame, is_active: bool = True,
-                      is_complete: bool = False) -> DataFrame:
+def option_fetch_plan(catalog: DataFrame, candles: DataFrame | None, is_active: bool = True,
+                      is_complete: bool = False, watermarks: DataFrame | None = None) -> DataFrame:
     """Window of bars still to load per selected option, both bounds inclusive.
 
     From one minute after the last stored bar (or from creation when nothing
     is stored) to expiry; windows that would start after they end are dropped.
+    ``watermarks`` (``instrument_id``, ``max_timestamp``), when given, replaces
+    the scan of ``candles``.
     """
     sel = select_instruments(catalog, is_active, is_complete)
-    joined = sel.join(last_bars(candles), "instrument_id", "left")
+    joined = sel.join(_last(candles, watermarks), "instrument_id", "left")
     start = F.coalesce(shift_minutes(F.col("max_timestamp"), 1), F.col("creation_timestamp"))
     plan = joined.select("instrument_id", "instrument_name", start.alias("start_timestamp"),
                          F.col("expiration_timestamp").alias("end_timestamp"))

@@ -39,7 +39,7 @@ def listing_requests(payloads: DataFrame, kind: str = "option") -> DataFrame:
 
 def refresh_status(store: Store, as_of: datetime | str, version: str | None = None) -> DataFrame:
     """Expire, then complete, and write the refreshed catalog as a new version."""
-    refreshed = cat.refresh_status(store.catalog(), store.read("option_candles"), as_of)
+    refreshed = cat.refresh_status(store.catalog(), None, as_of, watermarks=store.watermarks("option_candles"))
     return store.write_catalog(refreshed, version)
 
 

@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from optlake.functions.columns import MINUTE_MICROS, index_data_id, option_price_index
 from optlake.functions.intervals import add_interval, validate_interval
-from optlake.functions.ordering import best_by
 from optlake.operators.candles import new_rows, tag_option_candles
 from optlake.operators.planning import candles_in_windows, option_fetch_plan
 from optlake.plans.store import Store, new_id
 from optlake.sources import payloads as pl
-from optlake.sources.schemas import INDEX_CANDLE_NAMES, INDEX_KEY, LANDED_PRIORITY, OPTION_KEY
+from optlake.sources.schemas import INDEX_CANDLE_NAMES, INDEX_KEY, OPTION_KEY
 
 _OPTION_VALUES = ["open", "high", "low", "close", "volume", "instrument_name"]
 _INDEX_VALUES = ["open", "high", "low", "close"]
@@ -56,24 +55,27 @@ def ingest_option_candles(store: Store, payloads: DataFrame, is_active: bool = T
 
     Instruments and windows are those of the fetch plan for the flags; bars
     outside the window, not yet closed at fetch time, or already stored are
-    not written. A window starts one minute after the instrument's last
-    stored bar, so a bar inside it can never be stored already: the stored
-    candles are scanned once, for the plan's per-instrument maximum.
+    not written. Windows come from the store's high-water marks (one row per
+    instrument), not from a scan of the stored bars; the stored-key check
+    reads only the key columns inside the batch's time range.
     """
     load_id = load_id or new_id()
     stored = store.read("option_candles", exclude_load=load_id)
-    plan = option_fetch_plan(store.catalog(), stored, is_active, is_complete)
+    marks = store.watermarks("option_candles", exclude_load=load_id)
+    plan = option_fetch_plan(store.catalog(), None, is_active, is_complete, watermarks=marks)
     bars = closed_when_fetched(pl.decode_option_candles(payloads, with_position=True))
     in_window = candles_in_windows(bars, plan).persist(StorageLevel.MEMORY_AND_DISK)
-    fresh = best_by(in_window, OPTION_KEY, [*LANDED_PRIORITY, ("bar_no", "asc")], _OPTION_VALUES)
-    rows = tag_option_candles(fresh, keep=("payload_id",)) \
+    fresh = new_rows(in_window, stored, OPTION_KEY, _OPTION_VALUES).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = tag_option_candles(fresh) \
         .withColumn("p_price_index", option_price_index("instrument_name")) \
         .withColumn("p_year", F.year("timestamp"))
     quarantine(store, payloads, load_id)
     written = store.append("option_candles", rows, load_id, ["p_price_index", "p_year"])
-    store.append_log("load_reports", _counts(in_window, written, "option_candles"), load_id)
+    store.record_watermarks("option_candles", written, load_id)
+    store.append_log("load_reports", _counts(in_window, fresh, "option_candles"), load_id)
+    fresh.unpersist()
     in_window.unpersist()
-    return written.drop("p_price_index", "p_year", "payload_id")
+    return written.drop("p_price_index", "p_year")
 
 
 def option_load_cycle(store: Store, payloads: DataFrame, load_id: str | None = None) -> DataFrame:
@@ -95,12 +97,14 @@ def ingest_index_candles(store: Store, payloads: DataFrame, interval: str = "1m"
     stored = store.read("index_candles", exclude_load=load_id)
     bars = closed_when_fetched(pl.decode_index_candles(payloads, with_position=True), interval) \
         .persist(StorageLevel.MEMORY_AND_DISK)
-    fresh = new_rows(bars, stored, INDEX_KEY, _INDEX_VALUES)
+    fresh = new_rows(bars, stored, INDEX_KEY, _INDEX_VALUES).persist(StorageLevel.MEMORY_AND_DISK)
     rows = fresh.select(index_data_id("exchange", "index_name", "timestamp").alias("data_id"),
                         "index_name", "exchange", "timestamp", "open", "high", "low", "close",
-                        "payload_id", F.year("timestamp").alias("year"))
+                        F.year("timestamp").alias("year"))
     written = store.append("index_candles", rows, load_id, ["year"])
-    store.append_log("load_reports", _counts(bars, written, "index_candles"), load_id)
+    store.record_watermarks("index_candles", written, load_id)
+    store.append_log("load_reports", _counts(bars, fresh, "index_candles"), load_id)
+    fresh.unpersist()
     bars.unpersist()
     return written.select(*INDEX_CANDLE_NAMES, F.col("year").cast("int"))
 
@@ -117,8 +121,7 @@ def index_backfill_until_current(store: Store, payloads: DataFrame, load_id: str
     """
     spark = store.spark
     load_id = load_id or new_id()
-    stored = store.read("index_candles", exclude_load=load_id)
-    wm = stored.groupBy("exchange", "index_name").agg(F.max("timestamp").alias("wm"))
+    wm = store.watermarks("index_candles", exclude_load=load_id).withColumnRenamed("max_timestamp", "wm")
     decoded = closed_when_fetched(pl.decode_index_candles(payloads, with_position=True)) \
         .withColumn("start_time", F.col("start_time").try_cast("bigint"))
     staged_path = store.path(f"_staging/backfill-{load_id}")
@@ -140,6 +143,7 @@ def index_backfill_until_current(store: Store, payloads: DataFrame, load_id: str
                             "index_name", "exchange", "timestamp", "open", "high", "low", "close",
                             F.lit(rnd).alias("round"), F.year("timestamp").alias("year"))
         written = store.append("index_candles", rows, f"{load_id}-r{rnd}", ["year"])
+        store.record_watermarks("index_candles", written, f"{load_id}-r{rnd}")
         advanced = written.groupBy("exchange", "index_name").agg(F.max("timestamp").alias("new_wm"))
         if advanced.limit(1).count() == 0:
             break

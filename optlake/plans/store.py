@@ -35,6 +35,12 @@ STREAM_KEYS = {
     "option_catalog": ["instrument_id"],
 }
 
+# Key of each table's high-water marks (last stored bar time).
+WATERMARK_KEYS = {
+    "option_candles": ["instrument_id"],
+    "index_candles": ["exchange", "index_name"],
+}
+
 STORED = {
     "option_catalog": (CATALOG_DDL, CATALOG_NAMES),
     "option_candles": (OPTION_CANDLE_DDL, OPTION_CANDLE_NAMES),
@@ -136,6 +142,33 @@ class Store:
             return self.spark.createDataFrame([], rows.schema)
         return written.where(F.col("load_id") == load_id).drop("load_id").select(*rows.columns)
 
+    def watermarks(self, name: str, exclude_load: str | None = None) -> DataFrame:
+        """Last stored bar time per series, from the table's high-water-mark log.
+
+        Every load records the maxima of the rows it appended, so planning
+        reads a table with one row per series and load instead of scanning the
+        bars. The first call on a store derives the log from the whole table.
+        A load that failed after writing bars but before recording them
+        leaves a mark that is too early; that only re-requests bars, which
+        the stored-key check then rejects.
+        """
+        keys = WATERMARK_KEYS[name]
+        log_name = f"{name}_watermarks"
+        log = self._read_folder(log_name)
+        if log is None:
+            start = self.read(name, exclude_load=exclude_load, include_streams=True)
+            self.record_watermarks(name, start, f"b{new_id()}")
+            log = self._read_folder(log_name)
+        if exclude_load is not None:
+            log = log.where(F.col("load_id") != exclude_load)
+        return log.groupBy(*keys).agg(F.max("max_timestamp").alias("max_timestamp"))
+
+    def record_watermarks(self, name: str, rows: DataFrame, load_id: str) -> None:
+        """Append the per-series maxima of ``rows`` to the table's high-water-mark log."""
+        keys = WATERMARK_KEYS[name]
+        maxima = rows.groupBy(*keys).agg(F.max("timestamp").alias("max_timestamp"))
+        self.append(f"{name}_watermarks", maxima, load_id, [])
+
     def append_log(self, name: str, rows: DataFrame, load_id: str) -> DataFrame:
         """Append side records (quarantine, load reports) under their load id."""
         return self.append(name, rows, load_id, [])

@@ -110,3 +110,28 @@ def test_consecutive_rank_matches_row_number(spark):
     got = sorted((r.rank, r.k) for r in ranked.collect())
     assert [g[0] for g in got] == list(range(1, 5001))
     assert [g[1] for g in got] == sorted(range(5000), reverse=True)
+
+
+def test_stale_watermark_never_duplicates(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.01"
+    store = store_over(spark, root, scratch)
+    payloads = read_table(spark, root, "payloads")
+    before = store.watermarks("option_candles").count()
+    assert before > 0
+    # A load whose bars were written but whose marks were not (as after a crash between the two writes).
+    crashed = ingest.ingest_option_candles(Store(spark, f"{scratch}/other", store.base), payloads)
+    rows = crashed.withColumn("p_price_index", F.lit("x")).withColumn("p_year", F.year("timestamp"))
+    store.append("option_candles", rows, "crashed", ["p_price_index", "p_year"])
+    again = ingest.ingest_option_candles(store, payloads)
+    assert crashed.count() > 0 and again.count() == 0
+
+
+def test_watermarks_follow_loads(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.01"
+    store = store_over(spark, root, scratch)
+    payloads = read_table(spark, root, "payloads")
+    ingest.ingest_index_candles(store, payloads)
+    marks = {(r.exchange, r.index_name): r.max_timestamp for r in store.watermarks("index_candles").collect()}
+    exact = {(r.exchange, r.index_name): r.m for r in store.read("index_candles").groupBy("exchange", "index_name")
+             .agg(F.max("timestamp").alias("m")).collect()}
+    assert marks == exact
