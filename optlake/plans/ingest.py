@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from optlake.functions.columns import MINUTE_MICROS, index_data_id, option_price_index
 from optlake.functions.intervals import add_interval, validate_interval
-from optlake.operators.candles import new_rows, tag_option_candles
+from optlake.operators.candles import dedupe_index_bars, new_rows, tag_option_candles
 from optlake.operators.planning import candles_in_windows, option_fetch_plan
 from optlake.plans.store import Store, new_id
 from optlake.sources import payloads as pl
@@ -162,10 +162,12 @@ def index_backfill_until_current(store: Store, payloads: DataFrame, load_id: str
 
 
 def write_index_by_year(index_bars: DataFrame, target: str) -> DataFrame:
-    """Write de-duplicated index bars into one partition per calendar year; return them as stored."""
-    from optlake.operators.candles import dedupe_index_bars
+    """Write de-duplicated index bars into one partition per calendar year; return them as stored.
 
+    ``target`` must not exist yet: the job creates the table and never
+    replaces data it did not write.
+    """
     rows = dedupe_index_bars(index_bars).withColumn("year", F.year("timestamp"))
-    rows.write.mode("overwrite").partitionBy("year").parquet(target)
+    rows.write.mode("errorifexists").partitionBy("year").parquet(target)
     back = index_bars.sparkSession.read.parquet(target)
     return back.select(*INDEX_CANDLE_NAMES, F.col("year").cast("int"))

@@ -151,18 +151,23 @@ def stream_index_watermarks(spark: SparkSession, bars_source: str, target: str,
     """Running last bar time per index series while stored bars stream in.
 
     A streaming max per series (state is one row per series); each trigger
-    rewrites the small result table, and late, older rows change nothing.
+    writes the complete small result as a new ``epoch=<n>`` folder under
+    ``target`` (a replayed trigger rewrites only its own folder), and late,
+    older rows change nothing. Returns the latest result.
     """
     bars = spark.readStream.schema(INDEX_CANDLE_DDL).parquet(bars_source)
     agg = bars.groupBy("exchange", "index_name").agg(F.max("timestamp").alias("max_timestamp"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        (batch.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(target))
 
     query = (agg.writeStream.outputMode("complete").foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(target)
+    results = spark.read.parquet(target)
+    latest = results.agg(F.max("epoch")).first()[0]
+    return results.where(F.col("epoch") == latest).drop("epoch")
 
 
 def stream_payload_rejects(spark: SparkSession, landing: str, target: str, checkpoint: str) -> DataFrame:
