@@ -345,8 +345,11 @@ def load_run_log(spark, root):
 
 
 def append_cycle_log(spark, root):
-    """Cycle records rendered back into run-log lines, one file per session."""
-    return runlog.append_cycle_log(runlog.load_run_log(_t(spark, root, "run_log")))
+    """Cycle records rendered back into run-log lines and appended, one file per session."""
+    lines = runlog.append_cycle_log(runlog.load_run_log(_t(spark, root, "run_log")))
+    target = work_folder(spark, "run_log") + "/run_log"
+    runlog.write_run_log(lines, target)
+    return runlog.read_run_log_files(spark, f"{target}/*/*")
 
 
 def stage_profile(spark, root):

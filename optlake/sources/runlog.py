@@ -101,6 +101,15 @@ def _fmt_ts(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS")
 
 
+def _fmt_memory(memory: Column) -> Column:
+    """Stage map as the collector writes it: ``{"stage": [MiB, seconds], ...}`` with spaces."""
+    def entry(e: Column) -> Column:
+        key = F.regexp_extract(F.to_json(F.array(e["key"])), r"^\[(.*)\]$", 1)
+        values = F.array_join(F.transform(e["value"], lambda v: v.cast("string")), ", ")
+        return F.concat(key, F.lit(": ["), values, F.lit("]"))
+    return F.concat(F.lit("{"), F.array_join(F.transform(F.map_entries(memory), entry), ", "), F.lit("}"))
+
+
 def render_record(records: DataFrame) -> Column:
     """The run-log line of a typed record (nine fields joined by '|')."""
     fields = []
@@ -112,7 +121,7 @@ def render_record(records: DataFrame) -> Column:
         elif name in COUNTER_FIELDS:
             fields.append(F.col(name).cast("string"))
         else:
-            fields.append(F.to_json(F.col(name)))
+            fields.append(_fmt_memory(F.col(name)))
     return F.concat_ws("|", *fields)
 
 
@@ -135,8 +144,8 @@ def read_run_log_files(spark: SparkSession, path: str) -> DataFrame:
 
     Each file is one small session log, read whole and split into numbered lines.
     """
-    files = spark.read.option("wholetext", "true").text(path) \
-        .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), "value")
+    files = spark.read.text(path, wholetext=True) \
+        .select(_session_file_name(F.input_file_name()).alias("file_name"), "value")
     lines = files.select("file_name", F.posexplode(F.split("value", "\r?\n")).alias("i", "line"))
     lines = lines.select("file_name", (F.col("i") + 1).cast("int").alias("line_no"), "line")
     last = Window.partitionBy("file_name")
@@ -145,6 +154,13 @@ def read_run_log_files(spark: SparkSession, path: str) -> DataFrame:
         .where(~((F.col("line_no") == F.col("_max")) & (F.col("line") == ""))).drop("_max")
 
 
+def _session_file_name(path: Column) -> Column:
+    """The session's file name: the ``file_name=<name>`` folder a writer made, else the file itself."""
+    folder = F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+$", 1)
+    plain = F.element_at(F.split(path, "/"), -1)
+    return F.when(folder != "", F.url_decode(folder)).otherwise(plain)
+
+
 def write_run_log(lines: DataFrame, path: str) -> None:
     """Append rendered lines as one text file per session under ``path/file_name=<name>``."""
     ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")

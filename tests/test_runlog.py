@@ -54,8 +54,10 @@ def test_render_round_trip(spark):
 
 def test_files_round_trip(spark, scratch):
     records = runlog.load_run_log(_lines(spark))
-    runlog.write_run_log(runlog.append_cycle_log(records), f"{scratch}/log")
-    lines = runlog.read_run_log_files(spark, f"{scratch}/log/*/*.txt")
+    rendered = runlog.append_cycle_log(records)
+    runlog.write_run_log(rendered, f"{scratch}/log")
+    lines = runlog.read_run_log_files(spark, f"{scratch}/log/*/*")
+    assert sorted(tuple(r) for r in lines.collect()) == sorted(tuple(r) for r in rendered.collect())
     assert runlog.load_run_log(lines).count() == records.count()
 
 
