@@ -10,6 +10,8 @@ the remaining keys are the new rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,10 +108,16 @@ def _winners(bars: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     return best_by(bars, keys, priority, values)
 
 
-def new_rows(bars: DataFrame, stored: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Landed rows whose key is not stored; one winning copy per key."""
+def new_rows(bars: DataFrame, stored: DataFrame | Callable[[DataFrame], DataFrame], keys: list[str],
+             values: list[str]) -> DataFrame:
+    """Landed rows whose key is not stored; one winning copy per key.
+
+    ``stored`` is the stored table, or a function from the batch's keys to
+    the stored keys among them (so a store can prune what it reads).
+    """
     win = _winners(bars, keys, values)
-    seen = stored_keys_touching(stored, win.select(*keys), keys)
+    batch_keys = win.select(*keys)
+    seen = stored(batch_keys) if callable(stored) else stored_keys_touching(stored, batch_keys, keys)
     return win.join(seen, keys, "left_anti")
 
 

@@ -9,6 +9,8 @@ written/rejected counts to a load report, both under the same load id.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,11 +62,11 @@ def ingest_option_candles(store: Store, payloads: DataFrame, is_active: bool = T
     reads only the key columns inside the batch's time range.
     """
     load_id = load_id or new_id()
-    stored = store.read("option_candles", exclude_load=load_id)
     marks = store.watermarks("option_candles", exclude_load=load_id)
     plan = option_fetch_plan(store.catalog(), None, is_active, is_complete, watermarks=marks)
     bars = closed_when_fetched(pl.decode_option_candles(payloads, with_position=True))
     in_window = candles_in_windows(bars, plan).persist(StorageLevel.MEMORY_AND_DISK)
+    stored = partial(store.keys_touching, "option_candles", keys=OPTION_KEY, exclude_load=load_id)
     fresh = new_rows(in_window, stored, OPTION_KEY, _OPTION_VALUES).persist(StorageLevel.MEMORY_AND_DISK)
     rows = tag_option_candles(fresh) \
         .withColumn("p_price_index", option_price_index("instrument_name")) \
@@ -94,7 +96,7 @@ def ingest_index_candles(store: Store, payloads: DataFrame, interval: str = "1m"
     """
     validate_interval(interval)
     load_id = load_id or new_id()
-    stored = store.read("index_candles", exclude_load=load_id)
+    stored = partial(store.keys_touching, "index_candles", keys=INDEX_KEY, exclude_load=load_id)
     bars = closed_when_fetched(pl.decode_index_candles(payloads, with_position=True), interval) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     fresh = new_rows(bars, stored, INDEX_KEY, _INDEX_VALUES).persist(StorageLevel.MEMORY_AND_DISK)

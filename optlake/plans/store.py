@@ -12,9 +12,9 @@ twice.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,9 @@ STREAM_KEYS = {
     "option_catalog": ["instrument_id"],
 }
 
+# Year partition column of each table's appended loads.
+YEAR_PARTITION = {"option_candles": "p_year", "index_candles": "year"}
+
 # Key of each table's high-water marks (last stored bar time).
 WATERMARK_KEYS = {
     "option_candles": ["instrument_id"],
@@ -75,23 +78,33 @@ class Store:
         except AnalysisException:
             return None
 
-    def read(self, name: str, exclude_load: str | None = None, include_streams: bool = True) -> DataFrame:
+    def read(self, name: str, exclude_load: str | None = None, include_streams: bool = True,
+             time_range: tuple[datetime, datetime] | None = None) -> DataFrame:
         """The whole stored table: base rows, every batch load and the streamed rows.
 
         Streamed rows live in ``<name>_stream`` as a log of candidate copies;
-        only the winning copy of each key is part of the table.
+        only the winning copy of each key is part of the table. ``time_range``
+        (inclusive) limits the read: a timestamp range for Parquet row-group
+        skipping, plus a year filter on the loads' year partitions so folders
+        of other years are never listed.
         """
         if name == "option_catalog":
             return self.catalog()
         ddl, names = STORED[name]
+        in_range = F.lit(True)
+        in_years = F.lit(True)
+        if time_range is not None:
+            lo, hi = time_range
+            in_range = F.col("timestamp").between(F.lit(lo), F.lit(hi))
+            in_years = F.col(YEAR_PARTITION[name]).between(F.lit(lo.year), F.lit(hi.year))
         parts = []
         if name in self.base:
-            parts.append(self.spark.read.parquet(self.base[name]).select(*names))
+            parts.append(self.spark.read.parquet(self.base[name]).where(in_range).select(*names))
         appended = self._read_folder(name)
         if appended is not None:
             if exclude_load is not None:
                 appended = appended.where(F.col("load_id") != exclude_load)
-            parts.append(appended.select(*names))
+            parts.append(appended.where(in_years & in_range).select(*names))
         if include_streams:
             streamed = self.read_log_winners(f"{name}_stream", STREAM_KEYS[name])
             if streamed is not None:
@@ -163,6 +176,15 @@ class Store:
             log = log.where(F.col("load_id") != exclude_load)
         return log.groupBy(*keys).agg(F.max("max_timestamp").alias("max_timestamp"))
 
+    def keys_touching(self, name: str, batch_keys: DataFrame, keys: list[str],
+                      exclude_load: str | None = None) -> DataFrame:
+        """Stored keys that also occur in the batch, reading only the batch's time range."""
+        lo, hi = batch_keys.agg(F.min("timestamp"), F.max("timestamp")).first()
+        if lo is None:
+            return batch_keys.select(*keys).limit(0)
+        stored = self.read(name, exclude_load=exclude_load, time_range=(lo, hi))
+        return stored.select(*keys).join(batch_keys, keys, "left_semi").distinct()
+
     def record_watermarks(self, name: str, rows: DataFrame, load_id: str) -> None:
         """Append the per-series maxima of ``rows`` to the table's high-water-mark log."""
         keys = WATERMARK_KEYS[name]

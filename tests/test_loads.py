@@ -135,3 +135,13 @@ def test_watermarks_follow_loads(spark, data_dir, scratch):
     exact = {(r.exchange, r.index_name): r.m for r in store.read("index_candles").groupBy("exchange", "index_name")
              .agg(F.max("timestamp").alias("m")).collect()}
     assert marks == exact
+
+
+def test_key_check_prunes_year_partitions(spark, data_dir, scratch, capsys):
+    root = f"{data_dir}/sf0.01"
+    store = store_over(spark, root, scratch)
+    ingest.ingest_index_candles(store, read_table(spark, root, "payloads"))
+    store.read("index_candles", time_range=(ts("2024-03-01 00:00:00"), ts("2024-03-02 00:00:00"))).explain()
+    plan_text = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(year" in plan_text and "(year" in plan_text
+    assert "GreaterThanOrEqual(timestamp" in plan_text
