@@ -1,0 +1,14 @@
+-- The default lake question: rows, series and bar span per underlying and feed before the as-of time.
+WITH u AS (
+  SELECT lower(regexp_extract(instrument_name, '^([^-_]*)', 1)) || '_usd' AS price_index, 'option' AS instrument_type,
+         instrument_id AS series, timestamp
+  FROM option_candles
+  UNION ALL
+  SELECT replace(lower(index_name), 'usdt', '_usd') AS price_index, 'index' AS instrument_type,
+         index_name AS series, timestamp
+  FROM index_candles
+)
+SELECT price_index, instrument_type, count(*) AS rows, count(DISTINCT series) AS series,
+       min(timestamp) AS first_bar, max(timestamp) AS last_bar
+FROM u WHERE timestamp < TIMESTAMPTZ '2024-04-01 00:00:00+00'
+GROUP BY 1, 2
