@@ -32,13 +32,18 @@ def closed_when_fetched(bars: DataFrame, interval: str = "1m") -> DataFrame:
     return bars.where(add_interval(F.col("timestamp"), interval) <= F.col("fetched_at"))
 
 
-def quarantine(store: Store, payloads: DataFrame, load_id: str) -> DataFrame:
+def quarantine(store: Store, payloads: DataFrame, load_id: str) -> None:
     """Record every candle response that yields no bars, with its class, under ``load_id``."""
     rejects = pl.classify_payloads(payloads).where(F.col("status") != "ok").select(
         "payload_id", "endpoint", "status", "fetched_at",
         F.coalesce(F.col("request").getItem("instrument_name"), F.col("request").getItem("symbol"))
         .alias("series"))
-    return store.append_log("payload_rejects", rejects, load_id)
+    store.append_log("payload_rejects", rejects, load_id)
+
+
+def _time_bounds(bars: DataFrame) -> tuple:
+    """Least and greatest bar time of a (cached) batch: one small aggregate."""
+    return tuple(bars.agg(F.min("timestamp"), F.max("timestamp")).first())
 
 
 def _counts(landed: DataFrame, written: DataFrame, table: str) -> DataFrame:
@@ -66,14 +71,15 @@ def ingest_option_candles(store: Store, payloads: DataFrame, is_active: bool = T
     plan = option_fetch_plan(store.catalog(), None, is_active, is_complete, watermarks=marks)
     bars = closed_when_fetched(pl.decode_option_candles(payloads, with_position=True))
     in_window = candles_in_windows(bars, plan).persist(StorageLevel.MEMORY_AND_DISK)
-    stored = partial(store.keys_touching, "option_candles", keys=OPTION_KEY, exclude_load=load_id)
+    stored = partial(store.keys_touching, "option_candles", keys=OPTION_KEY, exclude_load=load_id,
+                     bounds=_time_bounds(in_window))
     fresh = new_rows(in_window, stored, OPTION_KEY, _OPTION_VALUES).persist(StorageLevel.MEMORY_AND_DISK)
     rows = tag_option_candles(fresh) \
         .withColumn("p_price_index", option_price_index("instrument_name")) \
         .withColumn("p_year", F.year("timestamp"))
     quarantine(store, payloads, load_id)
     written = store.append("option_candles", rows, load_id, ["p_price_index", "p_year"])
-    store.record_watermarks("option_candles", written, load_id)
+    store.record_watermarks("option_candles", fresh, load_id)
     store.append_log("load_reports", _counts(in_window, fresh, "option_candles"), load_id)
     fresh.unpersist()
     in_window.unpersist()
@@ -96,15 +102,16 @@ def ingest_index_candles(store: Store, payloads: DataFrame, interval: str = "1m"
     """
     validate_interval(interval)
     load_id = load_id or new_id()
-    stored = partial(store.keys_touching, "index_candles", keys=INDEX_KEY, exclude_load=load_id)
     bars = closed_when_fetched(pl.decode_index_candles(payloads, with_position=True), interval) \
         .persist(StorageLevel.MEMORY_AND_DISK)
+    stored = partial(store.keys_touching, "index_candles", keys=INDEX_KEY, exclude_load=load_id,
+                     bounds=_time_bounds(bars))
     fresh = new_rows(bars, stored, INDEX_KEY, _INDEX_VALUES).persist(StorageLevel.MEMORY_AND_DISK)
     rows = fresh.select(index_data_id("exchange", "index_name", "timestamp").alias("data_id"),
                         "index_name", "exchange", "timestamp", "open", "high", "low", "close",
                         F.year("timestamp").alias("year"))
     written = store.append("index_candles", rows, load_id, ["year"])
-    store.record_watermarks("index_candles", written, load_id)
+    store.record_watermarks("index_candles", fresh, load_id)
     store.append_log("load_reports", _counts(bars, fresh, "index_candles"), load_id)
     fresh.unpersist()
     bars.unpersist()

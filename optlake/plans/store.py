@@ -142,14 +142,18 @@ class Store:
         self.catalog_version = version
         return self.catalog()
 
-    def append(self, name: str, rows: DataFrame, load_id: str, partition_by: list[str]) -> DataFrame:
-        """Write ``rows`` as load ``load_id`` of table ``name`` and return exactly those rows.
+    def write_load(self, name: str, rows: DataFrame, load_id: str, partition_by: list[str]) -> None:
+        """Write ``rows`` as load ``load_id`` of table ``name``.
 
         Re-running the same load id replaces its own partition only.
         """
         out = rows.withColumn("load_id", F.lit(load_id))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_id", *partition_by).parquet(self.path(name)))
+
+    def append(self, name: str, rows: DataFrame, load_id: str, partition_by: list[str]) -> DataFrame:
+        """Write ``rows`` as load ``load_id`` of table ``name`` and return exactly those rows."""
+        self.write_load(name, rows, load_id, partition_by)
         written = self._read_folder(name)
         if written is None or "load_id" not in written.columns:
             return self.spark.createDataFrame([], rows.schema)
@@ -177,9 +181,14 @@ class Store:
         return log.groupBy(*keys).agg(F.max("max_timestamp").alias("max_timestamp"))
 
     def keys_touching(self, name: str, batch_keys: DataFrame, keys: list[str],
-                      exclude_load: str | None = None) -> DataFrame:
-        """Stored keys that also occur in the batch, reading only the batch's time range."""
-        lo, hi = batch_keys.agg(F.min("timestamp"), F.max("timestamp")).first()
+                      exclude_load: str | None = None,
+                      bounds: tuple[datetime | None, datetime | None] | None = None) -> DataFrame:
+        """Stored keys that also occur in the batch, reading only the batch's time range.
+
+        ``bounds`` (least and greatest batch time) saves recomputing them when
+        the caller already has them.
+        """
+        lo, hi = bounds if bounds is not None else batch_keys.agg(F.min("timestamp"), F.max("timestamp")).first()
         if lo is None:
             return batch_keys.select(*keys).limit(0)
         stored = self.read(name, exclude_load=exclude_load, time_range=(lo, hi))
@@ -189,11 +198,11 @@ class Store:
         """Append the per-series maxima of ``rows`` to the table's high-water-mark log."""
         keys = WATERMARK_KEYS[name]
         maxima = rows.groupBy(*keys).agg(F.max("timestamp").alias("max_timestamp"))
-        self.append(f"{name}_watermarks", maxima, load_id, [])
+        self.write_load(f"{name}_watermarks", maxima, load_id, [])
 
-    def append_log(self, name: str, rows: DataFrame, load_id: str) -> DataFrame:
+    def append_log(self, name: str, rows: DataFrame, load_id: str) -> None:
         """Append side records (quarantine, load reports) under their load id."""
-        return self.append(name, rows, load_id, [])
+        self.write_load(name, rows, load_id, [])
 
     def read_log(self, name: str, before_load: str | None = None) -> DataFrame | None:
         """Rows of a log table, optionally only those of loads ordered before ``before_load``."""
