@@ -26,7 +26,7 @@ def fetch_payloads(requests: DataFrame, client_factory: Callable[[], Client], co
     """Landed payloads for ``requests`` (``payload_id``, ``endpoint``, ``request``).
 
     ``client_factory`` is called once per task on the executors, so clients
-    (sessions, rate limiters) are never shipped from the driver.
+    (sessions, rate limiters) are never shipped from the Spark driver.
     """
     if concurrency < 1:
         raise ValueError("concurrency must be positive")
