@@ -14,6 +14,7 @@ from optlake.sources.schemas import CATALOG_DDL, INDEX_CANDLE_DDL, OPTION_CANDLE
 from optlake.sources.tables import read_table
 from tests.conftest import ms, payloads_df, ts
 
+# A quote response made up for the test.
 QUOTE = (9, "index_quote", {"index_name": "btc_usd"}, ts("2024-01-01 00:30:00"),
          '{"result": {"index_price": 105.0}}', None)
 

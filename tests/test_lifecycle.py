@@ -7,7 +7,7 @@ from tests.conftest import ts
 
 
 def catalog_rows(spark, rows):
-    """rows: (id, name, creation, expiry, is_active, is_complete)."""
+    """Catalog rows made up for the test: (id, name, creation, expiry, is_active, is_complete)."""
     full = []
     for i, name, created, expiry, active, complete in rows:
         full.append((i, name, "reversed", "option", "call", "btc_usd", "BTC", "BTC", "USD", "BTC", "week", "[]",
@@ -17,7 +17,7 @@ def catalog_rows(spark, rows):
 
 
 def candle_rows(spark, rows):
-    """rows: (id, name, timestamp)."""
+    """Candle rows made up for the test: (id, name, timestamp)."""
     return spark.createDataFrame([(ts(t), 1.0, 1.0, 1.0, 1.0, 1.0, n, i, f"{i}-x", None, None, None)
                                   for i, n, t in rows], OPTION_CANDLE_DDL)
 

@@ -13,6 +13,7 @@ from optlake.sources.schemas import OPTION_CANDLE_DDL
 from optlake.sources.tables import read_table
 from tests.conftest import ms, option_body, payloads_df, ts
 
+# A request made up for the test.
 REQ = {"instrument_name": "BTC-5JAN24-40000-C", "instrument_id": "1001"}
 
 
@@ -74,6 +75,7 @@ def test_backfill_follows_pages_until_current(spark, scratch):
         .write.parquet(f"{scratch}/base_index")
     store = Store(spark, f"{scratch}/store", {"index_candles": f"{scratch}/base_index"})
 
+    # Index pages made up for the test: each starts where the previous one ended.
     def page(pid, start, n, fetched):
         rows = [[ms(start) + 60000 * k, 1, 2, 0.5, 1.5, 0] for k in range(n)]
         return (pid, "index_candles", {"symbol": "BTCUSDT", "startTime": str(ms(start))}, ts(fetched),

@@ -7,6 +7,7 @@ from optlake.operators.analytics import volatility_history
 from optlake.sources import payloads as pl
 from tests.conftest import ms, option_body, payloads_df, ts
 
+# Requests and responses below are made up for the test.
 REQ = {"instrument_name": "BTC-5JAN24-40000-C", "instrument_id": "1001"}
 
 

@@ -5,10 +5,10 @@ import os
 import pytest
 
 from optlake import jobs
-from optlake.oracles import oracle_queries
+from optlake.reference_sql import reference_queries
 from tests.compare import diff
 
-QUERIES = sorted(oracle_queries())
+QUERIES = sorted(reference_queries())
 SCALES = ["sf0.01", "odd"]
 
 
@@ -27,4 +27,4 @@ def _root(scale):
 def test_query_matches_reference_sql(spark, name, scale):
     root = _root(scale)
     result = getattr(jobs, name)(spark, root)
-    assert diff(result, oracle_queries()[name], root) is None
+    assert diff(result, reference_queries()[name], root) is None

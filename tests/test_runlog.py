@@ -5,6 +5,7 @@ from optlake.sources import runlog
 from tests.conftest import ts
 
 HEADER = runlog.HEADER
+# Run-log lines made up for the test, including a blank line and a truncated record.
 LINES = [
     ("20240810-0030.csv", 1, HEADER),
     ("20240810-0030.csv", 2, "2024-08-10 00:51:44.213111|2024-08-10 00:30:40.082231|0:21:04.138809|"

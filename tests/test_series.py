@@ -8,6 +8,7 @@ from tests.conftest import ts
 
 
 def index_rows(spark, times, name="BTCUSDT"):
+    """Index bars made up for the test, one per given time."""
     return spark.createDataFrame([(f"binance-{name}-{i}", name, "binance", ts(t), 1.0, 2.0, 0.5, 1.5)
                                   for i, t in enumerate(times)], INDEX_CANDLE_DDL)
 
