@@ -121,7 +121,12 @@ class Store:
         return self.spark.read.parquet(self.base[name])
 
     def catalog(self) -> DataFrame:
-        """The current catalog version (the base catalog until a version is written)."""
+        """The current catalog version (the base catalog until a version is written).
+
+        The current version is the one with the greatest name: batch jobs name
+        versions by UTC time, the streaming cycle by micro-batch number, so a
+        store should have one kind of catalog writer.
+        """
         if self.catalog_version is None:
             versions = self._read_folder("option_catalog")
             if versions is not None:
