@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optlake.sources.schemas import (
@@ -106,7 +106,7 @@ class Store:
                 appended = appended.where(F.col("load_id") != exclude_load)
             parts.append(appended.where(in_years & in_range).select(*names))
         if include_streams:
-            streamed = self.read_log_winners(f"{name}_stream", STREAM_KEYS[name])
+            streamed = self.read_log_winners(f"{name}_stream", STREAM_KEYS[name], where=in_range)
             if streamed is not None:
                 parts.append(streamed.select(*names))
         if not parts:
@@ -187,7 +187,8 @@ class Store:
 
     def keys_touching(self, name: str, batch_keys: DataFrame, keys: list[str],
                       exclude_load: str | None = None,
-                      bounds: tuple[datetime | None, datetime | None] | None = None) -> DataFrame:
+                      bounds: tuple[datetime | None, datetime | None] | None = None,
+                      include_streams: bool = True) -> DataFrame:
         """Stored keys that also occur in the batch, reading only the batch's time range.
 
         ``bounds`` (least and greatest batch time) saves recomputing them when
@@ -196,7 +197,7 @@ class Store:
         lo, hi = bounds if bounds is not None else batch_keys.agg(F.min("timestamp"), F.max("timestamp")).first()
         if lo is None:
             return batch_keys.select(*keys).limit(0)
-        stored = self.read(name, exclude_load=exclude_load, time_range=(lo, hi))
+        stored = self.read(name, exclude_load=exclude_load, include_streams=include_streams, time_range=(lo, hi))
         return stored.select(*keys).join(batch_keys, keys, "left_semi").distinct()
 
     def record_watermarks(self, name: str, rows: DataFrame, load_id: str) -> None:
@@ -216,11 +217,16 @@ class Store:
             log = log.where(F.col("load_id") < before_load)
         return log
 
-    def read_log_winners(self, name: str, keys: list[str]) -> DataFrame | None:
-        """The best candidate (least ``_rank``) per key of a candidate log."""
+    def read_log_winners(self, name: str, keys: list[str], where: Column | None = None) -> DataFrame | None:
+        """The best candidate (least ``_rank``) per key of a candidate log.
+
+        ``where`` may only test key columns, so filtering before picking is exact.
+        """
         log = self._read_folder(name)
         if log is None:
             return None
+        if where is not None:
+            log = log.where(where)
         others = [c for c in log.columns if c not in (*keys, "_rank")]
         best = log.groupBy(*keys).agg(F.min(F.struct("_rank", *others)).alias("_w"))
         return best.select(*keys, "_w.*")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from optlake.functions.columns import index_data_id
 from optlake.functions.ordering import Priority, ordered_struct
-from optlake.operators.candles import stored_keys_touching, tag_option_candles
+from optlake.operators.candles import tag_option_candles
 from optlake.plans import catalog_jobs, ingest
 from optlake.plans.store import Store
 from optlake.sources import payloads as pl
@@ -100,8 +100,8 @@ def stream_new_option_bars(store: Store, landing: str, checkpoint: str,
     def handle(batch: DataFrame, epoch: int) -> None:
         bars = ingest.closed_when_fetched(pl.decode_option_candles(batch, with_position=True))
         win = _batch_winners(bars, OPTION_KEY, _BAR_PRIORITY)
-        start = store.read("option_candles", include_streams=False)
-        fresh = win.join(stored_keys_touching(start, win.select(*OPTION_KEY), OPTION_KEY), OPTION_KEY, "left_anti")
+        seen = store.keys_touching("option_candles", win.select(*OPTION_KEY), OPTION_KEY, include_streams=False)
+        fresh = win.join(seen, OPTION_KEY, "left_anti")
         tagged = tag_option_candles(fresh, keep=("fetched_at", "payload_id", "bar_no"))
         append_if_better(store, "option_candles_stream", tagged, OPTION_KEY, _BAR_PRIORITY, epoch)
         _quarantine(store, batch, epoch)
@@ -126,8 +126,8 @@ def stream_new_index_bars(store: Store, landing: str, checkpoint: str,
     def handle(batch: DataFrame, epoch: int) -> None:
         bars = ingest.closed_when_fetched(pl.decode_index_candles(batch, with_position=True)).drop("start_time")
         win = _batch_winners(bars, INDEX_KEY, _BAR_PRIORITY)
-        start = store.read("index_candles", include_streams=False)
-        fresh = win.join(stored_keys_touching(start, win.select(*INDEX_KEY), INDEX_KEY), INDEX_KEY, "left_anti")
+        seen = store.keys_touching("index_candles", win.select(*INDEX_KEY), INDEX_KEY, include_streams=False)
+        fresh = win.join(seen, INDEX_KEY, "left_anti")
         rows = fresh.withColumn("data_id", index_data_id("exchange", "index_name", "timestamp")) \
             .withColumn("year", F.year("timestamp"))
         append_if_better(store, "index_candles_stream", rows, INDEX_KEY, _BAR_PRIORITY, epoch, ["year"])
