@@ -453,3 +453,8 @@ def option_load_cycle(spark, root):
     """The collector's option load: expired instruments first, then active ones, on one store."""
     store = _store(spark, root, "option_load_cycle")
     return ingest.option_load_cycle(store, _t(spark, root, "payloads"))
+
+
+def index_quote_staleness(spark, root, as_of=AS_OF):
+    """Age at ``as_of`` of the latest quote and the latest stored bar per price index."""
+    return an.index_quote_staleness(_t(spark, root, "index_candles"), _t(spark, root, "payloads"), as_of)

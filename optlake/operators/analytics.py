@@ -239,3 +239,22 @@ def option_bars_with_underlying(candles: DataFrame, index_bars: DataFrame) -> Da
            .select("price_index", "timestamp", F.col("u.close").alias("underlying_close")))
     return opt.join(idx, ["price_index", "timestamp"], "left").select(
         "instrument_id", "timestamp", "close", "price_index", "underlying_close")
+
+
+def index_quote_staleness(index_bars: DataFrame, payloads: DataFrame, as_of: datetime | str) -> DataFrame:
+    """Age at ``as_of`` of the latest quote and of the latest stored bar, per price index.
+
+    Point-in-time prices use the quote for the last hour and stored bars
+    before that; a price index whose quote or bars are old answers lookups
+    with stale prices. Price indexes with only quotes or only bars are kept.
+    """
+    as_of_c = _ts(as_of)
+    quotes = (pl.index_quotes(payloads).where(F.col("fetched_at") <= as_of_c)
+              .groupBy("price_index").agg(F.max("fetched_at").alias("quote_fetched_at")))
+    bars = (index_bars.where(F.col("timestamp") <= as_of_c)
+            .groupBy(index_price_index("index_name").alias("price_index"))
+            .agg(F.max("timestamp").alias("last_bar")))
+    joined = quotes.join(bars, "price_index", "full")
+    def age(col: str) -> Column:
+        return ((F.unix_micros(as_of_c) - F.unix_micros(col)) / F.lit(1_000_000.0)).alias(f"{col}_age_seconds")
+    return joined.select("price_index", "quote_fetched_at", age("quote_fetched_at"), "last_bar", age("last_bar"))

@@ -20,6 +20,7 @@ PLANNED = [
     "resample_option_candles", "resample_index_candles", "underlying_activity",
     "approx_active_instruments_daily", "approx_bar_range_quantiles", "option_bars_with_underlying",
     "landing_report", "load_run_log", "append_cycle_log", "stage_profile", "session_stats", "running_totals",
+    "index_quote_staleness",
 ]
 
 
