@@ -33,9 +33,16 @@ def with_lake_partitions(df: DataFrame) -> DataFrame:
 
 
 def write_market_data(df: DataFrame, root: str) -> None:
-    """Append bars to the lake, clustered so each partition folder gets few, large files."""
+    """Append bars to the lake, clustered so each partition folder gets few, large files.
+
+    The ``rebalance`` hint clusters rows by the partition columns like a
+    repartition, but adaptive execution splits a hot partition (one price
+    index can hold a large share of all bars) into advisory-size tasks instead
+    of sending it to one. Rows are sorted by time inside each file, so time
+    filters skip row groups.
+    """
     parted = with_lake_partitions(df)
-    (parted.repartition(*[F.col(f"`{c}`") for c in LAKE_PARTITIONS])
+    (parted.hint("rebalance", *[f"`{c}`" for c in LAKE_PARTITIONS])
      .sortWithinPartitions("timestamp")
      .write.mode("append").partitionBy(*LAKE_PARTITIONS).parquet(root))
 

@@ -153,6 +153,9 @@ class Store:
         Re-running the same load id replaces its own partition only.
         """
         out = rows.withColumn("load_id", F.lit(load_id))
+        if partition_by:
+            # Cluster by the partition folders; adaptive execution splits hot ones.
+            out = out.hint("rebalance", *partition_by)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_id", *partition_by).parquet(self.path(name)))
 
