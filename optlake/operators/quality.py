@@ -97,7 +97,11 @@ def first_incomplete_year(index_bars: DataFrame, start_year: int = 2023,
               .groupBy(*SERIES, F.year("timestamp").alias("year"))
               .agg(F.max("timestamp").alias("last_bar")))
     series = index_bars.select(*SERIES).distinct()
-    spine = series.select(*SERIES, F.explode(F.sequence(F.lit(start_year), F.year(as_of_col))).alias("year"))
+    last_year = F.year(as_of_col)
+    # An as-of year before start_year checks no year (sequence would count down).
+    years = F.when(last_year >= start_year, F.sequence(F.lit(start_year), last_year)) \
+        .otherwise(F.array().cast("array<int>"))
+    spine = series.select(*SERIES, F.explode(years).alias("year"))
     checked = spine.join(yearly, [*SERIES, "year"], "left")
     incomplete = checked.where(F.col("last_bar").isNull() | (F.col("last_bar") != year_end_minute("year")))
     first = incomplete.groupBy(*SERIES).agg(F.min(F.struct("year", "last_bar")).alias("f"))

@@ -52,6 +52,7 @@ def test_first_incomplete_year(spark):
         index_rows(spark, ["2023-12-31 23:59:00"], "ETHUSDT"))
     out = {r.index_name: (r.year, r.last_bar) for r in q.first_incomplete_year(bars, 2023, "2024-04-01").collect()}
     assert out == {"BTCUSDT": (2024, ts("2024-03-01 10:00:00")), "ETHUSDT": (2024, None)}
+    assert q.first_incomplete_year(bars, 2025, "2024-04-01").count() == 0
 
 
 def test_daily_coverage_includes_empty_days(spark):
