@@ -184,6 +184,10 @@ class Store:
             start = self.read(name, exclude_load=exclude_load, include_streams=True)
             self.record_watermarks(name, start, f"b{new_id()}")
             log = self._read_folder(log_name)
+        if log is None:
+            key_types = {"instrument_id": "string", "exchange": "string", "index_name": "string"}
+            ddl = ", ".join(f"{k} {key_types[k]}" for k in keys) + ", max_timestamp timestamp"
+            return self.spark.createDataFrame([], ddl)
         if exclude_load is not None:
             log = log.where(F.col("load_id") != exclude_load)
         return log.groupBy(*keys).agg(F.max("max_timestamp").alias("max_timestamp"))

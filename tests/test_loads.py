@@ -147,3 +147,13 @@ def test_key_check_prunes_year_partitions(spark, data_dir, scratch, capsys):
     plan_text = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(year" in plan_text and "(year" in plan_text
     assert "GreaterThanOrEqual(timestamp" in plan_text
+
+
+def test_empty_store_loads_from_creation(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.01"
+    base = {"option_catalog": f"{root}/option_catalog.parquet"}
+    store = Store(spark, scratch, base)
+    assert store.watermarks("option_candles").count() == 0
+    loaded = ingest.ingest_option_candles(store, read_table(spark, root, "payloads"))
+    assert loaded.count() > 0
+    assert store.watermarks("option_candles").count() == loaded.select("instrument_id").distinct().count()
