@@ -17,7 +17,7 @@ payloads arrive in.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +38,7 @@ from optlake.sources.schemas import (
     PAYLOAD_DDL,
 )
 
+CYCLE_REPORT_DDL = "batch_id long, step_no int, step string, rows long"
 _BAR_PRIORITY = [*LANDED_PRIORITY, ("bar_no", "asc")]
 _LISTING_PRIORITY = [("_from_active", "asc"), ("fetched_at", "desc"), ("payload_id", "desc")]
 
@@ -91,12 +92,8 @@ def _quarantine(store: Store, batch: DataFrame, epoch: int) -> None:
 
 # ------------------------------------------------------------------ option bars
 
-def stream_new_option_bars(store: Store, landing: str, checkpoint: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append newly landed, closed option bars to the stored candles, each key once.
-
-    Returns the streamed rows (winning copy per key) in the stored format.
-    """
+def option_bar_handler(store: Store) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` handler appending newly landed, closed option bars, each key once."""
     def handle(batch: DataFrame, epoch: int) -> None:
         bars = ingest.closed_when_fetched(pl.decode_option_candles(batch, with_position=True))
         win = _batch_winners(bars, OPTION_KEY, _BAR_PRIORITY)
@@ -105,8 +102,17 @@ def stream_new_option_bars(store: Store, landing: str, checkpoint: str,
         tagged = tag_option_candles(fresh, keep=("fetched_at", "payload_id", "bar_no"))
         append_if_better(store, "option_candles_stream", tagged, OPTION_KEY, _BAR_PRIORITY, epoch)
         _quarantine(store, batch, epoch)
+    return handle
+
+
+def stream_new_option_bars(store: Store, landing: str, checkpoint: str,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append newly landed, closed option bars to the stored candles, each key once.
 
-    _run(payload_stream(store.spark, landing, max_files_per_trigger), handle, checkpoint)
+    Runs until the landed files are processed and returns the streamed rows
+    (winning copy per key) in the stored format.
+    """
+    _run(payload_stream(store.spark, landing, max_files_per_trigger), option_bar_handler(store), checkpoint)
     return streamed_option_bars(store)
 
 
@@ -120,9 +126,8 @@ def streamed_option_bars(store: Store) -> DataFrame:
 
 # ------------------------------------------------------------------ index bars
 
-def stream_new_index_bars(store: Store, landing: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append newly landed, closed index bars to the stored index bars by year, each key once."""
+def index_bar_handler(store: Store) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` handler appending newly landed, closed index bars by year, each key once."""
     def handle(batch: DataFrame, epoch: int) -> None:
         bars = ingest.closed_when_fetched(pl.decode_index_candles(batch, with_position=True)).drop("start_time")
         win = _batch_winners(bars, INDEX_KEY, _BAR_PRIORITY)
@@ -131,8 +136,13 @@ def stream_new_index_bars(store: Store, landing: str, checkpoint: str,
         rows = fresh.withColumn("data_id", index_data_id("exchange", "index_name", "timestamp")) \
             .withColumn("year", F.year("timestamp"))
         append_if_better(store, "index_candles_stream", rows, INDEX_KEY, _BAR_PRIORITY, epoch, ["year"])
+    return handle
 
-    _run(payload_stream(store.spark, landing, max_files_per_trigger), handle, checkpoint)
+
+def stream_new_index_bars(store: Store, landing: str, checkpoint: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append newly landed, closed index bars to the stored index bars by year, each key once."""
+    _run(payload_stream(store.spark, landing, max_files_per_trigger), index_bar_handler(store), checkpoint)
     return streamed_index_bars(store)
 
 
@@ -183,9 +193,8 @@ def stream_payload_rejects(spark: SparkSession, landing: str, target: str, check
     return spark.read.parquet(target)
 
 
-def stream_catalog_changes(store: Store, landing: str, checkpoint: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Add newly listed instruments to the catalog as listing responses arrive."""
+def catalog_change_handler(store: Store) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` handler adding instruments listed for the first time to the catalog log."""
     known = store.catalog().select("instrument_id").distinct()
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -194,8 +203,13 @@ def stream_catalog_changes(store: Store, landing: str, checkpoint: str,
         win = _batch_winners(listings, ["instrument_id"], _LISTING_PRIORITY)
         fresh = win.join(known, "instrument_id", "left_anti")
         append_if_better(store, "option_catalog_stream", fresh, ["instrument_id"], _LISTING_PRIORITY, epoch)
+    return handle
 
-    _run(payload_stream(store.spark, landing, max_files_per_trigger), handle, checkpoint)
+
+def stream_catalog_changes(store: Store, landing: str, checkpoint: str,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Add newly listed instruments to the catalog as listing responses arrive."""
+    _run(payload_stream(store.spark, landing, max_files_per_trigger), catalog_change_handler(store), checkpoint)
     return streamed_catalog_rows(store)
 
 
@@ -209,14 +223,12 @@ def streamed_catalog_rows(store: Store) -> DataFrame:
 
 # ------------------------------------------------------------------ the whole cycle
 
-def ingest_stream(store: Store, landing: str, checkpoint: str, as_of: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep catalog, status, option bars and index bars current as payloads land.
+def cycle_handler(store: Store, as_of: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` handler running the collector's cycle on one micro-batch.
 
-    Every micro-batch runs the collector's cycle in order: catalog sync,
-    status refresh, expired options, active options, indexes. Ids derive
-    from the batch number, so a replayed batch rewrites its own output.
-    Returns the per-batch report of rows each step wrote.
+    In order: catalog sync, status refresh, expired options, active options,
+    indexes. Ids derive from the batch number, so a replayed batch rewrites
+    its own output; each batch appends a report of the rows every step wrote.
     """
     spark = store.spark
 
@@ -236,18 +248,31 @@ def ingest_stream(store: Store, landing: str, checkpoint: str, as_of: str,
         reports.append(("indexes", index.count()))
         batch.unpersist()
         report = spark.createDataFrame([(epoch, i + 1, step, n) for i, (step, n) in enumerate(reports)],
-                                       "batch_id long, step_no int, step string, rows long")
+                                       CYCLE_REPORT_DDL)
         store.append_log("cycle_reports", report, load)
+    return handle
+
+
+def ingest_stream(store: Store, landing: str, checkpoint: str, as_of: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep catalog, status, option bars and index bars current as payloads land.
 
-    _run(payload_stream(spark, landing, max_files_per_trigger), handle, checkpoint)
+    Processes the landed files (``availableNow``) and returns the per-batch
+    report. To keep it running, start ``payload_stream`` with
+    ``foreachBatch(cycle_handler(store, as_of))`` and a ``processingTime``
+    trigger instead.
+    """
+    spark = store.spark
+    _run(payload_stream(spark, landing, max_files_per_trigger), cycle_handler(store, as_of), checkpoint)
     out = store.read_log("cycle_reports")
     if out is None:
-        return spark.createDataFrame([], "batch_id long, step_no int, step string, rows long")
+        return spark.createDataFrame([], CYCLE_REPORT_DDL)
     return out.drop("load_id")
 
 
 __all__ = [
-    "append_if_better", "epoch_load", "ingest_stream", "payload_stream", "stream_catalog_changes",
+    "append_if_better", "catalog_change_handler", "cycle_handler", "epoch_load", "index_bar_handler",
+    "ingest_stream", "option_bar_handler", "payload_stream", "stream_catalog_changes",
     "stream_index_watermarks", "stream_new_index_bars", "stream_new_option_bars", "stream_payload_rejects",
     "streamed_catalog_rows", "streamed_index_bars", "streamed_option_bars",
 ]

@@ -59,3 +59,19 @@ def test_watermark_stream(spark, data_dir, scratch):
     out = streams.stream_index_watermarks(spark, f"{root}/index_candles*.parquet", f"{scratch}/wm", f"{scratch}/ck")
     exact = read_table(spark, root, "index_candles").groupBy("exchange", "index_name").agg(F.max("timestamp"))
     assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in exact.collect())
+
+
+def test_handler_under_processing_time_trigger(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.01"
+    store = store_over(spark, root, f"{scratch}/store")
+    query = (streams.payload_stream(spark, f"{root}/payloads*.parquet").writeStream
+             .foreachBatch(streams.index_bar_handler(store))
+             .option("checkpointLocation", f"{scratch}/ckpt").trigger(processingTime="1 second").start())
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    other = store_over(spark, root, f"{scratch}/other")
+    expected = streams.stream_new_index_bars(other, f"{root}/payloads*.parquet", f"{scratch}/ckpt2")
+    got = streams.streamed_index_bars(store)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
