@@ -177,6 +177,7 @@ def write_index_by_year(index_bars: DataFrame, target: str) -> DataFrame:
     replaces data it did not write.
     """
     rows = dedupe_index_bars(index_bars).withColumn("year", F.year("timestamp"))
-    rows.write.mode("errorifexists").partitionBy("year").parquet(target)
+    rows.hint("rebalance", "year").sortWithinPartitions("timestamp") \
+        .write.mode("errorifexists").partitionBy("year").parquet(target)
     back = index_bars.sparkSession.read.parquet(target)
     return back.select(*INDEX_CANDLE_NAMES, F.col("year").cast("int"))
