@@ -138,16 +138,31 @@ def mark_not_found(catalog: DataFrame, payloads: DataFrame) -> DataFrame:
                     F.lit(False).alias("is_active")))
 
 
+def apply_updates(table: DataFrame, changes: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Keyed column updates as a new snapshot of ``table``.
+
+    ``changes`` holds one row per key with new values for ``columns``; every
+    row of ``table`` whose key has a change takes those values (NULL values
+    included), all other rows and columns stay as they are, and changes for
+    keys absent from ``table`` are ignored. A left join on the keys: the
+    changes side is usually small and is broadcast when its measured size
+    allows.
+    """
+    renamed = changes.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
+                             *[F.col(c).alias(f"_u_{c}") for c in columns], F.lit(True).alias("_hit"))
+    cond = None
+    for k in keys:
+        term = table[k] == renamed[f"_k_{k}"]
+        cond = term if cond is None else cond & term
+    joined = table.join(renamed, cond, "left")
+    return joined.select(*[F.when(F.col("_hit"), F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c)
+                           if c in columns else F.col(c) for c in table.columns])
+
+
 def apply_catalog_updates(catalog: DataFrame, updates: DataFrame,
                           columns: tuple[str, ...] = ("not_found", "is_active")) -> DataFrame:
-    """Apply keyed column updates (one row per instrument id) to every catalog row.
-
-    Rows without an update and updates for unknown ids leave the catalog as it is.
-    """
-    upd = updates.select(F.col("instrument_id").alias("_uid"), *[F.col(c).alias(f"_u_{c}") for c in columns])
-    joined = catalog.join(upd, catalog["instrument_id"] == upd["_uid"], "left")
-    return joined.select(*[F.when(F.col("_uid").isNotNull(), F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c)
-                           if c in columns else F.col(c) for c in CATALOG_NAMES])
+    """Apply per-instrument updates (one row per instrument id) to every catalog row."""
+    return apply_updates(catalog.select(*CATALOG_NAMES), updates, ["instrument_id"], list(columns))
 
 
 def latest_listing_rows(listings: DataFrame) -> DataFrame:

@@ -74,3 +74,10 @@ def test_work_order_is_consecutive(spark):
     assert [r.work_rank for r in order] == list(range(1, 60))
     keys = [(r.expiration_timestamp, r.instrument_id) for r in order]
     assert keys == sorted(keys, key=lambda k: (-k[0].timestamp(), k[1]))
+
+
+def test_apply_updates_by_key(spark):
+    table = spark.createDataFrame([(1, "a", 10), (1, "a", 10), (2, "b", 20), (3, "c", 30)], "k int, name string, v int")
+    changes = spark.createDataFrame([(1, 11), (3, None), (9, 99)], "k int, v int")
+    out = sorted(tuple(r) for r in cat.apply_updates(table, changes, ["k"], ["v"]).collect())
+    assert out == [(1, "a", 11), (1, "a", 11), (2, "b", 20), (3, "c", None)]
