@@ -106,14 +106,18 @@ def index_price_at(lookups: DataFrame, index_bars: DataFrame, payloads: DataFram
     array, the first bar of the next hour with bars, and the latest quote.
     """
     as_of_c = _ts(as_of)
-    bars = (dedupe_index_bars(index_bars).where(F.col("timestamp") <= as_of_c)
+    in_scope = index_bars.where(F.col("timestamp") <= as_of_c)
+    bars = (dedupe_index_bars(in_scope, carry=())
             .select(index_price_index("index_name").alias("price_index"), "timestamp", "exchange",
                     "index_name", ohlc4("open", "high", "low", "close").alias("price"))
             .withColumn("hour", F.date_trunc("hour", "timestamp")))
     entry = F.struct("timestamp", "exchange", "index_name", "price")
     per_hour = (bars.groupBy("price_index", "hour").agg(F.array_sort(F.collect_list(entry)).alias("hour_bars"))
                 .withColumn("first_bar", F.col("hour_bars")[0]))
-    span = per_hour.groupBy("price_index").agg(F.min("hour").alias("h0"), F.max("hour").alias("h1"))
+    # Copies share their timestamp, so the span needs no de-duplication: a two-column hash aggregate.
+    span = (in_scope.groupBy(index_price_index("index_name").alias("price_index"))
+            .agg(F.date_trunc("hour", F.min("timestamp")).alias("h0"),
+                 F.date_trunc("hour", F.max("timestamp")).alias("h1")))
     spine = (span.select("price_index", F.explode(F.sequence("h0", "h1", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
              .join(per_hour.select("price_index", "hour", "first_bar"), ["price_index", "hour"], "left"))
     # Hours in descending order: the running last non-null is the first bar of the first hour >= this one.
@@ -170,13 +174,13 @@ def resample_bars(bars: DataFrame, keys: list[str], interval: str, time_col: str
 def resample_option_candles(candles: DataFrame, interval: str = "5m") -> DataFrame:
     """Stored one-minute option bars as candles of ``interval`` per instrument."""
     validate_interval(interval, allow_seconds=False)
-    return resample_bars(dedupe_option_bars(candles), ["instrument_id"], interval)
+    return resample_bars(dedupe_option_bars(candles, carry=()), ["instrument_id"], interval)
 
 
 def resample_index_candles(index_bars: DataFrame, interval: str = "1h") -> DataFrame:
     """Stored one-minute index bars as candles of ``interval`` per exchange and symbol."""
     validate_interval(interval, allow_seconds=False)
-    return resample_bars(dedupe_index_bars(index_bars), ["exchange", "index_name"], interval,
+    return resample_bars(dedupe_index_bars(index_bars, carry=()), ["exchange", "index_name"], interval,
                          with_volume=False)
 
 
@@ -233,7 +237,7 @@ def option_bars_with_underlying(candles: DataFrame, index_bars: DataFrame) -> Da
     """Each distinct option bar with the same-minute close of its underlying index."""
     opt = dedupe_option_bars(candles).select(
         "instrument_id", "timestamp", "close", option_price_index("instrument_name").alias("price_index"))
-    idx = (dedupe_index_bars(index_bars)
+    idx = (dedupe_index_bars(index_bars, carry=())
            .groupBy(index_price_index("index_name").alias("price_index"), "timestamp")
            .agg(F.min(F.struct("exchange", "close")).alias("u"))
            .select("price_index", "timestamp", F.col("u.close").alias("underlying_close")))

@@ -75,15 +75,19 @@ def price_index_legacy_diff(candles: DataFrame) -> DataFrame:
             .where(F.col("price_index") != F.col("legacy_price_index")))
 
 
-def dedupe_option_bars(candles: DataFrame) -> DataFrame:
-    """One stored option bar per (instrument_id, timestamp): greatest volume, close, high, open, least low."""
-    return best_by(candles, OPTION_KEY, OPTION_BAR_PRIORITY, ["instrument_name"])
+def dedupe_option_bars(candles: DataFrame, carry: tuple[str, ...] = ("instrument_name",)) -> DataFrame:
+    """One stored option bar per (instrument_id, timestamp): greatest volume, close, high, open, least low.
+
+    ``carry`` names the other columns kept (least value among tied copies);
+    carrying only what the caller needs keeps the shuffle narrow.
+    """
+    return best_by(candles, OPTION_KEY, OPTION_BAR_PRIORITY, list(carry))
 
 
-def dedupe_index_bars(index_bars: DataFrame) -> DataFrame:
+def dedupe_index_bars(index_bars: DataFrame, carry: tuple[str, ...] = ("data_id",)) -> DataFrame:
     """One stored index bar per key: greatest high, then least low, greatest close, greatest open."""
-    best = best_by(index_bars, INDEX_KEY, INDEX_BAR_PRIORITY, ["data_id"])
-    return best.select(*INDEX_CANDLE_NAMES)
+    best = best_by(index_bars, INDEX_KEY, INDEX_BAR_PRIORITY, list(carry))
+    return best.select(*[c for c in INDEX_CANDLE_NAMES if c in best.columns])
 
 
 def stored_keys_touching(stored: DataFrame, batch_keys: DataFrame, keys: list[str],
