@@ -7,6 +7,11 @@ root. Jobs only ever add folders below the root: candle loads append a
 ``version=<id>`` folder. A load that is replayed with the same id
 overwrites only its own partition, so a retried micro-batch cannot add a key
 twice.
+
+Beside each candle table the store keeps two small logs: ``<table>_watermarks``
+(the last bar time per series recorded by every load, read instead of
+rescanning the bars) and ``<table>_stream`` (candidate copies written by
+streaming loads, of which the best per key belongs to the table).
 """
 
 from __future__ import annotations
@@ -29,6 +34,7 @@ from optlake.sources.schemas import (
     OPTION_CANDLE_NAMES,
 )
 
+# Key of each table's streamed-candidate log.
 STREAM_KEYS = {
     "option_candles": ["instrument_id", "timestamp"],
     "index_candles": ["exchange", "index_name", "timestamp"],
@@ -44,6 +50,7 @@ WATERMARK_KEYS = {
     "index_candles": ["exchange", "index_name"],
 }
 
+# Schema (DDL and column order) of each stored table.
 STORED = {
     "option_catalog": (CATALOG_DDL, CATALOG_NAMES),
     "option_candles": (OPTION_CANDLE_DDL, OPTION_CANDLE_NAMES),
@@ -70,6 +77,7 @@ class Store:
     catalog_version: str | None = None
 
     def path(self, name: str) -> str:
+        """Folder of table or log ``name`` below the store's root."""
         return f"{self.root.rstrip('/')}/{name}"
 
     def _read_folder(self, name: str) -> DataFrame | None:
