@@ -181,16 +181,18 @@ def currency_list(payloads: DataFrame) -> DataFrame:
 
 
 def _typed_listing(col: str, name: str, dtype: str) -> Column:
+    """Listing field ``name`` (read as text) converted to its catalog type; NULL if it does not convert.
+
+    The integer id keeps its decimal text, epoch-millisecond times become timestamps.
+    """
     raw = F.col(f"{col}.{name}")
     if name == "instrument_id":
-        as_int = F.expr(f"try_cast({col}.{name} as bigint)")
-        return F.coalesce(as_int.cast("string"), raw).alias(name)
+        return F.coalesce(raw.try_cast("bigint").cast("string"), raw).alias(name)
     if dtype == "timestamp":
-        ms = F.expr(f"try_cast(try_cast({col}.{name} as double) as bigint)")
-        return F.timestamp_millis(ms).alias(name)
+        return F.timestamp_millis(raw.try_cast("double").try_cast("bigint")).alias(name)
     if dtype == "string":
         return raw.alias(name)
-    return F.expr(f"try_cast({col}.{name} as {dtype})").alias(name)
+    return raw.try_cast(dtype).alias(name)
 
 
 def decode_instruments(payloads: DataFrame) -> DataFrame:
