@@ -33,7 +33,7 @@ def request(name: str) -> Column:
 
 def body_parses() -> Column:
     """True when the whole body is valid JSON (truncated bodies are not)."""
-    return F.expr("try_parse_json(body)").isNotNull()
+    return F.try_parse_json(F.col("body")).isNotNull()
 
 
 def landed(payloads: DataFrame, endpoint: str) -> DataFrame:
