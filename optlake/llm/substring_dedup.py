@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -96,38 +96,68 @@ def bitmap_of(cells: DataFrame, settings: Settings) -> np.ndarray:
     return out.reshape(-1)
 
 
+def runs_by_owner(owners: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Distinct owners, and for each the first and last of every run of consecutive starts, in one flat array."""
+    order = np.lexsort((starts, owners))
+    owners, starts = owners[order], starts[order]
+    breaks = np.flatnonzero((owners[1:] != owners[:-1]) | (starts[1:] > starts[:-1] + 1))
+    first, last = np.concatenate([[0], breaks + 1]), np.concatenate([breaks, [len(starts) - 1]])
+    ends = np.stack([starts[first], starts[last]], axis=1)
+    held, at = np.unique(owners[first], return_index=True)
+    return held, [part.reshape(-1) for part in np.split(ends, at[1:])]
+
+
 def candidate_windows(documents: DataFrame, bitmap: np.ndarray, settings: Settings) -> DataFrame:
-    """Rows (one, two, doc_id, start) of the windows whose cell is in the bitmap; one and two form a 96-bit hash."""
+    """Windows whose cell is in the bitmap, already compared within each batch of documents.
+
+    A window that a smaller document of the batch also holds is settled: such windows
+    leave as runs (first and last start) in one row for each document. The others
+    leave as rows of their own, keyed by a 96-bit hash (one, two), so a window that
+    very many documents hold sends one document's rows a batch.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(bitmap)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, mask = shared.value, len(shared.value) * 8 - 1
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            ids, found = batch.column("doc_id").to_numpy(zero_copy_only=False), []
             for first, words, texts in hash_words(batch.column("text").to_pylist()):
                 places, cells = windows_of(words, texts, settings)
                 spots = cells & mask
-                found = places[(held[spots >> 3] >> (7 - (spots & 7)).astype(np.uint8)) & 1 == 1]
-                if not len(found):
-                    continue
-                starts = np.searchsorted(texts, texts[found])
-                yield pa.RecordBatch.from_pydict({
-                    "one": hash_runs(words, settings.window)[found].view(np.int64),
-                    "two": (hash_runs(words, settings.window, seed=7)[found] >> np.uint64(32)).astype(np.uint32).view(np.int32),
-                    "doc_id": ids[first + texts[found]],
-                    "start": (found - starts).astype(np.int32)})
-
-    return documents.select("doc_id", "text").mapInArrow(windows, "one long, two int, doc_id long, start int")
+                places = places[(held[spots >> 3] >> (7 - (spots & 7)).astype(np.uint8)) & 1 == 1]
+                if len(places):
+                    found.append((hash_runs(words, settings.window)[places].view(np.int64),
+                                  (hash_runs(words, settings.window, seed=7)[places] >> np.uint64(32)).astype(np.uint32).view(np.int32),
+                                  ids[first + texts[places]], (places - np.searchsorted(texts, texts[places])).astype(np.int32)))
+            if not found:
+                continue
+            one, two, owners, starts = map(np.concatenate, zip(*found))
+            order = np.lexsort((owners, two, one))
+            one, two, owners, starts = one[order], two[order], owners[order], starts[order]
+            first = np.flatnonzero(np.concatenate([[True], (one[1:] != one[:-1]) | (two[1:] != two[:-1])]))
+            settled = owners > np.repeat(owners[first], np.diff(first, append=len(owners)))
+            if settled.any():
+                held_by, runs = runs_by_owner(owners[settled], starts[settled])
+                none = pa.nulls(len(runs), pa.int32())
+                yield pa.RecordBatch.from_arrays([pa.array(held_by), none, pa.array(held_by), none, pa.array(runs, pa.list_(pa.int32()))], schema=schema)
+            new = ~settled
+            yield pa.RecordBatch.from_arrays([pa.array(one[new]), pa.array(two[new]), pa.array(owners[new]), pa.array(starts[new]),
+                                              pa.nulls(int(new.sum()), pa.list_(pa.int32()))], schema=schema)
+
+    schema = pa.schema([("one", pa.int64()), ("two", pa.int32()), ("doc_id", pa.int64()), ("start", pa.int32()), ("runs", pa.list_(pa.int32()))])
+    return documents.select("doc_id", "text").mapInArrow(windows, "one long, two int, doc_id long, start int, runs array<int>")
 
 
 def repeated_starts(documents: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Per document (doc_id) the first words of its windows that also start in a document with a smaller id."""
+    """Where windows start that also start in a document with a smaller id, one row per such document.
+
+    ``starts`` lists single starts, ``runs`` first and last starts of further runs.
+    """
     bitmap = bitmap_of(materialise(sketch_cells(documents, settings), "repeated-cells"), settings)
-    windows = materialise(candidate_windows(documents, bitmap, settings), "windows")
-    firsts = (windows.groupBy("one", "two").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .where(F.col("first") < F.col("last")).drop("last"))
-    return (windows.join(firsts, ["one", "two"]).where(F.col("doc_id") > F.col("first"))
-            .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
+    alike = Window.partitionBy("one", "two")
+    return (candidate_windows(documents, bitmap, settings)
+            .withColumn("first", F.min("doc_id").over(alike)).where("runs IS NOT NULL OR doc_id > first")
+            .groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.flatten(F.collect_list("runs")).alias("runs")))
 
 
 def remove_repeated(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -142,17 +172,15 @@ def remove_repeated(documents: DataFrame, id_col: str = "doc_id", text_col: str
     starts = repeated_starts(texts.where("doc_id IS NOT NULL"), settings)
 
     @pandas_udf("n_words long, n_removed long, kept_text string")
-    def kept(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    def kept(texts: pd.Series, starts: pd.Series, runs: pd.Series) -> pd.DataFrame:
         out = []
-        for text, own in zip(texts, starts):
+        for text, own, further in zip(texts, starts, runs):
             words = (text or "").encode().split()
             total = len(words)
-            if own is not None and len(own):
+            if own is not None:
                 steps = np.zeros(total + settings.window + 1, dtype=np.int64)
-                own = np.unique(own)
-                own = own[own < total]
-                steps[own] += 1
-                steps[own + settings.window] -= 1
+                np.add.at(steps, np.minimum(np.concatenate([own, further[::2]]).astype(np.int64), total), 1)
+                np.add.at(steps, np.minimum(np.concatenate([own, further[1::2]]).astype(np.int64) + settings.window, total), -1)
                 covered = np.cumsum(steps)[:total] > 0
                 words = [word for word, gone in zip(words, covered.tolist()) if not gone]
             out.append((total, total - len(words), b" ".join(words).decode()))
@@ -162,6 +190,6 @@ def remove_repeated(documents: DataFrame, id_col: str = "doc_id", text_col: str
     names = [name for name in documents.columns if name not in added]
     rows = documents.select(*(F.col(f"`{name}`") for name in names), F.col(id_col).cast("long").alias("_key"),
                             F.col(text_col).alias("_text"))
-    return (rows.join(starts.select(F.col("doc_id").alias("_key"), "starts"), "_key", "left")
-            .withColumn("_kept", kept("_text", "starts"))
+    return (rows.join(starts.select(F.col("doc_id").alias("_key"), F.col("starts").alias("_starts"), F.col("runs").alias("_runs")), "_key", "left")
+            .withColumn("_kept", kept("_text", "_starts", "_runs"))
             .select(*(F.col(f"`{name}`") for name in names), *(F.col(f"_kept.{name}") for name in added)))
