@@ -8,11 +8,12 @@ lane's, so most stop after a few. Two signatures agree in a lane with the
 probability Jaccard similarity of the documents.
 
 Bands of lanes gather candidates. Documents with equal words form one class and
-count once. In each band bucket, members are verified against the bucket's smallest
-document; those that end up in another component than most of their bucket are
-verified against all its other members. So a large group of near copies costs one
-comparison a member, and no link between different texts that share a bucket is lost
-for the components.
+count once. Members of a band bucket are verified against its most central one, the
+one that shares most with others, such as the text that the others were copied from.
+Where a bucket still holds several components, the documents outside its largest
+component are compared with all others inside the tasks, in blocks, which return only
+links that join components. So a group of near copies costs about one comparison a
+member, and no pair that shares a bucket goes unexamined.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ class Settings:
     bands: int = 24
     rows: int = 5
     similarity: float = 0.8
+    block: int = 512
 
     @property
     def lanes(self) -> int:
@@ -94,23 +96,25 @@ def band_keys(signature: np.ndarray, settings: Settings) -> np.ndarray:
 
 
 def with_bands(documents: DataFrame, settings: Settings) -> DataFrame:
-    """Rows (doc_id, same, bands): ``same`` is equal for equal word sequences; both null without words."""
+    """Rows (doc_id, same, bands, lanes): ``same`` is equal for equal word sequences; ``lanes`` has a byte a lane."""
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, words, texts in hash_words(batch.column("text").to_pylist()):
                 n = int(texts[-1]) + 1 if len(texts) else 0
                 if not n:
                     continue
-                keys = band_keys(signatures(*shingles(words, texts, settings.shingle), n, settings.lanes), settings)
+                signed_texts = signatures(*shingles(words, texts, settings.shingle), n, settings.lanes)
+                keys, lanes = band_keys(signed_texts, settings), (signed_texts & np.uint64(255)).astype(np.uint8)
                 held, starts = np.unique(texts, return_index=True)
                 places = (np.arange(len(texts)) - np.repeat(starts, np.diff(starts, append=len(texts)))).astype(np.uint64)
                 sums = [np.add.reduceat(mixed(words * GOLDEN + mixed(places + np.uint64(seed))), starts) for seed in (1, 1 << 40)]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id").take(pa.array(first + held)),
                     "same": pa.array([a + b for a, b in zip(*(map(lambda x: x.tobytes(), own) for own in sums))], pa.binary()),
-                    "bands": pa.array(list(keys[held]), pa.list_(pa.int64()))})
+                    "bands": pa.array(list(keys[held]), pa.list_(pa.int64())),
+                    "lanes": pa.array([lanes[i].tobytes() for i in held], pa.binary())})
 
-    return documents.select("doc_id", "text").mapInArrow(signed, "doc_id long, same binary, bands array<long>")
+    return documents.select("doc_id", "text").mapInArrow(signed, "doc_id long, same binary, bands array<long>, lanes binary")
 
 
 def probability_jaccard(one: np.ndarray, one_weights: np.ndarray, other: np.ndarray, other_weights: np.ndarray) -> float:
@@ -127,27 +131,84 @@ def probability_jaccard(one: np.ndarray, one_weights: np.ndarray, other: np.ndar
     return float((1 / (above / v + below / w)).sum())
 
 
-def verified(pairs: DataFrame, documents: DataFrame, settings: Settings) -> DataFrame:
-    """Pairs (a, b) of distinct documents whose texts are similar enough."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = materialise(documents.join(ends, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
+def weighted_shingles(texts: list[str], settings: Settings) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Hashes and weights of each text's shingles."""
+    out = []
+    for _, words, owners in hash_words(texts):
+        held, hashes, weights = shingles(words, owners, settings.shingle)
+        bounds = np.searchsorted(held, np.arange(1, int(owners[-1]) + 1)) if len(owners) else []
+        out += zip(np.split(hashes, bounds), np.split(weights, bounds))
+    return out
 
+
+def verified(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
+    """Pairs (a, b) of classes whose texts are similar enough."""
     @pandas_udf("double")
     def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
-        recent: dict[str, tuple] = {}
+        codes, distinct = pd.factorize(pd.concat([left, right]))
+        known = weighted_shingles(list(distinct), settings)
+        return pd.Series([probability_jaccard(*known[a], *known[b]) for a, b in zip(codes[:len(left)], codes[len(left):])], dtype="float64")
 
-        def parts(text):
-            if text not in recent:
-                if len(recent) > 256:
-                    recent.clear()
-                (_, words, own), = hash_words([text])
-                recent[text] = shingles(words, own, settings.shingle)[1:]
-            return recent[text]
+    a, b = (texts.select(F.col("class_id").alias(name), F.col("text").alias(f"text_{name}")) for name in "ab")
+    return pairs.join(a, "a").join(b, "b").where(similarity("text_a", "text_b") >= settings.similarity).select("a", "b")
 
-        return pd.Series([probability_jaccard(*parts(a), *parts(b)) for a, b in zip(left, right)], dtype="float64")
 
-    a, b = (texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}")) for name in "ab")
-    return (pairs.join(a, "a").join(b, "b").where(similarity("text_a", "text_b") >= settings.similarity).select("a", "b"))
+def compare_components(settings: Settings):
+    """Compare rows with role x with those of role y, and return links that join components.
+
+    Pairs whose signatures agree in far fewer lanes than the limit asks for (four
+    standard deviations) are left out, as are pairs already joined.
+    """
+    least = settings.similarity - 4 * np.sqrt(settings.similarity * (1 - settings.similarity) / settings.lanes)
+
+    def compared(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, codes = rows.class_id.to_numpy(), pd.factorize(rows.component)[0]
+        main = (rows.component == rows.main).to_numpy()
+        lanes = np.stack([np.frombuffer(own, np.uint8) for own in rows.lanes])
+        right, pairs = np.flatnonzero(~rows.is_x), []
+        for x in np.flatnonzero(rows.is_x):
+            open_ = right[(codes[right] != codes[x]) & (main[right] | (ids[x] < ids[right]))]
+            agree = (lanes[open_] == lanes[x]).mean(axis=1)
+            pairs += [(share, x, y) for share, y in zip(agree[agree >= least].tolist(), open_[agree >= least].tolist())]
+        links, root = [], list(range(int(codes.max()) + 1))
+
+        def find(code: int) -> int:
+            while root[code] != code:
+                code = root[code]
+            return code
+
+        used = sorted({i for _, *pair in pairs for i in pair})
+        known = dict(zip(used, weighted_shingles([rows.text.iloc[i] for i in used], settings)))
+        for _, x, y in sorted(pairs, reverse=True):
+            one, other = find(codes[x]), find(codes[y])
+            if one != other and probability_jaccard(*known[x], *known[y]) >= settings.similarity:
+                root[one] = other
+                links.append((ids[x], ids[y]))
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return compared
+
+
+def links_between_components(members: DataFrame, components: DataFrame, classes: DataFrame, texts: DataFrame,
+                             settings: Settings) -> DataFrame:
+    """Further links (a, b) in buckets whose members are not yet in one component."""
+    placed = materialise(members.select("bucket", "class_id").join(components.withColumnRenamed("node", "class_id"), "class_id", "left")
+                         .withColumn("component", F.coalesce("component", "class_id")), "placed")
+    sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    block = settings.block
+    mixed_buckets = (sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("all"),
+                                                 F.max("n").alias("largest"))
+                     .where("largest < all")
+                     .select("bucket", "main", F.ceil((F.col("all") - F.col("largest")) / block).alias("x_blocks"),
+                             F.ceil(F.col("all") / block).alias("y_blocks")))
+    rows = placed.join(mixed_buckets, "bucket")
+    own = lambda blocks: F.pmod(F.xxhash64("class_id"), F.col(blocks))
+    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+    kept = ["bucket", "class_id", "component", "main"]
+    x = rows.where("component <> main").select(*kept, F.lit(True).alias("is_x"), own("x_blocks").alias("x_block"), every("y_blocks").alias("y_block"))
+    y = rows.select(*kept, F.lit(False).alias("is_x"), own("y_blocks").alias("y_block"), every("x_blocks").alias("x_block"))
+    return (x.unionByName(y).join(classes.select("class_id", "lanes"), "class_id").join(texts, "class_id")
+            .groupBy("bucket", "x_block", "y_block").applyInPandas(compare_components(settings), "a long, b long"))
 
 
 def group_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -160,29 +221,20 @@ def group_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col
     """
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
     signed = materialise(with_bands(texts, settings), "signatures")
-    classes = signed.groupBy("same").agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("class_id"))
-    buckets = materialise(classes.select("class_id", F.explode("bands").alias("bucket")), "buckets")
-    shared = buckets.groupBy("bucket").agg(F.min("class_id").alias("a"), F.max("class_id").alias("last")).where("a < last")
-    members = materialise(buckets.join(shared.drop("last"), "bucket"), "shared-buckets")
-    stars = materialise(members.where("a < class_id").select("a", F.col("class_id").alias("b")).distinct(), "pairs")
-    links = materialise(verified(stars, texts, settings), "links")
-    groups = connected_components(links)
-    # Buckets that still hold several components: compare those outside the most common one with the others.
-    placed = materialise(members.select("bucket", "class_id").join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
-                         .withColumn("component", F.coalesce("component", "class_id")), "placed")
-    sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    mixed_buckets = (sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-                     .where("parts > 1").drop("parts"))
-    open_rows = placed.join(mixed_buckets, "bucket")
-    left = open_rows.where("component <> main").select("bucket", F.col("class_id").alias("x"), F.col("component").alias("cx"))
-    right = open_rows.select("bucket", F.col("class_id").alias("y"), F.col("component").alias("cy"), "main")
-    rest = (left.join(right, "bucket").where("cx <> cy AND (cy = main OR x < y)")
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-            .join(stars, ["a", "b"], "left_anti"))
-    rest = materialise(rest, "pairs")
-    if not rest.isEmpty():
-        links = links.unionByName(verified(rest, texts, settings))
-        groups = connected_components(links)
+    classes = materialise(signed.groupBy("same").agg(F.min("doc_id").alias("class_id"), F.min_by(F.struct("bands", "lanes"), "doc_id").alias("own"))
+                          .select("same", "class_id", "own.*"), "classes")
+    buckets = classes.select("class_id", F.explode("bands").alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = materialise(buckets.join(shared, "bucket"), "shared-buckets")
+    reach = members.groupBy("class_id").agg(F.sum("n").alias("reach"))
+    centres = (members.join(reach, "class_id").groupBy("bucket").agg(F.min_by("class_id", F.struct(-F.col("reach"), "class_id")).alias("a")))
+    candidate_texts = materialise(
+        texts.join(reach.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
+        .groupBy(F.col("doc_id").alias("class_id")).agg(F.min("text").alias("text")), "candidate-texts")
+    stars = members.join(centres, "bucket").where("a <> class_id").select("a", F.col("class_id").alias("b")).distinct()
+    links = materialise(verified(stars, candidate_texts, settings), "links")
+    further = materialise(links_between_components(members, connected_components(links), classes, candidate_texts, settings), "links")
+    groups = connected_components(links.unionByName(further))
     of_class = classes.select("same", "class_id")
     return (texts.select("doc_id").distinct()
             .join(signed.select("doc_id", "same").dropDuplicates(["doc_id"]).join(of_class, "same").drop("same"), "doc_id", "left")
