@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from optlake.llm.components import connected_components
-from optlake.llm.tables import materialise
+from optlake.llm.tables import materialise, whole_groups
 
 
 @dataclass(frozen=True)
@@ -73,26 +73,41 @@ def forest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         root = after
 
 
-def compare_blocks(settings: Settings):
-    def compared(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("class_id").reset_index(drop=True)
-        vectors = np.stack(rows.vector.to_numpy()).astype(np.float64)
-        vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-        vectors /= np.sqrt((vectors ** 2).sum(axis=1, keepdims=True))
-        side, buckets, table = rows.own_block.to_numpy(), np.stack(rows.buckets.to_numpy()), int(rows.table.iloc[0])
-        first, second = rows.first_block.iloc[0], rows.second_block.iloc[0]
-        left, right = np.flatnonzero(side == first), np.flatnonzero(side == second)
-        x, y = np.nonzero(vectors[left] @ vectors[right].T >= settings.cosine)
-        x, y = left[x], right[y]
-        if first == second:
-            x, y = x[x < y], y[x < y]
-        for earlier in range(table):
-            new = buckets[x, earlier] != buckets[y, earlier]
-            x, y = x[new], y[new]
-        ids, copies = rows.class_id.to_numpy(), rows.copies.to_numpy()
-        links = np.bincount(x, copies[y], len(ids)) + np.bincount(y, copies[x], len(ids))
-        linked = np.flatnonzero(links)
-        return pd.DataFrame({"class_id": ids[linked], "links": links[linked].astype(np.int64), "root": ids[forest(x, y, len(ids))[linked]]})
+def compare_blocks(keys: list[str], settings: Settings):
+    """Compare the vectors of each pair of blocks, which are groups of equal ``keys``."""
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, bounds in whole_groups(batches, keys):
+            vectors = rows.vector.to_numpy()
+            sizes = rows["size"].to_numpy()
+            side, table, ids, copies = (rows[name].to_numpy() for name in ("own_block", "table", "class_id", "copies"))
+            firsts, seconds, buckets = rows.first_block.to_numpy(), rows.second_block.to_numpy(), np.stack(rows.buckets.to_numpy())
+            unit = np.zeros((len(rows), sizes.max()))
+            for size in np.unique(sizes):
+                own = np.stack(vectors[sizes == size]).astype(np.float64)
+                own /= np.abs(own).max(axis=1, keepdims=True)
+                unit[sizes == size, :size] = own / np.sqrt((own ** 2).sum(axis=1, keepdims=True))
+            found = []
+            for start, end in zip(bounds[:-1], bounds[1:]):
+                if firsts[start] == seconds[start]:
+                    left = right = np.arange(start, end)
+                else:
+                    left, right = (start + np.flatnonzero(side[start:end] == block) for block in (firsts[start], seconds[start]))
+                x, y = np.nonzero(unit[left] @ unit[right].T >= settings.cosine)
+                x, y = left[x], right[y]
+                if firsts[start] == seconds[start]:
+                    x, y = x[x < y], y[x < y]
+                for earlier in range(table[start]):
+                    if not len(x):
+                        break
+                    new = buckets[x, earlier] != buckets[y, earlier]
+                    x, y = x[new], y[new]
+                if len(x):
+                    x, y, own = x - start, y - start, slice(start, end)
+                    links = np.bincount(x, copies[own][y], end - start) + np.bincount(y, copies[own][x], end - start)
+                    linked = np.flatnonzero(links)
+                    found.append((ids[own][linked], links[linked].astype(np.int64), ids[own][forest(x, y, end - start)[linked]]))
+            if found:
+                yield pd.DataFrame(dict(zip(("class_id", "links", "root"), map(np.concatenate, zip(*found)))))
 
     return compared
 
@@ -121,9 +136,10 @@ def link_near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: st
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .withColumn("first_block", F.least("own_block", "other")).withColumn("second_block", F.greatest("own_block", "other"))
                .drop("other", "blocks"))
+    pair = [*bucket, "first_block", "second_block"]
     found = materialise(members.join(classes.select("class_id", "vector", "copies", "buckets"), "class_id")
-                        .groupBy(*bucket, "first_block", "second_block")
-                        .applyInPandas(compare_blocks(settings), "class_id long, links long, root long"), "links")
+                        .repartition(*pair).sortWithinPartitions(*pair)
+                        .mapInPandas(compare_blocks(pair, settings), "class_id long, links long, root long"), "links")
     components = connected_components(found.select(F.col("class_id").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("class_id").agg(F.sum("links").alias("links"))
     summary = (classes.select("label", "vector", "class_id", "copies").join(links, "class_id", "left")

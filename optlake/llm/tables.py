@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from optlake.session import work_folder
@@ -20,3 +24,23 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     path = work_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """Rows sorted by ``keys`` as frames of whole groups, with the bounds of the groups in each.
+
+    For inputs with very many small groups, where a Python call for each would
+    cost more than the work. Memory holds a batch and one group.
+    """
+    held = None
+    for batch in batches:
+        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        own = rows[keys]
+        starts = np.flatnonzero((own != own.shift()).any(axis=1))
+        if not len(starts):
+            continue
+        held = rows.iloc[starts[-1]:]
+        if len(starts) > 1:
+            yield rows.iloc[:starts[-1]], starts
+    if held is not None:
+        yield held, np.array([0, len(held)])
