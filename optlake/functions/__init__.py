@@ -1,7 +1,6 @@
 """Column -> Column helpers shared by the operators."""
 
 from optlake.functions.columns import (
-    bar_year,
     from_epoch_ms,
     index_data_id,
     index_price_index,
@@ -27,7 +26,7 @@ from optlake.functions.intervals import (
 from optlake.functions.ordering import best_by, ordered_struct, restore
 
 __all__ = [
-    "CANDLE_INTERVALS", "add_interval", "bar_year", "best_by", "bucket_start",
+    "CANDLE_INTERVALS", "add_interval", "best_by", "bucket_start",
     "from_epoch_ms", "index_data_id", "index_price_index", "interval_micros",
     "legacy_price_index", "maturity_hours", "ohlc4", "option_data_id",
     "option_price_index", "ordered_struct", "restore", "shift_minutes",

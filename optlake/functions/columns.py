@@ -6,6 +6,8 @@ code generation with no Python on the executors.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,9 +56,11 @@ def index_price_index(index_name: Column | str) -> Column:
     return F.replace(F.lower(_c(index_name)), F.lit("usdt"), F.lit("_usd"))
 
 
-def bar_year(ts: Column | str) -> Column:
-    """UTC calendar year of a bar."""
-    return F.year(_c(ts))
+def timestamp_of(value: datetime | str) -> Column:
+    """A constant timestamp; a datetime without a zone is UTC, whatever zone the process runs in."""
+    if isinstance(value, datetime):
+        value = (value if value.tzinfo is None else value.astimezone(timezone.utc).replace(tzinfo=None)).isoformat(" ")
+    return F.lit(value).cast("timestamp")
 
 
 def year_start(year: Column | str | int) -> Column:

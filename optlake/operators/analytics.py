@@ -21,6 +21,7 @@ from optlake.functions.columns import (
     maturity_hours,
     ohlc4,
     option_price_index,
+    timestamp_of,
     volatility_fraction,
 )
 from optlake.functions.intervals import bucket_start, validate_interval
@@ -30,10 +31,6 @@ from optlake.sources import payloads as pl
 from optlake.sources.schemas import OPTION_BAR_PRIORITY
 
 
-def _ts(value: datetime | str) -> Column:
-    return F.lit(value).cast("timestamp") if isinstance(value, str) else F.lit(value)
-
-
 # ---------------------------------------------------------------- latest values
 
 def latest_option_bar(candles: DataFrame, as_of: datetime | str) -> DataFrame:
@@ -44,7 +41,7 @@ def latest_option_bar(candles: DataFrame, as_of: datetime | str) -> DataFrame:
     big scan on hash aggregation: the latest time per instrument first, then
     the priority pick among the few rows at that time.
     """
-    src = candles.where(F.col("timestamp") <= _ts(as_of))
+    src = candles.where(F.col("timestamp") <= timestamp_of(as_of))
     latest = src.groupBy("instrument_id").agg(F.max("timestamp").alias("_latest"))
     at_latest = src.join(latest, (src["instrument_id"] == latest["instrument_id"])
                          & (src["timestamp"] == latest["_latest"]), "left_semi")
@@ -55,7 +52,7 @@ def latest_option_bar(candles: DataFrame, as_of: datetime | str) -> DataFrame:
 
 def latest_quotes(payloads: DataFrame, as_of: datetime | str) -> DataFrame:
     """Latest index quote per price index fetched at or before ``as_of``."""
-    q = pl.index_quotes(payloads).where(F.col("fetched_at") <= _ts(as_of))
+    q = pl.index_quotes(payloads).where(F.col("fetched_at") <= timestamp_of(as_of))
     best = best_by(q, ["price_index"], [("fetched_at", "desc"), ("payload_id", "desc")], ["index_price"])
     return best.select("price_index", "index_price")
 
@@ -78,7 +75,7 @@ def option_snapshot(catalog: DataFrame, candles: DataFrame, payloads: DataFrame,
              .select("instrument_id", "t.*"))
     quotes = latest_quotes(payloads, as_of).select(F.col("price_index").alias("underlying_market"),
                                                   F.col("index_price").alias("underlying_price"))
-    vol = volatility_history(payloads).where(F.col("timestamp") <= _ts(as_of))
+    vol = volatility_history(payloads).where(F.col("timestamp") <= timestamp_of(as_of))
     vol = best_by(vol, ["currency"], [("timestamp", "desc")], ["volatility"]) \
         .select(F.col("currency").alias("base_currency"), "volatility")
     snap = (terms.join(bar, "instrument_id")
@@ -105,7 +102,7 @@ def index_price_at(lookups: DataFrame, index_bars: DataFrame, payloads: DataFram
     Every lookup is resolved in one pass of left joins: its own hour's bar
     array, the first bar of the next hour with bars, and the latest quote.
     """
-    as_of_c = _ts(as_of)
+    as_of_c = timestamp_of(as_of)
     in_scope = index_bars.where(F.col("timestamp") <= as_of_c)
     bars = (dedupe_index_bars(in_scope, carry=())
             .select(index_price_index("index_name").alias("price_index"), "timestamp", "exchange",
@@ -252,7 +249,7 @@ def index_quote_staleness(index_bars: DataFrame, payloads: DataFrame, as_of: dat
     before that; a price index whose quote or bars are old answers lookups
     with stale prices. Price indexes with only quotes or only bars are kept.
     """
-    as_of_c = _ts(as_of)
+    as_of_c = timestamp_of(as_of)
     quotes = (pl.index_quotes(payloads).where(F.col("fetched_at") <= as_of_c)
               .groupBy("price_index").agg(F.max("fetched_at").alias("quote_fetched_at")))
     bars = (index_bars.where(F.col("timestamp") <= as_of_c)

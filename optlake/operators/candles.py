@@ -99,10 +99,11 @@ def stored_keys_touching(stored: DataFrame, batch_keys: DataFrame, keys: list[st
     skipped; the scan reads only the key columns, and the semi-join keeps the
     batch as its build side.
     """
-    lo, hi = batch_keys.agg(F.min(time_col), F.max(time_col)).first()
+    micros = F.unix_micros(time_col)
+    lo, hi = batch_keys.agg(F.min(micros), F.max(micros)).first()
     if lo is None:
         return stored.select(*keys).limit(0)
-    in_range = stored.where(F.col(time_col).between(F.lit(lo), F.lit(hi)))
+    in_range = stored.where(F.col(time_col).between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi))))
     return in_range.select(*keys).join(batch_keys, keys, "left_semi").distinct()
 
 

@@ -14,15 +14,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from optlake.functions.columns import timestamp_of
 from optlake.functions.ordering import best_by
 from optlake.sources import payloads as pl
 from optlake.sources.schemas import CATALOG_NAMES
 
 
-def _ts(value: datetime | str) -> Column:
-    return F.lit(value).cast("timestamp") if isinstance(value, str) else F.lit(value)
-
-
 def flags_match(is_active: bool, is_complete: bool) -> Column:
     """Rows with both flags equal to the given values; a NULL flag matches neither."""
     return (F.col("is_active") == F.lit(is_active)) & (F.col("is_complete") == F.lit(is_complete))
@@ -74,7 +71,7 @@ def expire_instruments(catalog: DataFrame, as_of: datetime | str) -> DataFrame:
     An option expires once its expiry lies before midnight of the ``as_of``
     day, so one expiring earlier that day stays active until the next day.
     """
-    cutoff = F.date_trunc("day", _ts(as_of))
+    cutoff = F.date_trunc("day", timestamp_of(as_of))
     rows = catalog.where((F.col("is_active") == F.lit(True)) & (F.col("expiration_timestamp") < cutoff))
     return (rows.groupBy("instrument_id")
             .agg(F.min(F.struct("instrument_name", "expiration_timestamp")).alias("r"))
@@ -113,7 +110,7 @@ def refresh_status(catalog: DataFrame, candles: DataFrame | None, as_of: datetim
     is never set true; ``is_complete`` turns true for every row whose name has
     bars reaching expiry, ignoring holes and ``is_active``, and never resets.
     """
-    cutoff = F.date_trunc("day", _ts(as_of))
+    cutoff = F.date_trunc("day", timestamp_of(as_of))
     expired = catalog.withColumn(
         "is_active", F.when(F.col("expiration_timestamp") < cutoff, F.lit(False)).otherwise(F.col("is_active")))
     done = completed_names(catalog, candles, watermarks).withColumn("_done", F.lit(True))

@@ -7,16 +7,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from optlake.functions.columns import shift_minutes
+from optlake.functions.columns import shift_minutes, timestamp_of
 from optlake.functions.intervals import interval_micros
 from optlake.operators.catalog import last_bars, select_instruments
 from optlake.operators.ranking import consecutive_rank
 
 
-def _ts(value: datetime | str) -> Column:
-    return F.lit(value).cast("timestamp") if isinstance(value, str) else F.lit(value)
-
-
 def _last(candles: DataFrame | None, watermarks: DataFrame | None) -> DataFrame:
     return watermarks if watermarks is not None else last_bars(candles)
 
@@ -79,9 +75,7 @@ def index_watermarks(index_bars: DataFrame, year: int | None = None) -> DataFram
 
 def year_filter(col: str, year: int) -> Column:
     """``col`` within UTC calendar ``year``, as a range Parquet can skip row groups with."""
-    start = datetime(year, 1, 1)
-    end = datetime(year + 1, 1, 1)
-    return (F.col(col) >= F.lit(start)) & (F.col(col) < F.lit(end))
+    return (F.col(col) >= timestamp_of(f"{year:04d}-01-01")) & (F.col(col) < timestamp_of(f"{year + 1:04d}-01-01"))
 
 
 def pages(spans: DataFrame, first_col: str, count_col: str, width_us: int, page_size: int) -> DataFrame:
@@ -113,7 +107,7 @@ def index_fetch_plan(index_bars: DataFrame, end: datetime | str, interval: str =
     width = interval_micros(interval)
     wm = index_watermarks(index_bars)
     last_us = F.unix_micros("max_timestamp")
-    end_us = F.unix_micros(_ts(end))
+    end_us = F.unix_micros(timestamp_of(end))
     count = F.floor((end_us - last_us) / F.lit(width)) - F.lit(1)
     spans = wm.select("exchange", "index_name",
                       F.timestamp_micros(last_us + F.lit(width)).alias("first_open"),

@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from functools import partial
 
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from optlake.functions.columns import MINUTE_MICROS, index_data_id, option_price_index
 from optlake.functions.intervals import add_interval, validate_interval
+from optlake.operators.catalog import select_instruments
 from optlake.operators.candles import dedupe_index_bars, new_rows, tag_option_candles
 from optlake.operators.planning import candles_in_windows, option_fetch_plan
 from optlake.plans.store import Store, new_id
@@ -42,12 +44,13 @@ def quarantine(store: Store, payloads: DataFrame, load_id: str) -> None:
 
 
 def _time_bounds(bars: DataFrame) -> tuple:
-    """Least and greatest bar time of a (cached) batch: one small aggregate."""
-    return tuple(bars.agg(F.min("timestamp"), F.max("timestamp")).first())
+    """Least and greatest bar time of a (cached) batch in epoch microseconds: one small aggregate."""
+    micros = F.unix_micros("timestamp")
+    return tuple(bars.agg(F.min(micros), F.max(micros)).first())
 
 
 def _counts(landed: DataFrame, written: DataFrame, table: str) -> DataFrame:
-    """Per response: bars written and bars rejected (all other decoded bars)."""
+    """Per response: bars written and rejected, among the ``landed`` bars that the load considered."""
     total = landed.groupBy("payload_id").agg(F.count(F.lit(1)).alias("_total"))
     won = written.groupBy("payload_id").agg(F.count(F.lit(1)).alias("_won"))
     w = F.coalesce(F.col("_won"), F.lit(0)).cast("bigint")
@@ -56,9 +59,8 @@ def _counts(landed: DataFrame, written: DataFrame, table: str) -> DataFrame:
         F.lit(table).alias("table"))
 
 
-def ingest_option_candles(store: Store, payloads: DataFrame, is_active: bool = True,
-                          is_complete: bool = False, load_id: str | None = None) -> DataFrame:
-    """Load the selected options' missing bars once; return the appended rows.
+def load_options(store: Store, payloads: DataFrame, is_active: bool, is_complete: bool, load_id: str) -> DataFrame:
+    """Append the missing bars of the options with these flags; return the appended rows.
 
     Instruments and windows are those of the fetch plan for the flags; bars
     outside the window, not yet closed at fetch time, or already stored are
@@ -66,7 +68,6 @@ def ingest_option_candles(store: Store, payloads: DataFrame, is_active: bool = T
     instrument), not from a scan of the stored bars; the stored-key check
     reads only the key columns inside the batch's time range.
     """
-    load_id = load_id or new_id()
     marks = store.watermarks("option_candles", exclude_load=load_id)
     plan = option_fetch_plan(store.catalog(), None, is_active, is_complete, watermarks=marks)
     bars = closed_when_fetched(pl.decode_option_candles(payloads, with_position=True))
@@ -77,7 +78,6 @@ def ingest_option_candles(store: Store, payloads: DataFrame, is_active: bool = T
     rows = tag_option_candles(fresh) \
         .withColumn("p_price_index", option_price_index("instrument_name")) \
         .withColumn("p_year", F.year("timestamp"))
-    quarantine(store, payloads, load_id)
     written = store.append("option_candles", rows, load_id, ["p_price_index", "p_year"])
     store.record_watermarks("option_candles", fresh, load_id)
     store.append_log("load_reports", _counts(in_window, fresh, "option_candles"), load_id)
@@ -86,11 +86,29 @@ def ingest_option_candles(store: Store, payloads: DataFrame, is_active: bool = T
     return written.drop("p_price_index", "p_year")
 
 
+def ingest_option_candles(store: Store, payloads: DataFrame, is_active: bool = True,
+                          is_complete: bool = False, load_id: str | None = None) -> DataFrame:
+    """Load expired options first, then those selected by the flags; quarantine rejects once.
+
+    Returns the rows appended for the selected options. Rows of other expired
+    options are stored but not returned.
+    """
+    load_id = load_id or new_id()
+    quarantine(store, payloads, load_id)
+    expired = load_options(store, payloads, False, is_complete, f"{load_id}-expired")
+    if not is_active:
+        return expired
+    selected = select_instruments(store.catalog(), is_active, is_complete).select("instrument_id")
+    active = load_options(store, payloads, True, is_complete, f"{load_id}-active")
+    return expired.join(selected, "instrument_id", "left_semi").select(*active.columns).unionByName(active)
+
+
 def option_load_cycle(store: Store, payloads: DataFrame, load_id: str | None = None) -> DataFrame:
-    """One option load as the collector runs it: expired instruments first, then active ones."""
+    """One option load as the collector runs it, expired options first; all appended rows."""
     load_id = load_id or new_id()
-    expired = ingest_option_candles(store, payloads, False, False, f"{load_id}-expired")
-    active = ingest_option_candles(store, payloads, True, False, f"{load_id}-active")
+    quarantine(store, payloads, load_id)
+    expired = load_options(store, payloads, False, False, f"{load_id}-expired")
+    active = load_options(store, payloads, True, False, f"{load_id}-active")
     return expired.unionByName(active)
 
 
@@ -118,56 +136,54 @@ def ingest_index_candles(store: Store, payloads: DataFrame, interval: str = "1m"
     return written.select(*INDEX_CANDLE_NAMES, F.col("year").cast("int"))
 
 
-def index_backfill_until_current(store: Store, payloads: DataFrame, load_id: str | None = None,
-                                 max_rounds: int = 100_000) -> DataFrame:
+def _walk_pages(pages: pd.DataFrame) -> pd.DataFrame:
+    """Responses that move one series' watermark, with the round and the watermark they start from.
+
+    ``pages`` has one row per response: its start (epoch ms), the last closed
+    bar and the stored watermark (epoch microseconds).
+    """
+    by_start = {start: own for start, own in pages.groupby("start_time")}
+    watermark, number, steps = int(pages.watermark.iloc[0]), 0, []
+    while True:
+        start = watermark // 1000
+        found = [by_start[at] for at in (start, start + MINUTE_MICROS // 1000) if at in by_start]
+        reached = max((int(own["last"].max()) for own in found), default=watermark)
+        if reached <= watermark:
+            return pd.DataFrame(steps, columns=["payload_id", "round", "after"]).astype("int64")
+        number += 1
+        steps += [(payload_id, number, watermark) for own in found for payload_id in own.payload_id]
+        watermark = reached
+
+
+def index_backfill_until_current(store: Store, payloads: DataFrame, load_id: str | None = None) -> DataFrame:
     """Page forward from each series' watermark through landed responses until none advances.
 
     A round takes, per series, the responses requested from the watermark or
     one minute after it, appends their closed bars later than the watermark
-    and moves the watermark to the latest appended bar. Decoded bars are
-    written once up front, and every round is appended to the store, which
-    keeps each round's plan short.
+    and moves the watermark to the latest of them. The rounds are worked out
+    from one small row per response; the bars are joined, checked against the
+    stored keys and written once.
     """
-    spark = store.spark
     load_id = load_id or new_id()
-    wm = store.watermarks("index_candles", exclude_load=load_id).withColumnRenamed("max_timestamp", "wm")
-    decoded = closed_when_fetched(pl.decode_index_candles(payloads, with_position=True)) \
-        .withColumn("start_time", F.col("start_time").try_cast("bigint"))
+    marks = store.watermarks("index_candles", exclude_load=load_id)
+    bars = closed_when_fetched(pl.decode_index_candles(payloads, with_position=True)) \
+        .withColumn("start_time", F.col("start_time").try_cast("bigint")).persist(StorageLevel.MEMORY_AND_DISK)
+    series = ["exchange", "index_name"]
+    pages = bars.where(F.col("start_time").isNotNull()).groupBy(*series, "payload_id", "start_time") \
+        .agg(F.max(F.unix_micros("timestamp")).alias("last")) \
+        .join(marks.select(*series, F.unix_micros("max_timestamp").alias("watermark")), series)
+    steps = pages.groupBy(*series).applyInPandas(_walk_pages, "payload_id long, round long, after long")
+    advancing = bars.join(steps, "payload_id").where(F.unix_micros("timestamp") > F.col("after"))
+    stored = partial(store.keys_touching, "index_candles", keys=INDEX_KEY, exclude_load=load_id)
+    fresh = new_rows(advancing, stored, INDEX_KEY, [*_INDEX_VALUES, "round"])
     staged_path = store.path(f"_staging/backfill-{load_id}")
-    decoded.write.mode("overwrite").parquet(staged_path)
-    decoded = spark.read.parquet(staged_path)
-    wm_path = store.path(f"_staging/backfill-{load_id}-wm")
-    wm.write.mode("overwrite").parquet(f"{wm_path}/round=0")
-    outputs = []
-    for rnd in range(1, max_rounds + 1):
-        current = spark.read.parquet(f"{wm_path}/round={rnd - 1}")
-        start_ms = F.unix_millis("wm")
-        cand = decoded.join(current, ["exchange", "index_name"]).where(
-            ((F.col("start_time") == start_ms) | (F.col("start_time") == start_ms + F.lit(MINUTE_MICROS // 1000)))
-            & (F.col("timestamp") > F.col("wm")))
-        fresh = new_rows(cand.drop("wm"), spark.createDataFrame([], "exchange string, index_name string, "
-                                                                    "timestamp timestamp"),
-                         INDEX_KEY, _INDEX_VALUES)
-        rows = fresh.select(index_data_id("exchange", "index_name", "timestamp").alias("data_id"),
-                            "index_name", "exchange", "timestamp", "open", "high", "low", "close",
-                            F.lit(rnd).alias("round"), F.year("timestamp").alias("year"))
-        written = store.append("index_candles", rows, f"{load_id}-r{rnd}", ["year"])
-        store.record_watermarks("index_candles", written, f"{load_id}-r{rnd}")
-        advanced = written.groupBy("exchange", "index_name").agg(F.max("timestamp").alias("new_wm"))
-        if advanced.limit(1).count() == 0:
-            break
-        nxt = current.join(advanced, ["exchange", "index_name"], "left").select(
-            "exchange", "index_name", F.coalesce("new_wm", "wm").alias("wm"))
-        nxt.write.mode("overwrite").parquet(f"{wm_path}/round={rnd}")
-        outputs.append(written)
-    if not outputs:
-        return spark.createDataFrame([], "data_id string, index_name string, exchange string, "
-                                         "timestamp timestamp, open double, high double, low double, "
-                                         "close double, round int")
-    out = outputs[0]
-    for o in outputs[1:]:
-        out = out.unionByName(o)
-    return out.select(*INDEX_CANDLE_NAMES, F.col("round").cast("int"))
+    fresh.select(index_data_id("exchange", "index_name", "timestamp").alias("data_id"), "index_name", "exchange",
+                 "timestamp", "open", "high", "low", "close", F.col("round").cast("int")).write.parquet(staged_path)
+    bars.unpersist()
+    rows = store.spark.read.parquet(staged_path)
+    store.write_load("index_candles", rows.drop("round").withColumn("year", F.year("timestamp")), load_id, ["year"])
+    store.record_watermarks("index_candles", rows, load_id)
+    return rows
 
 
 def write_index_by_year(index_bars: DataFrame, target: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from optlake.functions.columns import timestamp_of
 from optlake.sources.schemas import (
     CATALOG_DDL,
     CATALOG_NAMES,
@@ -58,6 +59,13 @@ STORED = {
 }
 
 
+# Stands for the base catalog where no written version is current.
+BASE_CATALOG = ""
+
+# Load ids of marks derived from a whole table start with this.
+BOOTSTRAP = "b"
+
+
 def new_id() -> str:
     """A fresh load or version id: UTC time first, so ids sort in creation order.
 
@@ -87,12 +95,12 @@ class Store:
             return None
 
     def read(self, name: str, exclude_load: str | None = None, include_streams: bool = True,
-             time_range: tuple[datetime, datetime] | None = None) -> DataFrame:
+             time_range: tuple[int | datetime, int | datetime] | None = None) -> DataFrame:
         """The whole stored table: base rows, every batch load and the streamed rows.
 
         Streamed rows live in ``<name>_stream`` as a log of candidate copies;
         only the winning copy of each key is part of the table. ``time_range``
-        (inclusive) limits the read: a timestamp range for Parquet row-group
+        (inclusive; epoch microseconds, or UTC datetimes) limits the read: a timestamp range for Parquet row-group
         skipping, plus a year filter on the loads' year partitions so folders
         of other years are never listed.
         """
@@ -102,9 +110,9 @@ class Store:
         in_range = F.lit(True)
         in_years = F.lit(True)
         if time_range is not None:
-            lo, hi = time_range
-            in_range = F.col("timestamp").between(F.lit(lo), F.lit(hi))
-            in_years = F.col(YEAR_PARTITION[name]).between(F.lit(lo.year), F.lit(hi.year))
+            lo, hi = (F.timestamp_micros(F.lit(bound)) if isinstance(bound, int) else timestamp_of(bound) for bound in time_range)
+            in_range = F.col("timestamp").between(lo, hi)
+            in_years = F.col(YEAR_PARTITION[name]).between(F.year(lo), F.year(hi))
         parts = []
         if name in self.base:
             parts.append(self.spark.read.parquet(self.base[name]).where(in_range).select(*names))
@@ -124,28 +132,35 @@ class Store:
             out = out.unionByName(p)
         return out
 
-    def read_other(self, name: str) -> DataFrame:
-        """A non-candle table (payloads, lookups, run log) from the base locations."""
-        return self.spark.read.parquet(self.base[name])
+    def use_catalog_without(self, load_id: str) -> None:
+        """Make the latest catalog version current that the load ``load_id`` did not write."""
+        versions = self._read_folder("option_catalog")
+        if versions is not None:
+            latest = versions.where(~F.col("version").contains(load_id)).agg(F.max("version")).first()[0]
+            self.catalog_version = BASE_CATALOG if latest is None else str(latest)
 
-    def catalog(self) -> DataFrame:
-        """The current catalog version (the base catalog until a version is written).
+    def catalog(self, include_streams: bool = True) -> DataFrame:
+        """The current catalog version (the base catalog until one is written), with streamed instruments.
 
-        The current version is the one with the greatest name: batch jobs name
-        versions by UTC time, the streaming cycle by micro-batch number, so a
-        store should have one kind of catalog writer.
+        The current version is the one with the greatest name; names start with
+        the UTC time of writing.
         """
         if self.catalog_version is None:
             versions = self._read_folder("option_catalog")
             if versions is not None:
                 latest = versions.agg(F.max("version")).first()[0]
                 self.catalog_version = None if latest is None else str(latest)
-        if self.catalog_version is not None:
-            return self.spark.read.parquet(f"{self.path('option_catalog')}/version={self.catalog_version}") \
-                .select(*CATALOG_NAMES)
-        if "option_catalog" in self.base:
-            return self.spark.read.parquet(self.base["option_catalog"]).select(*CATALOG_NAMES)
-        return self.spark.createDataFrame([], CATALOG_DDL)
+        if self.catalog_version not in (None, BASE_CATALOG):
+            stored = self.spark.read.parquet(f"{self.path('option_catalog')}/version={self.catalog_version}").select(*CATALOG_NAMES)
+        elif "option_catalog" in self.base:
+            stored = self.spark.read.parquet(self.base["option_catalog"]).select(*CATALOG_NAMES)
+        else:
+            stored = self.spark.createDataFrame([], CATALOG_DDL)
+        streamed = self.read_log_winners("option_catalog_stream", STREAM_KEYS["option_catalog"]) if include_streams else None
+        if streamed is None:
+            return stored
+        return stored.unionByName(streamed.select(*CATALOG_NAMES).join(stored.select("instrument_id"), "instrument_id", "left_anti")
+                                  .select(*CATALOG_NAMES))
 
     def write_catalog(self, catalog: DataFrame, version: str | None = None) -> DataFrame:
         """Write ``catalog`` as a new version, make it current and return it as stored."""
@@ -190,7 +205,7 @@ class Store:
         log = self._read_folder(log_name)
         if log is None:
             start = self.read(name, exclude_load=exclude_load, include_streams=True)
-            self.record_watermarks(name, start, f"b{new_id()}")
+            self.record_watermarks(name, start, f"{BOOTSTRAP}{new_id()}")
             log = self._read_folder(log_name)
         if log is None:
             key_types = {"instrument_id": "string", "exchange": "string", "index_name": "string"}
@@ -202,22 +217,27 @@ class Store:
 
     def keys_touching(self, name: str, batch_keys: DataFrame, keys: list[str],
                       exclude_load: str | None = None,
-                      bounds: tuple[datetime | None, datetime | None] | None = None,
+                      bounds: tuple[int | None, int | None] | None = None,
                       include_streams: bool = True) -> DataFrame:
         """Stored keys that also occur in the batch, reading only the batch's time range.
 
-        ``bounds`` (least and greatest batch time) saves recomputing them when
+        ``bounds`` (least and greatest batch time, epoch microseconds) saves recomputing them when
         the caller already has them.
         """
-        lo, hi = bounds if bounds is not None else batch_keys.agg(F.min("timestamp"), F.max("timestamp")).first()
+        lo, hi = bounds if bounds is not None else batch_keys.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
         if lo is None:
             return batch_keys.select(*keys).limit(0)
         stored = self.read(name, exclude_load=exclude_load, include_streams=include_streams, time_range=(lo, hi))
         return stored.select(*keys).join(batch_keys, keys, "left_semi").distinct()
 
     def record_watermarks(self, name: str, rows: DataFrame, load_id: str) -> None:
-        """Append the per-series maxima of ``rows`` to the table's high-water-mark log."""
+        """Append the per-series maxima of ``rows`` to the table's high-water-mark log.
+
+        The first record of a store also derives the marks of what it held before.
+        """
         keys = WATERMARK_KEYS[name]
+        if not load_id.startswith(BOOTSTRAP) and self._read_folder(f"{name}_watermarks") is None:
+            self.watermarks(name, exclude_load=load_id)
         maxima = rows.groupBy(*keys).agg(F.max("timestamp").alias("max_timestamp"))
         self.write_load(f"{name}_watermarks", maxima, load_id, [])
 

@@ -26,7 +26,7 @@ from optlake.functions.columns import index_data_id
 from optlake.functions.ordering import Priority, ordered_struct
 from optlake.operators.candles import tag_option_candles
 from optlake.plans import catalog_jobs, ingest
-from optlake.plans.store import Store
+from optlake.plans.store import Store, new_id
 from optlake.sources import payloads as pl
 from optlake.sources.schemas import (
     CATALOG_NAMES,
@@ -101,6 +101,7 @@ def option_bar_handler(store: Store) -> Callable[[DataFrame, int], None]:
         fresh = win.join(seen, OPTION_KEY, "left_anti")
         tagged = tag_option_candles(fresh, keep=("fetched_at", "payload_id", "bar_no"))
         append_if_better(store, "option_candles_stream", tagged, OPTION_KEY, _BAR_PRIORITY, epoch)
+        store.record_watermarks("option_candles", fresh, f"stream-{epoch_load(epoch)}")
         _quarantine(store, batch, epoch)
     return handle
 
@@ -136,6 +137,7 @@ def index_bar_handler(store: Store) -> Callable[[DataFrame, int], None]:
         rows = fresh.withColumn("data_id", index_data_id("exchange", "index_name", "timestamp")) \
             .withColumn("year", F.year("timestamp"))
         append_if_better(store, "index_candles_stream", rows, INDEX_KEY, _BAR_PRIORITY, epoch, ["year"])
+        store.record_watermarks("index_candles", fresh, f"stream-{epoch_load(epoch)}")
     return handle
 
 
@@ -195,7 +197,7 @@ def stream_payload_rejects(spark: SparkSession, landing: str, target: str, check
 
 def catalog_change_handler(store: Store) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` handler adding instruments listed for the first time to the catalog log."""
-    known = store.catalog().select("instrument_id").distinct()
+    known = store.catalog(include_streams=False).select("instrument_id").distinct()
 
     def handle(batch: DataFrame, epoch: int) -> None:
         listings = pl.decode_instruments(batch).where(F.col("instrument_id").isNotNull()) \
@@ -236,13 +238,16 @@ def cycle_handler(store: Store, as_of: str) -> Callable[[DataFrame, int], None]:
         load = epoch_load(epoch)
         batch = batch.persist()
         reports = []
-        catalog = catalog_jobs.sync_catalog(store, batch, version=f"{load}-1-sync")
+        # A replay starts from the catalog before this batch and writes later versions.
+        store.use_catalog_without(load)
+        catalog = catalog_jobs.sync_catalog(store, batch, version=f"{new_id()}-{load}")
         reports.append(("catalog", catalog.count()))
-        catalog = catalog_jobs.refresh_status(store, as_of, version=f"{load}-2-status")
+        catalog = catalog_jobs.refresh_status(store, as_of, version=f"{new_id()}-{load}")
         reports.append(("status_complete", catalog.where(F.col("is_complete")).count()))
-        expired = ingest.ingest_option_candles(store, batch, False, False, f"{load}-3-expired")
+        ingest.quarantine(store, batch, load)
+        expired = ingest.load_options(store, batch, False, False, f"{load}-3-expired")
         reports.append(("expired_options", expired.count()))
-        active = ingest.ingest_option_candles(store, batch, True, False, f"{load}-4-active")
+        active = ingest.load_options(store, batch, True, False, f"{load}-4-active")
         reports.append(("active_options", active.count()))
         index = ingest.ingest_index_candles(store, batch, "1m", f"{load}-5-index")
         reports.append(("indexes", index.count()))

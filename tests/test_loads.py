@@ -156,4 +156,5 @@ def test_empty_store_loads_from_creation(spark, data_dir, scratch):
     assert store.watermarks("option_candles").count() == 0
     loaded = ingest.ingest_option_candles(store, read_table(spark, root, "payloads"))
     assert loaded.count() > 0
-    assert store.watermarks("option_candles").count() == loaded.select("instrument_id").distinct().count()
+    stored = store.read("option_candles").select("instrument_id").distinct()
+    assert store.watermarks("option_candles").count() == stored.count() >= loaded.select("instrument_id").distinct().count()
