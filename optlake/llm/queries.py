@@ -39,7 +39,7 @@ def language_model(documents: DataFrame) -> language_id.LanguageModel | None:
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     known = labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return toxicity.train(documents.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.train(documents.select("doc_id", "text").join(F.broadcast(toxicity.sample_labels(known)), "doc_id"))
 
 
 def filter_urls(spark: SparkSession, folder: str) -> DataFrame:

@@ -185,6 +185,15 @@ def fit_sample(sample: pd.DataFrame, settings: Training = Training()) -> Toxicit
     return ToxicityModel(insults, tuple(map(float, weights)))
 
 
+def sample_labels(labels: DataFrame, id_col: str = "doc_id", settings: Training = Training()) -> DataFrame:
+    """At most about ``settings.max_documents`` labelled ids, chosen by a hash, to join with texts.
+
+    Sampling before the join keeps the labels small enough to broadcast, so no text is shuffled.
+    """
+    share = min(1_000_000, int(1_000_000 * settings.max_documents / max(labels.count(), 1)))
+    return labels.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share)
+
+
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
           settings: Training = Training()) -> ToxicityModel:
     """Learn from texts labelled 1 (toxic) or 0, on at most about ``settings.max_documents`` of them.
