@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from optlake.operators import requests
 from optlake.operators import analytics as an
 from optlake.operators import candles as cd
 from optlake.operators import catalog as cat
@@ -458,3 +459,9 @@ def option_load_cycle(spark, root):
 def index_quote_staleness(spark, root, as_of=AS_OF):
     """Age at ``as_of`` of the latest quote and the latest stored bar per price index."""
     return an.index_quote_staleness(_t(spark, root, "index_candles"), _t(spark, root, "payloads"), as_of)
+
+
+def candle_requests(spark, root, end=AS_OF):
+    """Exchange requests for every planned option window, index page and index gap page."""
+    return requests.candle_requests(_t(spark, root, "option_catalog"), _t(spark, root, "option_candles"),
+                                    _t(spark, root, "index_candles"), _t(spark, root, "payloads"), end)
