@@ -47,6 +47,20 @@ def option_fetch_plan(catalog: DataFrame, candles: DataFrame | None, is_active:
     return plan.where(F.col("start_timestamp") <= F.col("end_timestamp"))
 
 
+def lifetime_windows(catalog: DataFrame, is_active: bool) -> DataFrame:
+    """Window from creation to expiry per option with this activity flag, both bounds inclusive.
+
+    For loads that take bars in any landing order: complete options count too,
+    since bars may land after the one that reached expiry. An unknown creation
+    time leaves the start open.
+    """
+    terms = catalog.where(F.col("is_active") == F.lit(is_active)).groupBy("instrument_id").agg(
+        F.min(F.struct("instrument_name", "creation_timestamp", "expiration_timestamp")).alias("t"))
+    start = F.coalesce("t.creation_timestamp", F.timestamp_micros(F.lit(0)))
+    return terms.select("instrument_id", "t.instrument_name", start.alias("start_timestamp"),
+                        F.col("t.expiration_timestamp").alias("end_timestamp"))
+
+
 def fetch_work_order(catalog: DataFrame, candles: DataFrame, is_active: bool = True,
                      is_complete: bool = False) -> DataFrame:
     """The watermarks as a ranked work list: latest expiry first, NULL expiry before all."""

@@ -20,7 +20,7 @@ from optlake.functions.columns import MINUTE_MICROS, index_data_id, option_price
 from optlake.functions.intervals import add_interval, validate_interval
 from optlake.operators.catalog import select_instruments
 from optlake.operators.candles import dedupe_index_bars, new_rows, tag_option_candles
-from optlake.operators.planning import candles_in_windows, option_fetch_plan
+from optlake.operators.planning import candles_in_windows, lifetime_windows, option_fetch_plan
 from optlake.plans.store import Store, new_id
 from optlake.sources import payloads as pl
 from optlake.sources.schemas import INDEX_CANDLE_NAMES, INDEX_KEY, OPTION_KEY
@@ -59,7 +59,8 @@ def _counts(landed: DataFrame, written: DataFrame, table: str) -> DataFrame:
         F.lit(table).alias("table"))
 
 
-def load_options(store: Store, payloads: DataFrame, is_active: bool, is_complete: bool, load_id: str) -> DataFrame:
+def load_options(store: Store, payloads: DataFrame, is_active: bool, is_complete: bool, load_id: str,
+                 late_bars: bool = False) -> DataFrame:
     """Append the missing bars of the options with these flags; return the appended rows.
 
     Instruments and windows are those of the fetch plan for the flags; bars
@@ -67,9 +68,16 @@ def load_options(store: Store, payloads: DataFrame, is_active: bool, is_complete
     not written. Windows come from the store's high-water marks (one row per
     instrument), not from a scan of the stored bars; the stored-key check
     reads only the key columns inside the batch's time range.
+
+    With ``late_bars`` any bar between creation and expiry that is not stored
+    yet is written, also one older than the last stored bar and one of an
+    option already complete (``is_complete`` is then not looked at).
     """
-    marks = store.watermarks("option_candles", exclude_load=load_id)
-    plan = option_fetch_plan(store.catalog(), None, is_active, is_complete, watermarks=marks)
+    if late_bars:
+        plan = lifetime_windows(store.catalog(), is_active)
+    else:
+        marks = store.watermarks("option_candles", exclude_load=load_id)
+        plan = option_fetch_plan(store.catalog(), None, is_active, is_complete, watermarks=marks)
     bars = closed_when_fetched(pl.decode_option_candles(payloads, with_position=True))
     in_window = candles_in_windows(bars, plan).persist(StorageLevel.MEMORY_AND_DISK)
     stored = partial(store.keys_touching, "option_candles", keys=OPTION_KEY, exclude_load=load_id,

@@ -77,11 +77,10 @@ sel AS (
   SELECT is_active AS a, instrument_id,
          arg_min(struct_pack(instrument_name, creation_timestamp, expiration_timestamp),
                  (instrument_name, creation_timestamp, expiration_timestamp)) AS c
-  FROM refreshed WHERE is_active IS NOT NULL AND is_complete = false GROUP BY 1, 2
-), last0 AS (SELECT instrument_id, max(timestamp) AS m FROM option_candles GROUP BY 1),
-plan1 AS (
-  SELECT s.instrument_id, coalesce(l.m + INTERVAL 1 MINUTE, s.c.creation_timestamp) AS s, s.c.expiration_timestamp AS e
-  FROM sel s LEFT JOIN last0 l USING (instrument_id) WHERE s.a = false
+  FROM refreshed WHERE is_active IS NOT NULL GROUP BY 1, 2
+), plan1 AS (
+  SELECT s.instrument_id, coalesce(s.c.creation_timestamp, TIMESTAMP '1970-01-01') AS s, s.c.expiration_timestamp AS e
+  FROM sel s WHERE s.a = false
 ), win1 AS (
   SELECT * FROM (
     SELECT b.*, row_number() OVER (PARTITION BY b.instrument_id, b.timestamp ORDER BY b.fetched_at, b.payload_id, b.i) AS rn
@@ -90,10 +89,9 @@ plan1 AS (
     SELECT 1 FROM option_candles o WHERE o.instrument_id = w.instrument_id AND o.timestamp = w.timestamp)
 ), stored1 AS (
   SELECT instrument_id, timestamp FROM option_candles UNION ALL SELECT instrument_id, timestamp FROM win1
-), last1 AS (SELECT instrument_id, max(timestamp) AS m FROM stored1 GROUP BY 1),
-plan2 AS (
-  SELECT s.instrument_id, coalesce(l.m + INTERVAL 1 MINUTE, s.c.creation_timestamp) AS s, s.c.expiration_timestamp AS e
-  FROM sel s LEFT JOIN last1 l USING (instrument_id) WHERE s.a = true
+), plan2 AS (
+  SELECT s.instrument_id, coalesce(s.c.creation_timestamp, TIMESTAMP '1970-01-01') AS s, s.c.expiration_timestamp AS e
+  FROM sel s WHERE s.a = true
 ), win2 AS (
   SELECT * FROM (
     SELECT b.*, row_number() OVER (PARTITION BY b.instrument_id, b.timestamp ORDER BY b.fetched_at, b.payload_id, b.i) AS rn

@@ -229,7 +229,8 @@ def cycle_handler(store: Store, as_of: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` handler running the collector's cycle on one micro-batch.
 
     In order: catalog sync, status refresh, expired options, active options,
-    indexes. Ids derive from the batch number, so a replayed batch rewrites
+    indexes. Payloads may land in any order: bars older than the last stored
+    one are kept. Ids derive from the batch number, so a replayed batch rewrites
     its own output; each batch appends a report of the rows every step wrote.
     """
     spark = store.spark
@@ -245,9 +246,9 @@ def cycle_handler(store: Store, as_of: str) -> Callable[[DataFrame, int], None]:
         catalog = catalog_jobs.refresh_status(store, as_of, version=f"{new_id()}-{load}")
         reports.append(("status_complete", catalog.where(F.col("is_complete")).count()))
         ingest.quarantine(store, batch, load)
-        expired = ingest.load_options(store, batch, False, False, f"{load}-3-expired")
+        expired = ingest.load_options(store, batch, False, False, f"{load}-3-expired", late_bars=True)
         reports.append(("expired_options", expired.count()))
-        active = ingest.load_options(store, batch, True, False, f"{load}-4-active")
+        active = ingest.load_options(store, batch, True, False, f"{load}-4-active", late_bars=True)
         reports.append(("active_options", active.count()))
         index = ingest.ingest_index_candles(store, batch, "1m", f"{load}-5-index")
         reports.append(("indexes", index.count()))
