@@ -64,14 +64,13 @@ def leading_gaps(index_bars: DataFrame, year: int | None = None) -> DataFrame:
 
 def missing_minutes(index_bars: DataFrame) -> DataFrame:
     """Per series and year: distinct bars, minutes in holes and minutes before the first bar."""
-    gaps = index_gaps(index_bars).withColumn("year", F.year("gap_start")) \
-        .groupBy(*SERIES, "year").agg(F.sum("minutes").alias("gap_minutes"))
-    lead = leading_gaps(index_bars).select(*SERIES, "year", F.col("minutes").alias("leading_minutes"))
-    b = _year_bounds(index_bars, None)
-    out = b.join(gaps, [*SERIES, "year"], "left").join(lead, [*SERIES, "year"], "left")
-    return out.select(*SERIES, "year", "bars",
-                      F.coalesce("gap_minutes", F.lit(0)).cast("bigint").alias("gap_minutes"),
-                      F.coalesce("leading_minutes", F.lit(0)).cast("bigint").alias("leading_minutes"))
+    src = _with_year(index_bars, None).distinct().withColumn("_us", F.unix_micros("timestamp"))
+    step = F.col("_us") - F.lag("_us").over(Window.partitionBy(*SERIES, "year").orderBy("timestamp"))
+    hole = F.when(step > F.lit(MINUTE_MICROS), _minutes(step) - F.lit(1)).otherwise(F.lit(0))
+    lead = F.min("_us") - F.unix_micros(year_start("year"))
+    return (src.withColumn("_hole", hole).groupBy(*SERIES, "year")
+            .agg(F.count(F.lit(1)).alias("bars"), F.sum("_hole").alias("gap_minutes"),
+                 _minutes(lead).alias("leading_minutes")))
 
 
 def index_daily_coverage(index_bars: DataFrame) -> DataFrame:
