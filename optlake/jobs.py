@@ -20,7 +20,8 @@ from optlake.operators import landing
 from optlake.operators import planning as plan
 from optlake.operators import quality as q
 from optlake.operators import runstats as rs
-from optlake.plans import catalog_jobs, ingest, lake
+from optlake.operators import volatility as vol
+from optlake.plans import catalog_jobs, cycle, ingest, lake
 from optlake.plans.store import Store, store_over
 from optlake.session import work_folder
 from optlake.sources import payloads as pl
@@ -333,6 +334,17 @@ def option_bars_with_underlying(spark, root):
     return an.option_bars_with_underlying(_t(spark, root, "option_candles"), _t(spark, root, "index_candles"))
 
 
+def realized_volatility(spark, root):
+    """Yearly volatility of each index series per UTC day, from its minute bars."""
+    return vol.realized_volatility(_t(spark, root, "index_candles"))
+
+
+def implied_volatility_surface(spark, root, as_of=AS_OF):
+    """Volatility implied by the last bar of every option that expires after ``as_of``."""
+    return vol.implied_volatility_surface(_t(spark, root, "option_catalog"), _t(spark, root, "option_candles"),
+                                          _t(spark, root, "payloads"), as_of)
+
+
 def landing_report(spark, root):
     """Per candle endpoint and fetch day: responses, outcomes and bars."""
     return landing.landing_report(_t(spark, root, "payloads"))
@@ -347,9 +359,8 @@ def load_run_log(spark, root):
 
 def append_cycle_log(spark, root):
     """Cycle records rendered back into run-log lines and appended, one file per session."""
-    lines = runlog.append_cycle_log(runlog.load_run_log(_t(spark, root, "run_log")))
     target = work_folder(spark, "run_log") + "/run_log"
-    runlog.write_run_log(lines, target)
+    runlog.append_to_run_log(runlog.load_run_log(_t(spark, root, "run_log")), target)
     return runlog.read_run_log_files(spark, f"{target}/*/*")
 
 
@@ -370,13 +381,18 @@ def running_totals(spark, root):
 
 # ------------------------------------------------------------------ lake and SQL
 
-# Default question asked of the lake: activity per underlying and feed.
+# Default question asked of the lake: activity per underlying and feed, and how much of it the catalog lists.
 LAKE_SUMMARY_SQL = """
-SELECT price_index, instrument_type, count(*) AS rows,
-       count(DISTINCT coalesce(instrument_id, index_name)) AS series,
-       min(timestamp) AS first_bar, max(timestamp) AS last_bar
-FROM market_data
-WHERE timestamp < :as_of
+WITH per_series AS (
+  SELECT price_index, instrument_type, coalesce(instrument_id, index_name) AS series, instrument_id,
+         count(*) AS rows, min(timestamp) AS first_bar, max(timestamp) AS last_bar
+  FROM market_data
+  GROUP BY price_index, instrument_type, coalesce(instrument_id, index_name), instrument_id
+), listed AS (SELECT DISTINCT instrument_id FROM option_catalog)
+SELECT price_index, instrument_type, sum(rows) AS rows, count(DISTINCT series) AS series,
+       count(DISTINCT listed.instrument_id) AS listed_series,
+       min(first_bar) AS first_bar, max(last_bar) AS last_bar
+FROM per_series LEFT JOIN listed ON per_series.instrument_id = listed.instrument_id
 GROUP BY price_index, instrument_type
 """
 
@@ -388,7 +404,7 @@ def sql_over_lake(spark, root, sql=LAKE_SUMMARY_SQL, args=None):
     indexes = _t(spark, root, "index_candles")
     tables = {"option_catalog": catalog, "option_candles": options, "index_candles": indexes,
               "market_data": lake.unified_market_data(options, indexes)}
-    return lake.sql_over_tables(spark, sql, tables, args if args is not None else {"as_of": AS_OF})
+    return lake.sql_over_tables(spark, sql, tables, args)
 
 
 # ------------------------------------------------------------------ streaming
@@ -450,6 +466,11 @@ def listing_requests(spark, root):
     return catalog_jobs.listing_requests(_t(spark, root, "payloads"))
 
 
+def collector_cycle(spark, root, as_of=AS_OF):
+    """One whole collection cycle over the landed responses; rows written and failed per stage."""
+    return cycle.collector_cycle(_store(spark, root, "collector_cycle"), _t(spark, root, "payloads"), as_of)
+
+
 def option_load_cycle(spark, root):
     """The collector's option load: expired instruments first, then active ones, on one store."""
     store = _store(spark, root, "option_load_cycle")

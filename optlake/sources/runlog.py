@@ -10,6 +10,7 @@ numbers by splitting each file's text in Spark.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -125,43 +126,61 @@ def render_record(records: DataFrame) -> Column:
     return F.concat_ws("|", *fields)
 
 
-def append_cycle_log(records: DataFrame) -> DataFrame:
-    """Records rendered back into run-log lines, one header per file.
+def append_cycle_log(records: DataFrame, written: DataFrame | None = None) -> DataFrame:
+    """Records rendered back into run-log lines that continue each session's file.
 
-    Records follow the header from line 2 in order of ``iteration_start``,
-    then original ``line_no``. The window is partitioned by file (one session).
+    ``written`` holds the lines of the log so far. A session without any gets
+    the header as line 1; records follow the last line in order of
+    ``iteration_start``, then original ``line_no``. The window is partitioned
+    by file (one session).
     """
     w = Window.partitionBy("file_name").orderBy("iteration_start", "line_no")
     body = records.select("file_name", (F.row_number().over(w) + 1).cast("int").alias("line_no"),
                           render_record(records).alias("line"))
-    headers = records.select("file_name").distinct().select(
-        "file_name", F.lit(1).alias("line_no"), F.lit(HEADER).alias("line"))
+    sessions = records.select("file_name").distinct()
+    if written is not None:
+        last = written.groupBy("file_name").agg(F.max("line_no").alias("_last"))
+        body = body.join(last, "file_name", "left") \
+            .withColumn("line_no", F.col("line_no") + F.coalesce(F.col("_last") - 1, F.lit(0))).drop("_last")
+        sessions = sessions.join(last, "file_name", "left_anti")
+    headers = sessions.select("file_name", F.lit(1).alias("line_no"), F.lit(HEADER).alias("line"))
     return headers.unionByName(body)
 
 
+def append_to_run_log(records: DataFrame, path: str) -> None:
+    """Append cycle records to the run log below ``path``; one writer at a time."""
+    try:
+        written = read_run_log_files(records.sparkSession, f"{path}/*/*")
+    except AnalysisException:
+        written = None
+    write_run_log(append_cycle_log(records, written), path)
+
+
 def read_run_log_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines of run-log files (``file_name``, 1-based ``line_no``, ``line``).
 
-    Each file is one small session log, read whole and split into numbered lines.
+    Each file is one small session log, or one append to it, read whole and
+    split into numbered lines.
     """
-    files = spark.read.text(path, wholetext=True) \
-        .select(_session_file_name(F.input_file_name()).alias("file_name"), "value")
-    lines = files.select("file_name", F.posexplode(F.split("value", "\r?\n")).alias("i", "line"))
-    lines = lines.select("file_name", (F.col("i") + 1).cast("int").alias("line_no"), "line")
-    last = Window.partitionBy("file_name")
-    # A trailing newline leaves one empty element after the last line.
-    return lines.withColumn("_max", F.max("line_no").over(last)) \
-        .where(~((F.col("line_no") == F.col("_max")) & (F.col("line") == ""))).drop("_max")
+    source = F.input_file_name()
+    files = spark.read.text(path, wholetext=True).where(F.col("value") != "").select(
+        _session_file_name(source).alias("file_name"),
+        F.coalesce(F.regexp_extract(source, r"/from_line=(\d+)/", 1).try_cast("int"), F.lit(1)).alias("first"),
+        F.regexp_replace("value", r"\r?\n\z", "").alias("value"))
+    lines = files.select("file_name", "first", F.posexplode(F.split("value", "\r?\n")).alias("i", "line"))
+    return lines.select("file_name", (F.col("first") + F.col("i")).cast("int").alias("line_no"), "line")
 
 
 def _session_file_name(path: Column) -> Column:
     """The session's file name: the ``file_name=<name>`` folder a writer made, else the file itself."""
-    folder = F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+$", 1)
+    folder = F.regexp_extract(path, r"/file_name=([^/]+)/", 1)
     plain = F.element_at(F.split(path, "/"), -1)
     return F.when(folder != "", F.url_decode(folder)).otherwise(plain)
 
 
 def write_run_log(lines: DataFrame, path: str) -> None:
-    """Append rendered lines as one text file per session under ``path/file_name=<name>``."""
-    ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-    ordered.select("file_name", "line").write.mode("append").partitionBy("file_name").text(path)
+    """Append rendered lines, one text file per session, under ``path/file_name=<name>/from_line=<first>``."""
+    first = F.min("line_no").over(Window.partitionBy("file_name"))
+    ordered = lines.withColumn("from_line", first).repartition("file_name") \
+        .sortWithinPartitions("file_name", "from_line", "line_no")
+    ordered.select("file_name", "from_line", "line").write.mode("append").partitionBy("file_name", "from_line").text(path)
