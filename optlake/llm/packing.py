@@ -1,7 +1,9 @@
 """Pack documents into training windows beside lexically similar ones.
 
-Documents are tokenised once and dealt into shards: tasks hold documents whose
-tokens are alike, however many of them there are, and each task packs its documents
+Documents are tokenised once. Each then looks for its best BM25 neighbour in the whole
+table: several rounds sort all documents by a few of their weighty tokens, drawn anew
+each time, and compare those that come to lie together on all their tokens. Documents
+are dealt into shards beside the best neighbour found, and each task packs its documents
 in blocks of bounded size. A block has a BM25 inverted index over token ids, with
 document frequencies and lengths counted over the whole table. The longest unpacked
 rest of a document seeds a window; the index returns its unused neighbours, which fill
@@ -32,11 +34,16 @@ END_ID = 0
 
 @dataclass(frozen=True)
 class Settings:
-    """``query_tokens``: how many of a seed's weightiest tokens look for neighbours."""
+    """``query_tokens``: how many of a seed's weightiest tokens look for neighbours in its block.
+
+    ``rounds`` of the search over all documents compare ``compared`` documents at a time.
+    """
 
     window: int = 1024
     block_tokens: int = 1 << 21
     query_tokens: int = 12
+    rounds: int = 4
+    compared: int = 1024
     k1: float = 1.2
     b: float = 0.75
 
@@ -55,20 +62,24 @@ def token_type(vocabulary: int) -> str:
 
 
 def tokenise(documents: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Rows (doc_id, topic, ids): ids end with id 0; topic is close for documents with similar tokens."""
+    """Rows (row, doc_id, ids, terms, counts): row is unique, ids end with id 0, terms are the distinct ids."""
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(tokenizer_file)
-        kind, order = token_type(own.n_vocab), mixed(np.arange(1, own.n_vocab + 1, dtype=np.uint64)).view(np.int64)
+        kind, row = token_type(own.n_vocab), TaskContext.get().partitionId() << 36
         for batch in batches:
-            ids, topics = [], []
+            ids, terms, counts = [], [], []
             for text in batch.column("text").to_pylist():
                 numbers = np.append(own.encode_to_numpy(text or "", allowed_special="all"), END_ID).astype(kind)
-                topics.append(int(order[numbers].min()))
+                held, n = np.unique(numbers, return_counts=True)
                 ids.append(numbers.tobytes())
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "topic": pa.array(topics, pa.int64()),
-                                              "ids": pa.array(ids, pa.binary())})
+                terms.append(held.tobytes())
+                counts.append(n.astype("<u4").tobytes())
+            yield pa.RecordBatch.from_pydict({
+                "row": pa.array(np.arange(row, row + len(ids))), "doc_id": batch.column("doc_id"), "ids": pa.array(ids, pa.binary()),
+                "terms": pa.array(terms, pa.binary()), "counts": pa.array(counts, pa.binary())})
+            row += len(ids)
 
-    return documents.select("doc_id", "text").mapInArrow(encoded, "doc_id long, topic long, ids binary")
+    return documents.select("doc_id", "text").mapInArrow(encoded, "row long, doc_id long, ids binary, terms binary, counts binary")
 
 
 def token_statistics(tokens: DataFrame, vocabulary: int) -> tuple[np.ndarray, float]:
@@ -78,21 +89,117 @@ def token_statistics(tokens: DataFrame, vocabulary: int) -> tuple[np.ndarray, fl
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         held, length, n = np.zeros(vocabulary, dtype=np.int64), 0, 0
         for batch in batches:
-            for ids in batch.column("ids"):
-                numbers = np.frombuffer(ids.as_buffer(), dtype=kind)
-                held[np.unique(numbers)] += 1
-                length, n = length + len(numbers), n + 1
+            for terms, counts in zip(batch.column("terms"), batch.column("counts")):
+                held[np.frombuffer(terms.as_buffer(), dtype=kind)] += 1
+                length, n = length + int(np.frombuffer(counts.as_buffer(), "<u4").sum()), n + 1
         present = np.flatnonzero(held)
         yield pa.RecordBatch.from_pydict({"token": np.concatenate([present, [-2, -1]]),
                                           "n": np.concatenate([held[present], [length, n]]).astype(np.int64)})
 
-    counts = tokens.select("ids").mapInArrow(partial, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
+    counts = tokens.select("terms", "counts").mapInArrow(partial, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
     frequency = np.zeros(vocabulary + 2, dtype=np.int64)
     frequency[counts.token.to_numpy(dtype=np.int64)] = counts.n.to_numpy(dtype=np.int64)
     length, n = frequency[-2:]
     return np.log1p((n - frequency[:-2] + 0.5) / (frequency[:-2] + 0.5)).astype(np.float32), float(length / max(n, 1))
 
 
+def bm25_weights(idf: np.ndarray, counts: np.ndarray, lengths: np.ndarray, mean_length: float, settings: Settings) -> np.ndarray:
+    norm = settings.k1 * (1 - settings.b + settings.b * lengths / mean_length)
+    return (idf * counts * (settings.k1 + 1) / (counts + norm)).astype(np.float32)
+
+
+def best_of(rows: np.ndarray, terms: list[np.ndarray], counts: list[np.ndarray], idf: np.ndarray, mean_length: float,
+            settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+    """The best BM25 neighbour of each document among the others, searched with all its tokens, and the score.
+
+    A document may occur several times; it is never its own neighbour.
+    """
+    n, sizes = len(terms), [len(own) for own in terms]
+    owner, token, count = np.repeat(np.arange(n), sizes), np.concatenate(terms), np.concatenate(counts)
+    weight = bm25_weights(idf[token], count, np.bincount(owner, count, n)[owner], mean_length, settings)
+    order = np.argsort(token, kind="stable")
+    owner, token, weight = owner[order], token[order], weight[order]
+    column = np.cumsum(np.concatenate([[0], token[1:] != token[:-1]]))
+    scores, width = np.zeros((n, n), dtype=np.float32), 2048
+    for first in range(0, int(column[-1]) + 1, width):
+        part = slice(*np.searchsorted(column, [first, first + width]))
+        held = np.zeros((2, n, width), dtype=np.float32)
+        held[0, owner[part], column[part] - first] = 1
+        held[1, owner[part], column[part] - first] = weight[part]
+        scores += held[0] @ held[1].T
+    scores[rows[:, None] == rows] = -1
+    best = scores.argmax(axis=1)
+    return best, scores[np.arange(n), best]
+
+
+def best_neighbours(tokens: DataFrame, vocabulary: int, idf: np.ndarray, mean_length: float, settings: Settings) -> DataFrame:
+    """Rows (row, best): the best neighbour found for each document among all others.
+
+    Every round draws three tokens of each document, likelier the more they weigh, by
+    an order of tokens that all documents share. So documents with the same weighty
+    tokens often draw alike and are compared, wherever they are stored.
+    """
+    kind = token_type(vocabulary)
+    numbers = np.arange(1, vocabulary * settings.rounds + 1, dtype=np.uint64)
+    waits = -np.log(((mixed(numbers) >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0 ** 53).reshape(settings.rounds, vocabulary)
+
+    def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = []
+            for terms, counts in zip(batch.column("terms"), batch.column("counts")):
+                held, n = np.frombuffer(terms.as_buffer(), dtype=kind), np.frombuffer(counts.as_buffer(), "<u4")
+                times = waits[:, held] / bm25_weights(idf[held], n, n.sum(), mean_length, settings)
+                first = held[np.argsort(times, axis=1)[:, :3]].astype(np.int64) & 0xFFFFF
+                keys.append(first @ (1 << np.array([40, 20, 0]))[:first.shape[1]])
+            for number, own in enumerate(np.array(keys, dtype=np.int64).reshape(-1, settings.rounds).T):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), number)), pa.array(own), *batch.columns],
+                                                 names=["round", "key", *batch.schema.names])
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, terms, counts in groups(batches):
+            rows = np.array(rows)
+            best, scores = best_of(rows, terms, counts, idf, mean_length, settings)
+            found = scores > 0
+            yield pa.RecordBatch.from_pydict({"row": rows[found], "best": rows[best[found]], "score": scores[found]})
+
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray], list[np.ndarray]]]:
+        rows, terms, counts = [], [], []
+        for batch in batches:
+            for row, held, n in zip(*(batch.column(name).to_pylist() for name in ("row", "terms", "counts"))):
+                rows.append(row)
+                terms.append(np.frombuffer(held, dtype=kind))
+                counts.append(np.frombuffer(n, "<u4"))
+                if len(rows) == settings.compared:
+                    yield rows, terms, counts
+                    rows, terms, counts = [], [], []
+        if rows:
+            yield rows, terms, counts
+
+    return (tokens.select("row", "terms", "counts").mapInArrow(drawn, "round long, key long, row long, terms binary, counts binary")
+            .repartitionByRange("round", "key", "row").sortWithinPartitions("round", "key", "row").select("row", "terms", "counts")
+            .mapInArrow(compared, "row long, best long, score float")
+            .groupBy("row").agg(F.max(F.struct("score", "best")).alias("found")).select("row", "found.best"))
+
+
+def beside_neighbours(best: DataFrame) -> DataFrame:
+    """Rows (row, place): sorted by place, documents lie beside their best neighbours, and these beside theirs.
+
+    Best neighbours form trees; of two that are each other's best, the smaller row is the
+    root. A place names the document's ancestors, the furthest first. A document that is
+    nobody's best neighbour takes the place of its own.
+    """
+    other = best.select(F.col("row").alias("best"), F.col("best").alias("next"))
+    root = (F.col("next") == F.col("row")) & (F.col("row") < F.col("best"))
+    above = materialise(best.join(other, "best", "left").select("row", F.when(root, F.col("row")).otherwise(F.col("best")).alias("above")),
+                        "best-neighbours")
+    chosen = best.select(F.col("best").alias("row")).distinct().withColumn("chosen", F.lit(True))
+    places = above.join(chosen, "row", "left").select("row", F.when(F.col("chosen"), F.col("row")).otherwise(F.col("above")).alias("p0"))
+    for level in range(3):
+        step = above.select(F.col("row").alias(f"p{level}"), F.col("above").alias(f"p{level + 1}"))
+        places = places.join(step, f"p{level}", "left").withColumn(f"p{level + 1}", F.coalesce(f"p{level + 1}", f"p{level}"))
+    return places.select("row", F.struct("p3", "p2", "p1", "p0").alias("place"))
+
+
 class Index:
     """BM25 inverted index over a block of documents."""
 
@@ -103,8 +210,7 @@ class Index:
         first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         count, keys = np.diff(first, append=len(keys)), keys[first]
         owner, token = keys >> 32, keys & 0xFFFFFFFF
-        norm = settings.k1 * (1 - settings.b + settings.b * lengths / mean_length)
-        weight = (idf[token] * count * (settings.k1 + 1) / (count + norm[owner])).astype(np.float32)
+        weight = bm25_weights(idf[token], count, lengths[owner], mean_length, settings)
         self.n = len(documents)
         self.bounds = np.searchsorted(owner, np.arange(self.n + 1))
         self.tokens, self.weights, self.settings = token, weight, settings
@@ -236,5 +342,7 @@ def pack(documents: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text
 
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                         ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
-    return (tokens.repartitionByRange("topic", "doc_id").sortWithinPartitions("topic", "doc_id", "ids").select("doc_id", "ids")
+    best = materialise(best_neighbours(tokens, vocabulary, idf, mean_length, settings), "found-neighbours")
+    placed = tokens.select("row", "doc_id", "ids").join(beside_neighbours(best), "row", "left")
+    return (placed.repartitionByRange("place", "row").sortWithinPartitions("place", "row").select("doc_id", "ids")
             .mapInArrow(packed, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"))

@@ -160,6 +160,20 @@ def test_packing_keeps_every_token_once(documents, nothing):
     assert packing.pack(nothing, TOKENIZER).count() == 0
 
 
+def test_neighbours_from_anywhere_in_the_table_share_a_window(spark):
+    rng = random.Random(5)
+    encoder = packing.encoder(TOKENIZER)
+    words = [word for word in map(encoder.decode, ([number] for number in range(300, 40_000))) if word[0] == " " and word[1:].isalpha()]
+    rows = []
+    for pair in range(400):
+        own = rng.sample(words, 16)
+        rows += [(2 * pair + i, "".join(rng.sample(own, 10) + rng.choices(words[:20], k=15))) for i in (0, 1)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    pieces = packing.pack(table, TOKENIZER, settings=packing.Settings(window=1024, block_tokens=1024)).toPandas()
+    windows = pieces.groupby("doc_id").sequence_id.agg(set)
+    assert np.mean([bool(windows[2 * pair] & windows[2 * pair + 1]) for pair in range(400)]) > 0.8
+
+
 def test_retrieval_prefers_documents_with_the_same_rare_tokens():
     blocks = [np.array(ids, dtype="<u2") for ids in ([1, 2, 3, 900, 901], [1, 2, 3, 4, 5], [1, 900, 901, 7, 8], [1, 2, 3, 4, 6])]
     held = np.bincount(np.concatenate([np.unique(ids) for ids in blocks]), minlength=1000)
