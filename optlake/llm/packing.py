@@ -34,14 +34,10 @@ END_ID = 0
 
 @dataclass(frozen=True)
 class Settings:
-    """``query_tokens``: how many of a seed's weightiest tokens look for neighbours in its block.
-
-    ``rounds`` of the search over all documents compare ``compared`` documents at a time.
-    """
+    """``rounds`` of the search over all documents compare ``compared`` documents at a time."""
 
     window: int = 1024
     block_tokens: int = 1 << 21
-    query_tokens: int = 12
     rounds: int = 4
     compared: int = 1024
     k1: float = 1.2
@@ -213,18 +209,14 @@ class Index:
         weight = bm25_weights(idf[token], count, lengths[owner], mean_length, settings)
         self.n = len(documents)
         self.bounds = np.searchsorted(owner, np.arange(self.n + 1))
-        self.tokens, self.weights, self.settings = token, weight, settings
+        self.tokens = token
         by_token = np.argsort(token, kind="stable")
         self.posting_owners, self.posting_weights = owner[by_token], weight[by_token]
         self.postings = np.searchsorted(token[by_token], np.arange(len(idf) + 1))
 
     def neighbours(self, seed: int, used: np.ndarray) -> np.ndarray:
-        """Unused documents that share a weighty token with the seed, best first."""
-        own = slice(self.bounds[seed], self.bounds[seed + 1])
-        weights = self.weights[own]
-        most = self.settings.query_tokens
-        chosen = np.argpartition(weights, -most)[-most:] if len(weights) > most else np.arange(len(weights))
-        tokens = self.tokens[own][chosen]
+        """Unused documents that share any token with the seed, best first."""
+        tokens = self.tokens[self.bounds[seed]:self.bounds[seed + 1]]
         spans = list(zip(self.postings[tokens].tolist(), self.postings[tokens + 1].tolist()))
         owners = np.concatenate([self.posting_owners[a:b] for a, b in spans])
         scores = np.bincount(owners, np.concatenate([self.posting_weights[a:b] for a, b in spans]), self.n)

@@ -181,6 +181,14 @@ def test_retrieval_prefers_documents_with_the_same_rare_tokens():
     assert index.neighbours(0, np.array([True, False, False, False]))[0] == 2
 
 
+def test_retrieval_uses_all_tokens_of_a_long_seed():
+    seed, shared = np.arange(1, 41), np.arange(21, 41)
+    documents = [np.array(ids, dtype="<u2") for ids in (seed, [1, 900], shared)]
+    idf = np.where(np.arange(1000) <= 20, 2.0, 1.0).astype(np.float32)
+    index = packing.Index(documents, idf, 20.0, packing.Settings())
+    assert index.neighbours(0, np.array([True, False, False])).tolist() == [2, 1]
+
+
 def test_language_of_held_out_texts(spark, nothing):
     rng = random.Random(7)
     words = {"aa": "kata moro lipa suna", "bb": "schrunk pflitz wurgt krampf", "cc": "éloù çaré pêtu ànoè"}
