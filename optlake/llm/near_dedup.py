@@ -245,6 +245,19 @@ def group_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col
 
 def keep_one_of_each(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      settings: Settings = Settings()) -> DataFrame:
-    """Rows whose id is the smallest of its near-duplicate group; columns unchanged."""
-    groups = group_near_duplicates(documents, id_col, text_col, settings).where("doc_id = group_id").select(F.col("doc_id").alias("_kept"))
-    return documents.join(groups, documents[id_col] == groups["_kept"], "left_semi")
+    """One row of each near-duplicate group, that with the smallest id; columns unchanged.
+
+    Rows are judged by their own texts, also if ids repeat or are null; a null id counts as
+    the greatest. Of texts without words, only rows with equal id and text are copies.
+    """
+    row = "_row"
+    while row in documents.columns:
+        row += "_"
+    keyed = materialise(documents.withColumn(row, F.monotonically_increasing_id()), "rows")
+    groups = group_near_duplicates(keyed, row, text_col, settings).select(F.col("doc_id").alias(row), F.col("group_id").alias("_group"))
+    text, blank = F.col(text_col), ~F.coalesce(F.col(text_col).rlike(r"\S"), F.lit(False))
+    rows = keyed.select(row, F.col(id_col).alias("_id"), F.when(blank, F.struct(F.col(id_col).alias("id"), text.alias("text"))).alias("_blank"))
+    kept = (rows.join(groups, row).groupBy(F.when(F.col("_blank").isNull(), F.col("_group")).alias("_group"), "_blank")
+            .agg(F.min(F.struct(F.col("_id").isNull().alias("none"), F.col("_id").alias("id"), F.col(row).alias("row"))).alias("first"))
+            .select(F.col("first.row").alias(row)))
+    return keyed.join(kept, row, "left_semi").select(*documents.columns)

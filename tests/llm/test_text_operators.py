@@ -133,6 +133,15 @@ def test_near_duplicate_groups_equal_brute_force(spark, documents, nothing):
     assert found == brute_force_groups(rows)
 
 
+def test_one_row_stays_of_each_text_whatever_its_id(spark):
+    rng = random.Random(11)
+    one, two, three, four = (prose(rng, 60) for _ in range(4))
+    rows = [(None, one), (None, two), (5, two), (6, three), (6, three), (7, four), (7, one + " " + four), (8, ""), (8, ""), (9, None), (None, None)]
+    kept = near_dedup.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    wanted = [(None, one), (5, two), (6, three), (7, four), (7, one + " " + four), (8, ""), (9, None), (None, None)]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, wanted))
+
+
 def test_signatures_estimate_the_exact_similarity():
     rng = np.random.default_rng(2)
     one = np.sort(rng.integers(1, 1 << 62, 300).astype(np.uint64))
