@@ -103,7 +103,7 @@ def train(judged: DataFrame, settings: Training = Training()) -> UrlModel | None
     """Fit trees on URLs with a rule's verdict; None unless both verdicts occur.
 
     The sample of at most about ``settings.max_urls`` URLs is chosen by a hash of
-    the URL. Suffixes with fewer labelled URLs than ``least_suffix_urls`` share
+    the URL; suffixes are counted over all labelled URLs. Suffixes with fewer than ``least_suffix_urls`` share
     the overall rate of blocks, which also bounds the number of suffixes kept.
     """
     labelled = judged.where(F.col("rule").isNotNull())
@@ -115,7 +115,8 @@ def train(judged: DataFrame, settings: Training = Training()) -> UrlModel | None
         "label", (F.col("verdict") == BLOCK).cast("double")).cache()
     try:
         prior = counts[BLOCK] / sum(counts.values())
-        rates = sample.groupBy("suffix").agg(F.avg("label").alias("rate"), F.count("*").alias("n"))
+        rates = labelled.groupBy(F.substring_index("host", ".", -1).alias("suffix")).agg(
+            F.avg((F.col("verdict") == BLOCK).cast("double")).alias("rate"), F.count("*").alias("n"))
         suffixes = {row.suffix: row.rate for row in rates.where(F.col("n") >= settings.least_suffix_urls).collect()}
         ready = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
             with_suffix_share(sample, suffixes, prior)).select("features", "label")

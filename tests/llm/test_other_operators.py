@@ -27,6 +27,14 @@ def test_longest_rule_wins_and_trees_judge_the_rest(spark):
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_suffixes_are_counted_over_all_labelled_urls(spark):
+    rows = [(f"https://a{i}.{'net' if i % 20 == 0 else 'org'}/{'x' if i % 2 else 'y'}", f"a{i}.{'net' if i % 20 == 0 else 'org'}",
+             "/x" if i % 2 else "/y", "rule", BLOCK if i % 2 else ALLOW) for i in range(1000)]
+    judged = spark.createDataFrame(rows, "url string, host string, path string, rule string, verdict string")
+    model = url_filter.train(judged, url_filter.Training(max_urls=200, trees=1))
+    assert model.suffixes == {"net": 0.0, "org": 500 / 950}
+
+
 def test_layouts_become_the_same_turns(spark):
     records = ['{"messages":[{"role":"user","content":"q <s>"},{"role":"assistant","content":"a"}]}',
                '{"conversations":[{"from":"human","value":"q <s>"},{"from":"gpt","value":"a"}]}', '{"prompt":"q <s>","response":"a"}',
