@@ -26,9 +26,14 @@ UNDETERMINED = "und"
 
 @dataclass(frozen=True)
 class Training:
-    """Settings of the fit. ``max_documents`` bounds the sample of labelled texts."""
+    """Settings of the fit.
+
+    The sample has about ``max_documents`` labelled texts at most, or more if there are so
+    many languages that ``least_per_language`` texts of each exceed half of that.
+    """
 
     max_documents: int = 6000
+    least_per_language: int = 20
     passes: int = 2
     rate: float = 1.0
     smoothing: float = 1.0
@@ -154,21 +159,21 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
           settings: Training = Training()) -> LanguageModel | None:
     """Learn from a table of texts, some with a language name; None if none has both.
 
-    Every text counts towards the document frequencies. The weights are fitted
-    on at most about ``settings.max_documents`` labelled texts, chosen by a hash
-    of the text, so repeated runs choose alike and a text's copies count as one
-    choice.
+    Every text counts towards the document frequencies. The weights are fitted on a
+    bounded sample of the distinct labelled texts: half of it follows the languages'
+    sizes, half is shared equally among them, so that rare languages are learned too.
+    Texts are chosen by a hash, so repeated runs choose alike.
     """
     texts = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     usable = texts.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
-    n = usable.count()
-    if not n:
+    sizes = usable.select("lang", F.xxhash64("text").alias("own")).distinct().groupBy("lang").agg(F.count("*").alias("n")).toPandas()
+    if sizes.empty:
         return None
-    choice = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    share = min(1_000_000, int(1_000_000 * settings.max_documents / n))
-    sample = usable.where(choice < share).toPandas().drop_duplicates()
-    if sample.empty:
-        sample = usable.limit(settings.max_documents).toPandas().drop_duplicates()
+    half = settings.max_documents / 2
+    sizes["share"] = half / sizes.n.sum() + max(half / len(sizes), settings.least_per_language) / sizes.n
+    shares = labelled.sparkSession.createDataFrame(sizes[["lang", "share"]], "lang string, share double")
+    choice = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    sample = usable.join(F.broadcast(shares), "lang").where(choice < F.col("share")).select("text", "lang").distinct().toPandas()
     sample = sample.assign(order=pd.util.hash_pandas_object(sample.text, index=False)).sort_values(["order", "lang"])
     frequencies = document_frequencies(texts)
     idf = np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1

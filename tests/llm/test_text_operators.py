@@ -214,6 +214,15 @@ def test_language_of_held_out_texts(spark, nothing):
     assert language_id.keep_identified(tests, model).count() == 3
 
 
+def test_rare_languages_are_learned(spark):
+    rng = random.Random(8)
+    words = {"aa": "kata moro lipa suna", "bb": "schrunk pflitz wurgt krampf"}
+    rows = [(" ".join(rng.choices(words[lang].split(), k=12)), lang) for lang, n in (("aa", 4000), ("bb", 12)) for _ in range(n)]
+    model = language_id.train(spark.createDataFrame(rows + [("kata kata", "aa")] * 3000, "text string, lang string"),
+                              settings=language_id.Training(max_documents=100))
+    assert model.languages == ["aa", "bb"]
+
+
 def test_clause_weights_follow_target_negation_and_reported_speech():
     lexicon = toxicity.ToxicityModel({"fool": 1.0}).lexicon()
     weigh = lambda text: sum(toxicity.clause_weights(text, lexicon))
