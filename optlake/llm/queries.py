@@ -11,7 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from optlake.llm import bpe, embedding_dedup, language_id, near_dedup, packing, substring_dedup, toxicity, url_filter
+from optlake.llm import (
+    bpe,
+    embedding_dedup,
+    language_id,
+    lexical_search,
+    near_dedup,
+    packing,
+    perplexity,
+    substring_dedup,
+    toxicity,
+    url_filter,
+    whitening,
+)
 from optlake.llm.tables import read_table
 from optlake.llm.url_filter import ALLOW, BLOCK, Rule
 
@@ -91,3 +103,19 @@ def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     encoded = read_table(spark, folder, "documents").select("doc_id", bpe.encode("text", path).alias("ids"))
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(bpe.decode("ids", path), 256).alias("decoded_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whitened coordinates of every embedding in the 32 components that explain most."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document and whether its quality passes."""
+    judged = perplexity.judge(read_table(spark, folder, "documents"))
+    return judged.select("doc_id", *perplexity.MEASURES, "base_failed", "kept", "perplexity")
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
