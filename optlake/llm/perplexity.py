@@ -129,10 +129,12 @@ def discounts(runs: DataFrame) -> DataFrame:
 def probabilities(counts: DataFrame, order: int) -> DataFrame:
     """Rows (language, run, p): the interpolated probability of each run's last byte after the bytes before it."""
     runs = materialise(all_sizes(counts, order), "runs-of-all-sizes")
-    # At most 256 runs go on from the same bytes.
-    alike = Window.partitionBy("size", "language", F.shiftright("run", 8))
+    # At most 256 runs go on from the same bytes, however many a language has.
+    same = ["size", "language", "before"]
+    alike = Window.partitionBy(*same)
     lost = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
-    terms = materialise(runs.join(discounts(runs), ["size", "language"]).withColumn("lost", lost).select(
+    discounted = runs.join(discounts(runs), ["size", "language"]).withColumn("lost", lost).withColumn("before", F.shiftright("run", 8))
+    terms = materialise(discounted.repartition(*same).select(
         "size", "language", "run", ((F.col("n") - F.col("lost")) / F.sum("n").over(alike)).alias("kept"),
         (F.sum("lost").over(alike) / F.sum("n").over(alike)).alias("passed_on")), "discounted-runs")
     found = terms.where("size = 1").select("language", "run", (F.col("kept") + F.col("passed_on") / 256).alias("p"))
