@@ -20,8 +20,9 @@ from optlake.operators import landing
 from optlake.operators import planning as plan
 from optlake.operators import quality as q
 from optlake.operators import runstats as rs
+from optlake.operators import comovement, settlement
 from optlake.operators import volatility as vol
-from optlake.plans import catalog_jobs, cycle, ingest, lake
+from optlake.plans import catalog_jobs, compaction, cycle, ingest, lake
 from optlake.plans.store import Store, store_over
 from optlake.session import work_folder
 from optlake.sources import payloads as pl
@@ -104,6 +105,11 @@ def sync_catalog(spark, root):
     return catalog_jobs.sync_catalog(store, _t(spark, root, "payloads"))
 
 
+def listing_history(spark, root):
+    """From when to when the exchange listed each instrument with which terms."""
+    return cat.listing_history(_t(spark, root, "payloads"))
+
+
 def instrument_coverage(spark, root):
     """First and last stored bar per instrument name and whether bars reach expiry."""
     return cat.instrument_coverage(_t(spark, root, "option_catalog"), _t(spark, root, "option_candles"))
@@ -195,6 +201,11 @@ def ingest_option_candles(spark, root, is_active=True, is_complete=False):
     return ingest.ingest_option_candles(store, _t(spark, root, "payloads"), is_active, is_complete)
 
 
+def compact_option_candles(spark, root):
+    """The stored option candles rewritten into few files, each bar once and with its tags."""
+    return compaction.compact_option_candles(_store(spark, root, "compact_option_candles"))
+
+
 def ingest_index_candles(spark, root, interval="1m"):
     """Load new closed index bars once, routed by year; the appended rows."""
     store = _store(spark, root, "ingest_index_candles")
@@ -260,6 +271,11 @@ def index_daily_coverage(spark, root):
     return q.index_daily_coverage(_t(spark, root, "index_candles"))
 
 
+def common_outages(spark, root, min_series=2):
+    """Spans in which several series of an exchange lack bars at once."""
+    return q.common_outages(_t(spark, root, "index_candles"), min_series)
+
+
 def first_incomplete_year(spark, root, start_year=2023, as_of=AS_OF):
     """First year from ``start_year`` not ending on 31 December 23:59, per series."""
     return q.first_incomplete_year(_t(spark, root, "index_candles"), start_year, as_of)
@@ -345,6 +361,32 @@ def implied_volatility_surface(spark, root, as_of=AS_OF):
                                           _t(spark, root, "payloads"), as_of)
 
 
+def decayed_volatility(spark, root, half_life=60.0):
+    """Volatility of each index at every minute, older returns fading."""
+    return vol.decayed_volatility(_t(spark, root, "index_candles"), half_life)
+
+
+def index_lead_lag(spark, root, max_lag=30, min_returns=500):
+    """Per pair of index series: which one moves first, and how closely the other follows."""
+    return comovement.index_lead_lag(_t(spark, root, "index_candles"), max_lag, min_returns)
+
+
+def implied_forwards(spark, root, as_of=AS_OF):
+    """Forward price and discount per underlying and expiry, from calls and puts with equal strikes."""
+    return vol.implied_forwards(implied_volatility_surface(spark, root, as_of))
+
+
+def settle_expired_options(spark, root, as_of=AS_OF):
+    """Delivery price and payoff of every expired option."""
+    return settlement.settle_expired_options(_t(spark, root, "option_catalog"), _t(spark, root, "index_candles"), as_of)
+
+
+def option_backtest_table(spark, root, as_of=AS_OF):
+    """Every option at every hour of its life, as it was known then, with its final payoff."""
+    return settlement.option_backtest_table(_t(spark, root, "option_catalog"), _t(spark, root, "option_candles"),
+                                            _t(spark, root, "index_candles"), as_of)
+
+
 def landing_report(spark, root):
     """Per candle endpoint and fetch day: responses, outcomes and bars."""
     return landing.landing_report(_t(spark, root, "payloads"))
@@ -426,6 +468,12 @@ def stream_new_index_bars(spark, root):
     return streams.stream_new_index_bars(store, f"{root}/payloads*.parquet", ckpt)
 
 
+def stream_resampled_candles(spark, root, interval="1h"):
+    """Coarser index candles revised as new bars stream in."""
+    store, ckpt = _stream_store(spark, root, "stream_resampled_candles")
+    return streams.stream_resampled_candles(store, f"{root}/payloads*.parquet", ckpt, interval)
+
+
 def stream_index_watermarks(spark, root):
     """Running last bar per index series over a stream of stored bars."""
     store, ckpt = _stream_store(spark, root, "stream_index_watermarks")

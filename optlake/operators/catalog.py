@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from optlake.functions.columns import timestamp_of
@@ -211,3 +211,29 @@ def catalog_candle_orphans(catalog: DataFrame, candles: DataFrame) -> DataFrame:
         F.min("timestamp").alias("first_bar"), F.max("timestamp").alias("last_bar"))
     known = catalog.select("instrument_id").distinct()
     return per_id.join(known, "instrument_id", "left_anti")
+
+
+def one_copy(catalog: DataFrame) -> DataFrame:
+    """The terms an option is priced by, once per id: latest expiry, then greatest name, strike, option type and instrument type."""
+    return catalog.groupBy("instrument_id").agg(F.max(F.struct(
+        "expiration_timestamp", "instrument_name", "strike", "option_type", "instrument_type")).alias("t")).select("instrument_id", "t.*")
+
+
+def listing_history(payloads: DataFrame) -> DataFrame:
+    """From when to when the exchange listed each instrument with which terms, over all landed listings.
+
+    An interval starts with the first listing that differs from the one before it and
+    lasts until the next; the latest is open. Of listings fetched at the same time one
+    counts: an expired one first, then the greatest payload and place. Tick-size steps
+    are compared as JSON, so their spelling doesn't matter.
+    """
+    terms = [name for name in CATALOG_NAMES if name not in ("instrument_id", "is_complete", "not_found")]
+    listings = pl.decode_instruments(payloads, with_position=True).where(F.col("instrument_id").isNotNull())
+    chosen = listings.groupBy("instrument_id", "fetched_at").agg(F.max(F.struct(
+        F.coalesce("listed_expired", F.lit(False)), "payload_id", "listing_no", *terms)).alias("t")).select("instrument_id", "fetched_at", "t.*")
+    steps = F.coalesce(F.to_json(F.try_parse_json("tick_size_steps")), F.col("tick_size_steps"))
+    compared = F.struct(*(steps.alias(name) if name == "tick_size_steps" else F.col(name) for name in terms))
+    in_time = Window.partitionBy("instrument_id").orderBy("fetched_at")
+    changes = chosen.withColumn("compared", compared).withColumn("before", F.lag("compared").over(in_time)) \
+        .where(F.col("before").isNull() | ~F.col("compared").eqNullSafe(F.col("before")))
+    return changes.select("instrument_id", F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(in_time).alias("valid_to"), *terms)

@@ -15,7 +15,7 @@ idx AS (
 ), s AS (
   SELECT o.endpoint, CAST(o.fetched_at AS DATE) AS day,
     CASE
-      WHEN error IN ('RequestTimeout', 'OnMaintenance', 'BadRequest') THEN 'failed'
+      WHEN error IS NOT NULL THEN 'failed'
       WHEN NOT coalesce(parses, false) THEN 'failed'
       WHEN o.endpoint = 'option_candles' THEN
         CASE WHEN (j -> 'result' ->> 'status') = 'no_data' THEN 'no_data'

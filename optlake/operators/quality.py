@@ -169,3 +169,51 @@ def bar_sanity_audit(option_bars: DataFrame, index_bars: DataFrame) -> DataFrame
                 .where(F.col("reason").isNotNull()))
     return audit(option_bars, "option", "instrument_id", True).unionByName(
         audit(index_bars, "index", "index_name", False))
+
+
+# ---------------------------------------------------------------- outages across series
+
+DAY_MINUTES = 1440
+
+
+def _holes(index_bars: DataFrame) -> DataFrame:
+    """Rows (exchange, index_name, first, last): runs of minutes without a bar between a series' bars, cut at midnight.
+
+    A day's bars fit into one task; a second step over one row per day finds the holes across midnight.
+    """
+    minute = F.floor(F.unix_micros("timestamp") / F.lit(MINUTE_MICROS))
+    day = F.floor(F.col("minute") / F.lit(DAY_MINUTES))
+    covered = index_bars.select(*SERIES, minute.alias("minute")).distinct().withColumn("day", day)
+    within = covered.withColumn("before", F.lag("minute").over(Window.partitionBy(*SERIES, "day").orderBy("minute")))
+    days = covered.groupBy(*SERIES, "day").agg(F.min("minute").alias("minute"), F.max("minute").alias("latest"))
+    across = days.withColumn("before", F.lag("latest").over(Window.partitionBy(*SERIES).orderBy("day")))
+    holes = within.select(*SERIES, "before", "minute").unionByName(across.select(*SERIES, "before", "minute")) \
+        .where(F.col("minute") > F.col("before") + 1).select(*SERIES, (F.col("before") + 1).alias("start"), (F.col("minute") - 1).alias("end"))
+    midnight = F.col("day") * DAY_MINUTES
+    days_of = F.sequence(F.floor(F.col("start") / DAY_MINUTES), F.floor(F.col("end") / DAY_MINUTES))
+    return holes.withColumn("day", F.explode(days_of)).select(
+        *SERIES, "day", F.greatest("start", midnight).alias("first"), F.least("end", midnight + (DAY_MINUTES - 1)).alias("last"))
+
+
+def common_outages(index_bars: DataFrame, min_series: int = 2) -> DataFrame:
+    """Longest spans of minutes in each of which at least ``min_series`` series of an exchange lack a bar.
+
+    Holes begin and end at few minutes; a sweep over these counts, day by day, how many
+    series lack each minute. A series lacks nothing before its first and after its last bar.
+    """
+    holes = _holes(index_bars)
+    ends = F.explode(F.array(F.struct(F.col("first").alias("at"), F.lit(1).alias("step")),
+                             F.struct((F.col("last") + 1).alias("at"), F.lit(-1).alias("step"))))
+    steps = holes.select("exchange", "day", ends.alias("end")).groupBy("exchange", "day", "end.at").agg(F.sum("end.step").alias("step"))
+    of_day = Window.partitionBy("exchange", "day").orderBy("at")
+    counted = steps.select("exchange", "day", F.col("at").alias("first"), (F.lead("at").over(of_day) - 1).alias("last"),
+                           F.sum("step").over(of_day).alias("lacking")).where(F.col("lacking") >= min_series)
+    in_order = Window.partitionBy("exchange").orderBy("first")
+    starts = F.coalesce(F.col("first") > F.lag("last").over(in_order) + 1, F.lit(True))
+    spans = counted.withColumn("starts", starts.cast("int")).withColumn("run", F.sum("starts").over(in_order))
+    lacking = spans.join(holes.select("exchange", "day", "index_name", F.col("first").alias("from"), F.col("last").alias("to")), ["exchange", "day"]) \
+        .where((F.col("from") <= F.col("last")) & (F.col("to") >= F.col("first")))
+    runs = lacking.groupBy("exchange", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("lacking").alias("most"),
+                                                  F.array_sort(F.collect_set("index_name")).alias("index_names"))
+    at = [F.timestamp_micros(F.col(name) * F.lit(MINUTE_MICROS)).alias(alias) for name, alias in (("first", "outage_start"), ("last", "outage_end"))]
+    return runs.select("exchange", *at, (F.col("last") - F.col("first") + 1).alias("minutes"), F.col("most").cast("int").alias("most_series"), "index_names")

@@ -12,6 +12,10 @@ Beside each candle table the store keeps two small logs: ``<table>_watermarks``
 (the last bar time per series recorded by every load, read instead of
 rescanning the bars) and ``<table>_stream`` (candidate copies written by
 streaming loads, of which the best per key belongs to the table).
+
+Compaction starts a new generation of a table: its rows, rewritten into few files,
+take the place of the base, and later loads go to a folder of their own. A one-row log
+names the current generation, so readers see the old one until the new one is whole.
 """
 
 from __future__ import annotations
@@ -88,9 +92,40 @@ class Store:
         """Folder of table or log ``name`` below the store's root."""
         return f"{self.root.rstrip('/')}/{name}"
 
+    def generation(self, name: str) -> str | None:
+        """Name of the current generation of a table; None while it was never compacted."""
+        try:
+            return self.spark.read.parquet(self.path(f"{name}_generations")).agg(F.max("load_id")).first()[0]
+        except AnalysisException:
+            return None
+
+    def loads_path(self, name: str) -> str:
+        """Folder of a table's loads, or of its streamed candidates, in the current generation."""
+        table = name.removesuffix("_stream")
+        generation = self.generation(table) if table in WATERMARK_KEYS else None
+        return self.path(name if generation is None else f"{table}_compacted/{generation}/{name}")
+
+    def _base(self, name: str) -> DataFrame | None:
+        """Rows that the current generation started with."""
+        generation = self.generation(name)
+        if generation is not None:
+            return self.spark.read.parquet(self.path(f"{name}_compacted/{generation}/rows"))
+        return self.spark.read.parquet(self.base[name]) if name in self.base else None
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Start a new generation of a candle table with ``rows``, in few files ordered by time.
+
+        Nothing may write to the table meanwhile. If the job ends early, the old
+        generation stays current; its files are never removed here.
+        """
+        generation = new_id()
+        rows.repartitionByRange("timestamp").sortWithinPartitions("timestamp") \
+            .write.parquet(self.path(f"{name}_compacted/{generation}/rows"))
+        self.write_load(f"{name}_generations", self.spark.range(1), generation, [])
+
     def _read_folder(self, name: str) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.path(name))
+            return self.spark.read.parquet(self.loads_path(name))
         except AnalysisException:
             return None
 
@@ -114,8 +149,9 @@ class Store:
             in_range = F.col("timestamp").between(lo, hi)
             in_years = F.col(YEAR_PARTITION[name]).between(F.year(lo), F.year(hi))
         parts = []
-        if name in self.base:
-            parts.append(self.spark.read.parquet(self.base[name]).where(in_range).select(*names))
+        base = self._base(name)
+        if base is not None:
+            parts.append(base.where(in_range).select(*names))
         appended = self._read_folder(name)
         if appended is not None:
             if exclude_load is not None:
@@ -180,7 +216,7 @@ class Store:
             # Cluster by the partition folders; adaptive execution splits hot ones.
             out = out.hint("rebalance", *partition_by)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_id", *partition_by).parquet(self.path(name)))
+         .partitionBy("load_id", *partition_by).parquet(self.loads_path(name)))
 
     def append(self, name: str, rows: DataFrame, load_id: str, partition_by: list[str]) -> DataFrame:
         """Write ``rows`` as load ``load_id`` of table ``name`` and return exactly those rows."""
@@ -245,12 +281,9 @@ class Store:
         """Append side records (quarantine, load reports) under their load id."""
         self.write_load(name, rows, load_id, [])
 
-    def read_log(self, name: str, before_load: str | None = None) -> DataFrame | None:
-        """Rows of a log table, optionally only those of loads ordered before ``before_load``."""
-        log = self._read_folder(name)
-        if log is not None and before_load is not None:
-            log = log.where(F.col("load_id") < before_load)
-        return log
+    def read_log(self, name: str) -> DataFrame | None:
+        """Rows of a log table."""
+        return self._read_folder(name)
 
     def read_log_winners(self, name: str, keys: list[str], where: Column | None = None) -> DataFrame | None:
         """The best candidate (least ``_rank``) per key of a candidate log.

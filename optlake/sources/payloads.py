@@ -98,8 +98,18 @@ def option_rejections(payloads: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- index candles
 
-def _index_rows(payloads: DataFrame) -> DataFrame:
-    return payloads.withColumn("_a", F.from_json("body", "array<array<double>>"))
+def _index_bars() -> Column:
+    """The body's bars as arrays of numbers.
+
+    A body with anything but numbers in it is read again, and of each bar only the
+    first five elements: a volume may be written as text, times and prices may not.
+    """
+    def number(value: Column) -> Column:
+        return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|DECIMAL)"), F.try_variant_get(value, "$", "double"))
+
+    any_type = F.from_json("body", "array<array<variant>>")
+    return F.coalesce(F.from_json("body", "array<array<double>>"),
+                      F.transform(any_type, lambda bar: F.transform(F.slice(bar, 1, 5), number)))
 
 
 def _index_ok(arr: Column) -> Column:
@@ -115,7 +125,7 @@ def decode_index_candles(payloads: DataFrame, exchange: str = "binance",
     ``[epoch ms, open, high, low, close, volume]``; the volume is dropped and
     the symbol comes from the request. An empty array gives no rows.
     """
-    src = _index_rows(landed(payloads, "index_candles"))
+    src = landed(payloads, "index_candles").withColumn("_a", _index_bars())
     src = src.where(_index_ok(F.col("_a")) & (F.size("_a") > 0))
     bars = src.select("payload_id", "fetched_at", request("symbol").alias("index_name"),
                       request("startTime").alias("start_time"),
@@ -138,22 +148,22 @@ def decode_index_candles(payloads: DataFrame, exchange: str = "binance",
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """Outcome class and bar count of every candle response.
 
-    Transport errors first (timeout, maintenance, bad_request); then a missing
-    or unparsable body is 'error'; option bodies give 'no_data' or 'ok' (equal,
+    Transport errors first (timeout, maintenance, bad_request, any other 'error');
+    then a missing or unparsable body is 'error'; option bodies give 'no_data' or 'ok' (equal,
     non-empty arrays); index bodies give 'no_data' for ``[]`` or 'ok' when every
     element is an array of at least five numbers; anything else is 'error'.
     """
     src = payloads.where(F.col("endpoint").isin("option_candles", "index_candles"))
     parses = F.col("body").isNotNull() & body_parses()
     opt = F.from_json("body", _OPTION_BODY)
-    idx = F.from_json("body", "array<array<double>>")
     src = src.withColumn("_o", F.when(F.col("endpoint") == "option_candles", opt)) \
-             .withColumn("_i", F.when(F.col("endpoint") == "index_candles", idx))
+             .withColumn("_i", F.when(F.col("endpoint") == "index_candles", _index_bars()))
     transport = F.col("error")
     status = (
         F.when(transport == "RequestTimeout", "timeout")
         .when(transport == "OnMaintenance", "maintenance")
         .when(transport == "BadRequest", "bad_request")
+        .when(transport.isNotNull(), "error")
         .when(~F.coalesce(parses, F.lit(False)), "error")
         .when(F.col("endpoint") == "option_candles",
               F.when(F.col("_o.result.status") == "no_data", "no_data")
@@ -195,19 +205,20 @@ def _typed_listing(col: str, name: str, dtype: str) -> Column:
     return raw.try_cast(dtype).alias(name)
 
 
-def decode_instruments(payloads: DataFrame) -> DataFrame:
+def decode_instruments(payloads: DataFrame, with_position: bool = False) -> DataFrame:
     """Typed catalog rows, one per element of every instrument listing.
 
     Fields map by name onto the catalog columns: epoch-ms times become
     timestamps, the integer id its decimal text, nested tick-size steps JSON
     text; a value that does not convert is NULL. Listings set ``is_complete``
     false and ``not_found`` NULL. ``listed_expired`` is the request's flag.
+    ``with_position`` adds ``listing_no``, the element's place in its response.
     """
     src = landed(payloads, "instruments").select(
         "payload_id", "fetched_at",
         (F.lower(request("expired")) == "true").alias("listed_expired"),
         F.from_json("body", _LISTING_BODY).alias("_b"))
-    rows = src.select("payload_id", "fetched_at", "listed_expired", F.explode("_b.result").alias("e"))
+    rows = src.select("payload_id", "fetched_at", "listed_expired", F.posexplode("_b.result").alias("listing_no", "e"))
     out = []
     for name, dtype in CATALOG_COLUMNS:
         if name == "is_complete":
@@ -216,7 +227,7 @@ def decode_instruments(payloads: DataFrame) -> DataFrame:
             out.append(F.lit(None).cast("timestamp").alias(name))
         else:
             out.append(_typed_listing("e", name, dtype))
-    return rows.select("payload_id", "listed_expired", *out, "fetched_at")
+    return rows.select("payload_id", "listed_expired", *out, "fetched_at", *(["listing_no"] if with_position else []))
 
 
 # ---------------------------------------------------------------- quotes and volatility

@@ -2,17 +2,17 @@
 
 Each job reads landed payloads with a file ``readStream`` and handles every
 micro-batch in ``foreachBatch`` with the same operators as the batch jobs.
-Progress lives in the checkpoint; a micro-batch writes only its own
-``load_id=<epoch>`` partition with dynamic overwrite, so a batch replayed
-after a failure replaces its earlier attempt instead of adding rows.
+Progress lives in the checkpoint; a micro-batch writes only its own load
+partition, named after the streaming query and the batch, with dynamic
+overwrite. So a batch replayed after a failure replaces its earlier attempt
+instead of adding rows, and several streams can feed one store.
 
 Keys are not cut off with an event-time watermark: instruments backfill at
-very different times, so state is kept in the tables instead. Rows are first
-checked against the tables as they stood when the stream started; candidate
-copies of new keys go to a ``<table>_stream`` log only when they beat the
-copy already logged (earliest fetch, then least payload id), and the table
-reads the best candidate per key — the same result whatever order the
-payloads arrive in.
+very different times. Each batch appends the best copy it holds of every key
+that the loads had not stored (earliest fetch, then least payload id) to a
+``<table>_stream`` log, without looking at what is logged already, so a batch
+costs the same however long the stream has run. The table reads the best
+candidate per key: the same result whatever order the payloads arrive in.
 """
 
 from __future__ import annotations
@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optlake.functions.columns import index_data_id
+from optlake.functions.intervals import add_interval, bucket_start, validate_interval
 from optlake.functions.ordering import Priority, ordered_struct
-from optlake.operators.candles import tag_option_candles
+from optlake.operators.analytics import resample_bars
+from optlake.operators.candles import dedupe_index_bars, tag_option_candles
 from optlake.plans import catalog_jobs, ingest
 from optlake.plans.store import Store, new_id
 from optlake.sources import payloads as pl
@@ -38,14 +40,17 @@ from optlake.sources.schemas import (
     PAYLOAD_DDL,
 )
 
+CANDLE_DDL = ("exchange string, index_name string, bucket_start timestamp, open double, high double, low double, "
+              "close double, bars long")
 CYCLE_REPORT_DDL = "batch_id long, step_no int, step string, rows long"
 _BAR_PRIORITY = [*LANDED_PRIORITY, ("bar_no", "asc")]
 _LISTING_PRIORITY = [("_from_active", "asc"), ("fetched_at", "desc"), ("payload_id", "desc")]
 
 
-def epoch_load(epoch: int) -> str:
-    """Load id of a micro-batch; zero-padded so ids sort in batch order."""
-    return f"epoch-{epoch:012d}"
+def batch_load(batch: DataFrame, epoch: int) -> str:
+    """Load id of a micro-batch: the id that a streaming query keeps in its checkpoint, then the batch number."""
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+    return f"stream-{query}-{epoch:012d}"
 
 
 def payload_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -66,17 +71,10 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
     return query
 
 
-def append_if_better(store: Store, log: str, rows: DataFrame, keys: Sequence[str], priority: Priority,
-                     epoch: int, partition_by: Sequence[str] = ()) -> None:
-    """Append candidate rows that beat the best copy already logged for their key."""
-    load = epoch_load(epoch)
-    ranked = rows.withColumn("_rank", ordered_struct(rows, priority))
-    existing = store.read_log(log, before_load=load)
-    if existing is not None:
-        best = existing.groupBy(*keys).agg(F.min("_rank").alias("_logged"))
-        ranked = ranked.join(best, list(keys), "left") \
-            .where(F.col("_logged").isNull() | (F.col("_rank") < F.col("_logged"))).drop("_logged")
-    store.append(log, ranked, load, list(partition_by))
+def append_candidates(store: Store, log: str, rows: DataFrame, priority: Priority, load: str,
+                      partition_by: Sequence[str] = ()) -> None:
+    """Append rows to a candidate log, with the rank by which its reader picks one per key."""
+    store.write_load(log, rows.withColumn("_rank", ordered_struct(rows, priority)), load, list(partition_by))
 
 
 def _batch_winners(bars: DataFrame, keys: Sequence[str], priority: Priority) -> DataFrame:
@@ -86,10 +84,6 @@ def _batch_winners(bars: DataFrame, keys: Sequence[str], priority: Priority) ->
     return best.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in others])
 
 
-def _quarantine(store: Store, batch: DataFrame, epoch: int) -> None:
-    ingest.quarantine(store, batch, epoch_load(epoch))
-
-
 # ------------------------------------------------------------------ option bars
 
 def option_bar_handler(store: Store) -> Callable[[DataFrame, int], None]:
@@ -100,9 +94,10 @@ def option_bar_handler(store: Store) -> Callable[[DataFrame, int], None]:
         seen = store.keys_touching("option_candles", win.select(*OPTION_KEY), OPTION_KEY, include_streams=False)
         fresh = win.join(seen, OPTION_KEY, "left_anti")
         tagged = tag_option_candles(fresh, keep=("fetched_at", "payload_id", "bar_no"))
-        append_if_better(store, "option_candles_stream", tagged, OPTION_KEY, _BAR_PRIORITY, epoch)
-        store.record_watermarks("option_candles", fresh, f"stream-{epoch_load(epoch)}")
-        _quarantine(store, batch, epoch)
+        load = batch_load(batch, epoch)
+        append_candidates(store, "option_candles_stream", tagged, _BAR_PRIORITY, load)
+        store.record_watermarks("option_candles", fresh, load)
+        ingest.quarantine(store, batch, load)
     return handle
 
 
@@ -136,8 +131,9 @@ def index_bar_handler(store: Store) -> Callable[[DataFrame, int], None]:
         fresh = win.join(seen, INDEX_KEY, "left_anti")
         rows = fresh.withColumn("data_id", index_data_id("exchange", "index_name", "timestamp")) \
             .withColumn("year", F.year("timestamp"))
-        append_if_better(store, "index_candles_stream", rows, INDEX_KEY, _BAR_PRIORITY, epoch, ["year"])
-        store.record_watermarks("index_candles", fresh, f"stream-{epoch_load(epoch)}")
+        load = batch_load(batch, epoch)
+        append_candidates(store, "index_candles_stream", rows, _BAR_PRIORITY, load, ["year"])
+        store.record_watermarks("index_candles", fresh, load)
     return handle
 
 
@@ -157,6 +153,42 @@ def streamed_index_bars(store: Store) -> DataFrame:
     return rows.select(*cols, F.year("timestamp").alias("year"))
 
 
+# ------------------------------------------------------------------ resampled candles
+
+def candle_handler(store: Store, interval: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` handler that stores new index bars, then rebuilds the candles they fall into.
+
+    A candle is built from all stored bars of its bucket, read from the batch's span of
+    time alone; the version written last replaces earlier ones, however late a bar lands.
+    """
+    store_bars = index_bar_handler(store)
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        store_bars(batch, epoch)
+        load = batch_load(batch, epoch)
+        bucket = bucket_start(F.col("timestamp"), interval).alias("bucket_start")
+        touched = store.read_log("index_candles_stream").where(F.col("load_id") == load).select("exchange", "index_name", bucket).distinct().persist()
+        first, last = touched.agg(F.min(F.unix_micros("bucket_start")), F.max(F.unix_micros(add_interval(F.col("bucket_start"), interval)))).first()
+        if first is not None:
+            bars = dedupe_index_bars(store.read("index_candles", time_range=(first, last)), carry=())
+            keys = ["exchange", "index_name", "bucket_start"]
+            candles = resample_bars(bars, keys[:2], interval, with_volume=False).join(touched, keys, "left_semi")
+            store.write_load(f"index_candles_{interval}", candles.withColumn("_rank", -F.unix_micros(F.current_timestamp())), load, [])
+        touched.unpersist()
+    return handle
+
+
+def stream_resampled_candles(store: Store, landing: str, checkpoint: str, interval: str = "1h",
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep candles of ``interval`` current while index bars land; the candles that new bars revised, as they are now."""
+    validate_interval(interval, allow_seconds=False)
+    _run(payload_stream(store.spark, landing, max_files_per_trigger), candle_handler(store, interval), checkpoint)
+    candles = store.read_log_winners(f"index_candles_{interval}", ["exchange", "index_name", "bucket_start"])
+    if candles is None:
+        return store.spark.createDataFrame([], CANDLE_DDL)
+    return candles.select("exchange", "index_name", "bucket_start", "open", "high", "low", "close", "bars")
+
+
 # ------------------------------------------------------------------ watermarks, rejects, catalog
 
 def stream_index_watermarks(spark: SparkSession, bars_source: str, target: str, checkpoint: str) -> DataFrame:
@@ -204,7 +236,7 @@ def catalog_change_handler(store: Store) -> Callable[[DataFrame, int], None]:
             .withColumn("_from_active", F.when(F.col("listed_expired"), 0).otherwise(1))
         win = _batch_winners(listings, ["instrument_id"], _LISTING_PRIORITY)
         fresh = win.join(known, "instrument_id", "left_anti")
-        append_if_better(store, "option_catalog_stream", fresh, ["instrument_id"], _LISTING_PRIORITY, epoch)
+        append_candidates(store, "option_catalog_stream", fresh, _LISTING_PRIORITY, batch_load(batch, epoch))
     return handle
 
 
@@ -236,7 +268,7 @@ def cycle_handler(store: Store, as_of: str) -> Callable[[DataFrame, int], None]:
     spark = store.spark
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        load = epoch_load(epoch)
+        load = batch_load(batch, epoch)
         batch = batch.persist()
         reports = []
         # A replay starts from the catalog before this batch and writes later versions.
@@ -269,16 +301,16 @@ def ingest_stream(store: Store, landing: str, checkpoint: str, as_of: str,
     trigger instead.
     """
     spark = store.spark
-    _run(payload_stream(spark, landing, max_files_per_trigger), cycle_handler(store, as_of), checkpoint)
+    query = _run(payload_stream(spark, landing, max_files_per_trigger), cycle_handler(store, as_of), checkpoint)
     out = store.read_log("cycle_reports")
     if out is None:
         return spark.createDataFrame([], CYCLE_REPORT_DDL)
-    return out.drop("load_id")
+    return out.where(F.col("load_id").startswith(f"stream-{query.id}-")).drop("load_id")
 
 
 __all__ = [
-    "append_if_better", "catalog_change_handler", "cycle_handler", "epoch_load", "index_bar_handler",
-    "ingest_stream", "option_bar_handler", "payload_stream", "stream_catalog_changes",
+    "append_candidates", "batch_load", "candle_handler", "catalog_change_handler", "cycle_handler", "index_bar_handler",
+    "ingest_stream", "option_bar_handler", "payload_stream", "stream_catalog_changes", "stream_resampled_candles",
     "stream_index_watermarks", "stream_new_index_bars", "stream_new_option_bars", "stream_payload_rejects",
     "streamed_catalog_rows", "streamed_index_bars", "streamed_option_bars",
 ]

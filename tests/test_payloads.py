@@ -34,12 +34,13 @@ def test_malformed_option_payloads_give_no_rows(spark):
         (6, "option_candles", REQ, ts("2024-01-02 00:00:00"), None, "OnMaintenance"),
         (7, "option_candles", REQ, ts("2024-01-02 00:00:00"), option_body([], [], [], [], [], []), None),
         (8, "option_candles", REQ, ts("2024-01-02 00:00:00"), good, None),
+        (9, "option_candles", REQ, ts("2024-01-02 00:00:00"), good, "NetworkError"),
     ]
     df = payloads_df(spark, rows)
     assert pl.decode_option_candles(df).count() == 1
     status = {r.payload_id: (r.status, r.bars) for r in pl.classify_payloads(df).collect()}
     assert status == {1: ("error", 0), 2: ("error", 0), 3: ("no_data", 0), 4: ("bad_request", 0),
-                      5: ("timeout", 0), 6: ("maintenance", 0), 7: ("error", 0), 8: ("ok", 1)}
+                      5: ("timeout", 0), 6: ("maintenance", 0), 7: ("error", 0), 8: ("ok", 1), 9: ("error", 0)}
     rejected = pl.option_rejections(df).collect()
     assert [r.payload_id for r in rejected] == [4]
 
@@ -54,13 +55,17 @@ def test_index_candles_decode_and_classify(spark):
         (3, "index_candles", req, ts("2024-01-01 00:05:00"), "[[1704067140000, 1, 2, 3]]", None),
         (4, "index_candles", req, ts("2024-01-01 00:05:00"), '[[1704067140000, 1, 2, "x", 4, 0]]', None),
         (5, "index_candles", req, ts("2024-01-01 00:05:00"), body[:20], None),
+        # A volume as text is dropped like any other; a price as text is not a number.
+        (6, "index_candles", req, ts("2024-01-01 00:05:00"), '[[1704067260000, 1, 2, 0.5, 1.5, "12"], [1704067320000, 2e0, 2, 2, 2, null]]', None),
+        (7, "index_candles", req, ts("2024-01-01 00:05:00"), '[[1704067260000, "1", 2, 0.5, 1.5, "12"]]', None),
     ]
     df = payloads_df(spark, rows)
     bars = pl.decode_index_candles(df).orderBy("timestamp").collect()
-    assert [b.data_id for b in bars] == ["binance-BTCUSDT-1704067140000", "binance-BTCUSDT-1704067200000"]
+    assert [b.data_id for b in bars] == [f"binance-BTCUSDT-{at}" for at in (1704067140000, 1704067200000, 1704067260000, 1704067320000)]
+    assert (bars[2].open, bars[2].high, bars[2].low, bars[2].close, bars[3].open) == (1.0, 2.0, 0.5, 1.5, 2.0)
     assert sorted({b.timestamp.year for b in bars}) == [2023, 2024]
-    status = {r.payload_id: r.status for r in pl.classify_payloads(df).collect()}
-    assert status == {1: "ok", 2: "no_data", 3: "error", 4: "error", 5: "error"}
+    status = {r.payload_id: (r.status, r.bars) for r in pl.classify_payloads(df).collect()}
+    assert status == {1: ("ok", 2), 2: ("no_data", 0), 3: ("error", 0), 4: ("error", 0), 5: ("error", 0), 6: ("ok", 2), 7: ("error", 0)}
 
 
 def test_listing_decode_types_and_precedence(spark):
