@@ -43,11 +43,12 @@ class Training:
 
 
 def gram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of all n-grams, row i holding those that start at character i, and each text's first row.
+    """Buckets of all n-grams, a row for each character they start at, and each text's first row.
 
-    Texts are joined with two blanks, which also mark where a text ends.
+    Texts are joined with two blanks, which also mark where a text ends. No n-gram starts
+    in them, as it would reach into the next text.
     """
-    lengths = np.fromiter((len(text) + 2 for text in texts), dtype=np.int64, count=len(texts))
+    lengths = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
     codes = np.frombuffer("  ".join([*texts, ""]).encode("utf-32-le", "replace"), dtype="<u4").astype(np.uint32)
     one = codes * np.uint32(2654435761)
     two, three = np.zeros_like(one), np.zeros_like(one)
@@ -56,7 +57,10 @@ def gram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     grams = np.stack([one, two, three], axis=1)
     grams ^= grams >> np.uint32(15)
     grams *= np.uint32(739981867)
-    return (grams >> np.uint32(16)).astype(np.int64), np.concatenate([[0], np.cumsum(lengths)[:-1]])
+    ends = np.cumsum(lengths + 2)
+    inside = np.ones(len(codes), dtype=bool)
+    inside[np.concatenate([ends - 2, ends - 1])] = False
+    return (grams[inside] >> np.uint32(16)).astype(np.int64), np.cumsum(lengths) - lengths
 
 
 def blocks(texts: list[str]):

@@ -53,6 +53,14 @@ def encoder(tokenizer_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(tokenizer_file), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(text: str, tokenizer_file: str) -> np.ndarray:
+    """Token ids of a text. The compiled encoder gives up on very long runs of blanks, which the slower one takes."""
+    try:
+        return encoder(tokenizer_file).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.frombuffer(codec(tokenizer_file).encode([text])[0], dtype="<u4")
+
+
 def token_type(vocabulary: int) -> str:
     return "<u2" if vocabulary <= 1 << 16 else "<u4"
 
@@ -60,12 +68,11 @@ def token_type(vocabulary: int) -> str:
 def tokenise(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """Rows (row, doc_id, ids, terms, counts): row is unique, ids end with id 0, terms are the distinct ids."""
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(tokenizer_file)
-        kind, row = token_type(own.n_vocab), TaskContext.get().partitionId() << 36
+        kind, row = token_type(encoder(tokenizer_file).n_vocab), TaskContext.get().partitionId() << 36
         for batch in batches:
             ids, terms, counts = [], [], []
             for text in batch.column("text").to_pylist():
-                numbers = np.append(own.encode_to_numpy(text or "", allowed_special="all"), END_ID).astype(kind)
+                numbers = np.append(token_ids(text or "", tokenizer_file), END_ID).astype(kind)
                 held, n = np.unique(numbers, return_counts=True)
                 ids.append(numbers.tobytes())
                 terms.append(held.tobytes())

@@ -1,14 +1,14 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
 Five small transducers read a clause word by word: insults and threats give
-weight, a target beside them (a person spoken to or about) raises it, a negation
-before them lowers it, and reported speech lowers what follows. Their composition
-is one deterministic machine, built once, whose state is the tuple of the parts'
-states. A text's score rests on the weights of its matched clauses, not on single
-words.
-
-Closed classes of words (targets, negations, verbs of speech, threats) are given
-below. The insults of a corpus and the final calibration are learned from
+weight, a target before them (a person spoken to or about) raises it, a negation
+lowers it, and reported speech lowers what follows. Their composition is one
+deterministic machine, built once, whose state is the tuple of the parts' states.
+Another machine reads the clause backwards and raises matches that a target follows.
+A text's score rests on the weights of its matched clauses, not on single words.
+
+Closed classes of words (targets, negations, verbs of speech) are given below, and
+threats as stems with the endings that inflect them. The insults of a corpus and the final calibration are learned from
 labelled texts.
 """
 
@@ -39,10 +39,13 @@ SPEECH = """said says say saying told tells wrote writes quoted reported claimed
 sagte sagt schrieb behauptete nannte
 dit disait écrit affirmé appelé
 dijo dice escribió afirmó llamó""".split()
-THREATS = """kill murder hurt destroy beat burn shoot stab
-töten umbringen ermorden verletzen
-tuer assassiner frapper détruire
-matar asesinar golpear destruir""".split()
+# Stems of threatening verbs, their regular endings ("-" for none), and forms that follow no rule.
+THREATS = [
+    ("kill murder hurt destroy beat burn shoot stab stabb", "- s ed ing en", "shot"),
+    ("töt ermord verletz", "en e t et est te ete eten", "getötet verletzt umbringen umbringe umgebracht"),
+    ("tu assassin frapp", "er e es ent é ée és ées era erai eront", "détruire détruis détruit détruira détruirai"),
+    ("mat asesin golpe", "ar o a as an é ó aron aré ará arán ado ada ando", "destruir destruyo destruye destruyó destruiré"),
+]
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
 TOKENS = re.compile(r"[^\W_]+(?:'[^\W_]+)?|[.!?;:\n]")
@@ -83,12 +86,25 @@ def compose(*parts: Transducer) -> Transducer:
     return Transducer(tuple(rows))
 
 
+def threat_words() -> set[str]:
+    """All forms of the threatening verbs."""
+    regular = {stem + ending.strip("-") for stems, endings, _ in THREATS for stem in stems.split() for ending in endings.split()}
+    return regular.union(*(others.split() for _, _, others in THREATS))
+
+
 @lru_cache(maxsize=1)
 def grammar() -> Transducer:
+    """Reads a clause from its first word to its last."""
     return compose(matches(INSULT, 1.0), matches(THREAT, 0.5), countdown(TARGET, 4, 1.5),
                    countdown(NEGATION, 3, 0.3), countdown(REPORT, 12, 0.6))
 
 
+@lru_cache(maxsize=1)
+def backward_grammar() -> Transducer:
+    """Reads a clause from its last word to its first: a target raises the match that it follows closely."""
+    return countdown(TARGET, 2, 1.5)
+
+
 @dataclass(frozen=True)
 class Training:
     """Settings of the fit. ``max_documents`` bounds the sample of labelled texts."""
@@ -107,7 +123,7 @@ class ToxicityModel:
 
     def lexicon(self) -> dict[str, tuple[int, float]]:
         out = {word: (INSULT, weight) for word, weight in self.insults.items()}
-        for symbol, words in ((THREAT, THREATS), (TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, SPEECH)):
+        for symbol, words in ((THREAT, threat_words()), (TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, SPEECH)):
             out.update((word, (symbol, 1.0)) for word in words if word not in out)
         return out
 
@@ -117,22 +133,28 @@ def clause_weights(text: str, lexicon: dict[str, tuple[int, float]], clause_ends
     tokens = TOKENS.findall(text.lower())
     symbols = list(map(lexicon.get, tokens))
     hits = [i for i, found in enumerate(symbols) if found and found[0] <= THREAT]
-    step, out, done = grammar().step, [], -1
+    step, back, out, done = grammar().step, backward_grammar().step, [], -1
     for hit in hits:
         if hit < done:
             continue
         start = hit
         while start > 0 and tokens[start - 1] not in clause_ends:
             start -= 1
-        state, weight, i = 0, 0.0, start
-        while i < len(tokens) and tokens[i] not in clause_ends:
-            symbol, own = symbols[i] or (OTHER, 0.0)
+        end = hit
+        while end < len(tokens) and tokens[end] not in clause_ends:
+            end += 1
+        clause = [found or (OTHER, 0.0) for found in symbols[start:end]]
+        state, followed = 0, []
+        for symbol, _ in reversed(clause):
+            state, factor = back[state][symbol]
+            followed.append(factor)
+        state, weight = 0, 0.0
+        for (symbol, own), raised in zip(clause, reversed(followed)):
             state, factor = step[state][symbol]
             if symbol == INSULT or symbol == THREAT:
-                weight += own * factor
-            i += 1
+                weight += own * factor * raised
         out.append(weight)
-        done = i
+        done = end
     return out
 
 

@@ -242,3 +242,28 @@ def test_toxicity_of_held_out_texts(spark):
     assert toxicity.reject_toxic(tests, model).count() == 3
     empty = toxicity.train(spark.createDataFrame([], "text string, toxic int"))
     assert tests.select(toxicity.score("text", empty).alias("score")).where("score BETWEEN 0 AND 1").count() == 5
+
+
+def test_threats_weigh_more_beside_a_target_and_in_any_form():
+    """Threats made up for the test."""
+    lexicon = toxicity.ToxicityModel().lexicon()
+    weigh = lambda text: sum(toxicity.clause_weights(text, lexicon))
+    assert weigh("I will kill you") > weigh("I will kill time") > weigh("I will not kill time") > 0
+    assert min(map(weigh, ["He killed her", "they are beating him", "ich töte dich", "je te tuerai", "te mataré"])) > weigh("killing time")
+    assert weigh("I will kill time. You wait") == weigh("I will kill time")
+
+
+def test_a_language_score_does_not_depend_on_the_texts_around():
+    rng = np.random.default_rng(2)
+    model = language_id.LanguageModel(["a", "b"], rng.normal(size=(2, language_id.BUCKETS)).astype(np.float32), np.zeros(2))
+    alone = model.logits(["ja"])[0]
+    for other in ("xy", "qk", "a much longer text"):
+        assert model.logits(["ja", other])[0] == pytest.approx(alone) and model.logits([other, "ja"])[1] == pytest.approx(alone)
+
+
+def test_packing_takes_a_million_blanks(spark):
+    text = "a" + " " * 1_100_000 + "b\n" + "\n" * 1_100_000
+    ids = packing.token_ids(text, TOKENIZER)
+    assert ids.tolist() == Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
+    pieces = packing.pack(spark.createDataFrame([(1, text), (2, "a b")], "doc_id long, text string"), TOKENIZER)
+    assert {row.doc_id: row.n for row in pieces.groupBy("doc_id").agg({"length": "sum"}).toDF("doc_id", "n").collect()} == {1: len(ids) + 1, 2: 3}
