@@ -20,7 +20,7 @@ from optlake.operators import landing
 from optlake.operators import planning as plan
 from optlake.operators import quality as q
 from optlake.operators import runstats as rs
-from optlake.operators import comovement, settlement
+from optlake.operators import comovement, settlement, smile
 from optlake.operators import volatility as vol
 from optlake.plans import catalog_jobs, compaction, cycle, ingest, lake
 from optlake.plans.store import Store, store_over
@@ -376,6 +376,11 @@ def implied_forwards(spark, root, as_of=AS_OF):
     return vol.implied_forwards(implied_volatility_surface(spark, root, as_of))
 
 
+def fitted_volatility_smile(spark, root, as_of=AS_OF):
+    """Smooth volatility smile per underlying and expiry, fitted to the implied volatilities."""
+    return smile.fitted_volatility_smile(implied_volatility_surface(spark, root, as_of))
+
+
 def settle_expired_options(spark, root, as_of=AS_OF):
     """Delivery price and payoff of every expired option."""
     return settlement.settle_expired_options(_t(spark, root, "option_catalog"), _t(spark, root, "index_candles"), as_of)

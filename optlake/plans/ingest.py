@@ -13,7 +13,7 @@ from functools import partial
 
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from optlake.functions.columns import MINUTE_MICROS, index_data_id, option_price_index
@@ -51,12 +51,9 @@ def _time_bounds(bars: DataFrame) -> tuple:
 
 def _counts(landed: DataFrame, written: DataFrame, table: str) -> DataFrame:
     """Per response: bars written and rejected, among the ``landed`` bars that the load considered."""
-    total = landed.groupBy("payload_id").agg(F.count(F.lit(1)).alias("_total"))
-    won = written.groupBy("payload_id").agg(F.count(F.lit(1)).alias("_won"))
-    w = F.coalesce(F.col("_won"), F.lit(0)).cast("bigint")
-    return total.join(won, "payload_id", "left").select(
-        "payload_id", w.alias("written"), (F.col("_total") - w).cast("bigint").alias("rejected"),
-        F.lit(table).alias("table"))
+    bars = landed.select("payload_id", F.lit(0).alias("won")).unionByName(written.select("payload_id", F.lit(1).alias("won")))
+    return bars.groupBy("payload_id").agg(F.sum("won").alias("written"), F.sum(1 - 2 * F.col("won")).alias("rejected"),
+                                          F.first(F.lit(table)).alias("table"))
 
 
 def load_options(store: Store, payloads: DataFrame, is_active: bool, is_complete: bool, load_id: str,
@@ -79,19 +76,50 @@ def load_options(store: Store, payloads: DataFrame, is_active: bool, is_complete
         marks = store.watermarks("option_candles", exclude_load=load_id)
         plan = option_fetch_plan(store.catalog(), None, is_active, is_complete, watermarks=marks)
     bars = closed_when_fetched(pl.decode_option_candles(payloads, with_position=True))
-    in_window = candles_in_windows(bars, plan).persist(StorageLevel.MEMORY_AND_DISK)
+    return _append_options(store, candles_in_windows(bars, plan), load_id)
+
+
+def _append_options(store: Store, in_window: DataFrame, load_id: str) -> DataFrame:
+    """Append the bars whose key is not stored yet, each once, with counts and marks; return the appended rows."""
+    in_window = in_window.persist(StorageLevel.MEMORY_AND_DISK)
     stored = partial(store.keys_touching, "option_candles", keys=OPTION_KEY, exclude_load=load_id,
                      bounds=_time_bounds(in_window))
-    fresh = new_rows(in_window, stored, OPTION_KEY, _OPTION_VALUES).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = tag_option_candles(fresh) \
+    # What follows reads the written rows back: writing into a table drops cached rows that were checked against it.
+    rows = tag_option_candles(new_rows(in_window, stored, OPTION_KEY, _OPTION_VALUES), keep=("payload_id",)) \
         .withColumn("p_price_index", option_price_index("instrument_name")) \
         .withColumn("p_year", F.year("timestamp"))
     written = store.append("option_candles", rows, load_id, ["p_price_index", "p_year"])
-    store.record_watermarks("option_candles", fresh, load_id)
-    store.append_log("load_reports", _counts(in_window, fresh, "option_candles"), load_id)
-    fresh.unpersist()
+    store.append_log("load_reports", _counts(in_window, written, "option_candles"), load_id)
+    store.record_watermarks("option_candles", written, load_id)
     in_window.unpersist()
-    return written.drop("p_price_index", "p_year")
+    return written.drop("payload_id", "p_price_index", "p_year")
+
+
+def load_expired_and_active(store: Store, payloads: DataFrame, is_complete: bool, load_id: str) -> DataFrame:
+    """Append what a load of the expired options, then one of the active, would; return the appended rows.
+
+    Both windows of an instrument are planned together, so responses are decoded and
+    stored keys checked once. Only an instrument listed both as expired and as active has
+    two windows. The second load would start after the bars of the first; so if there are
+    any, bars before the first window are left out.
+    """
+    marks = store.watermarks("option_candles", exclude_load=load_id)
+    first, second = (option_fetch_plan(store.catalog(), None, is_active, is_complete, watermarks=marks)
+                     .select("instrument_id", F.struct("start_timestamp", "end_timestamp").alias(name))
+                     for is_active, name in ((False, "first"), (True, "second")))
+    bars = closed_when_fetched(pl.decode_option_candles(payloads, with_position=True))
+    windows = bars.join(first.join(second, "instrument_id", "full"), "instrument_id")
+
+    def inside(name: str) -> Column:
+        return F.coalesce(F.col("timestamp").between(F.col(f"{name}.start_timestamp"), F.col(f"{name}.end_timestamp")), F.lit(False))
+
+    early = inside("second") & F.coalesce(F.col("timestamp") < F.col("first.start_timestamp"), F.lit(False))
+    landed = windows.where(inside("first") | inside("second")).withColumn("early", early).persist(StorageLevel.MEMORY_AND_DISK)
+    begun = landed.where(inside("first") & (F.col("second.start_timestamp") < F.col("first.start_timestamp"))).select("instrument_id").distinct()
+    kept = landed.where(~F.col("early")).unionByName(landed.where("early").join(begun, "instrument_id", "left_anti").select(*landed.columns))
+    appended = _append_options(store, kept.select(*bars.columns), load_id)
+    landed.unpersist()
+    return appended
 
 
 def ingest_option_candles(store: Store, payloads: DataFrame, is_active: bool = True,
@@ -103,21 +131,18 @@ def ingest_option_candles(store: Store, payloads: DataFrame, is_active: bool = T
     """
     load_id = load_id or new_id()
     quarantine(store, payloads, load_id)
-    expired = load_options(store, payloads, False, is_complete, f"{load_id}-expired")
     if not is_active:
-        return expired
+        return load_options(store, payloads, False, is_complete, load_id)
+    appended = load_expired_and_active(store, payloads, is_complete, load_id)
     selected = select_instruments(store.catalog(), is_active, is_complete).select("instrument_id")
-    active = load_options(store, payloads, True, is_complete, f"{load_id}-active")
-    return expired.join(selected, "instrument_id", "left_semi").select(*active.columns).unionByName(active)
+    return appended.join(selected, "instrument_id", "left_semi").select(*appended.columns)
 
 
 def option_load_cycle(store: Store, payloads: DataFrame, load_id: str | None = None) -> DataFrame:
     """One option load as the collector runs it, expired options first; all appended rows."""
     load_id = load_id or new_id()
     quarantine(store, payloads, load_id)
-    expired = load_options(store, payloads, False, False, f"{load_id}-expired")
-    active = load_options(store, payloads, True, False, f"{load_id}-active")
-    return expired.unionByName(active)
+    return load_expired_and_active(store, payloads, False, load_id)
 
 
 def ingest_index_candles(store: Store, payloads: DataFrame, interval: str = "1m",
@@ -132,14 +157,12 @@ def ingest_index_candles(store: Store, payloads: DataFrame, interval: str = "1m"
         .persist(StorageLevel.MEMORY_AND_DISK)
     stored = partial(store.keys_touching, "index_candles", keys=INDEX_KEY, exclude_load=load_id,
                      bounds=_time_bounds(bars))
-    fresh = new_rows(bars, stored, INDEX_KEY, _INDEX_VALUES).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = fresh.select(index_data_id("exchange", "index_name", "timestamp").alias("data_id"),
-                        "index_name", "exchange", "timestamp", "open", "high", "low", "close",
-                        F.year("timestamp").alias("year"))
+    rows = new_rows(bars, stored, INDEX_KEY, _INDEX_VALUES).select(
+        index_data_id("exchange", "index_name", "timestamp").alias("data_id"), "index_name", "exchange", "timestamp",
+        "open", "high", "low", "close", "payload_id", F.year("timestamp").alias("year"))
     written = store.append("index_candles", rows, load_id, ["year"])
-    store.record_watermarks("index_candles", fresh, load_id)
-    store.append_log("load_reports", _counts(bars, fresh, "index_candles"), load_id)
-    fresh.unpersist()
+    store.append_log("load_reports", _counts(bars, written, "index_candles"), load_id)
+    store.record_watermarks("index_candles", written, load_id)
     bars.unpersist()
     return written.select(*INDEX_CANDLE_NAMES, F.col("year").cast("int"))
 

@@ -221,10 +221,10 @@ class Store:
     def append(self, name: str, rows: DataFrame, load_id: str, partition_by: list[str]) -> DataFrame:
         """Write ``rows`` as load ``load_id`` of table ``name`` and return exactly those rows."""
         self.write_load(name, rows, load_id, partition_by)
-        written = self._read_folder(name)
-        if written is None or "load_id" not in written.columns:
+        try:
+            return self.spark.read.parquet(f"{self.loads_path(name)}/load_id={load_id}").select(*rows.columns)
+        except AnalysisException:
             return self.spark.createDataFrame([], rows.schema)
-        return written.where(F.col("load_id") == load_id).drop("load_id").select(*rows.columns)
 
     def watermarks(self, name: str, exclude_load: str | None = None) -> DataFrame:
         """Last stored bar time per series, from the table's high-water-mark log.

@@ -9,7 +9,7 @@ from optlake.operators.ranking import consecutive_rank
 from optlake.plans import catalog_jobs, ingest
 from optlake.plans.store import Store, store_over
 from optlake.sources import payloads as pl
-from optlake.sources.schemas import OPTION_CANDLE_DDL
+from optlake.sources.schemas import CATALOG_DDL, CATALOG_NAMES, OPTION_CANDLE_DDL
 from optlake.sources.tables import read_table
 from tests.conftest import ms, option_body, payloads_df, ts
 
@@ -158,3 +158,27 @@ def test_empty_store_loads_from_creation(spark, data_dir, scratch):
     assert loaded.count() > 0
     stored = store.read("option_candles").select("instrument_id").distinct()
     assert store.watermarks("option_candles").count() == stored.count() >= loaded.select("instrument_id").distinct().count()
+
+
+def test_one_pass_stores_what_two_loads_would(spark, scratch):
+    """Options listed both as expired and as active, with differing lifetimes; responses are made up."""
+    def copy(number, active, first, last):
+        terms = {"instrument_id": number, "instrument_name": f"BTC-{number}", "is_active": active, "is_complete": False,
+                 "creation_timestamp": ts(f"2024-01-01 00:{first:02d}:00"), "expiration_timestamp": ts(f"2024-01-01 00:{last:02d}:00")}
+        return tuple(terms.get(name) for name in CATALOG_NAMES)
+
+    def response(number, minutes):
+        ticks, values = [ms(f"2024-01-01 00:{minute:02d}:00") for minute in minutes], [1.0] * len(minutes)
+        request = {"instrument_name": f"BTC-{number}", "instrument_id": number}
+        return int(number), "option_candles", request, ts("2024-01-02"), option_body(ticks, values, values, values, values, values), None
+
+    catalog = [copy("1", False, 10, 20), copy("1", True, 0, 30), copy("2", False, 10, 20), copy("2", True, 0, 15), copy("3", False, 0, 9),
+               copy("4", True, 5, 9), copy("5", False, 10, 20), copy("5", True, 0, 30)]
+    landed = payloads_df(spark, [response(number, range(0, 40, 3)) for number in "134"] + [response("2", [3, 12, 18]), response("5", [3, 6, 27])])
+    spark.createDataFrame(catalog, CATALOG_DDL).write.parquet(f"{scratch}/catalog")
+    stores = [Store(spark, f"{scratch}/{name}", {"option_catalog": f"{scratch}/catalog"}) for name in ("one", "two")]
+    ingest.option_load_cycle(stores[0], landed)
+    for is_active in (False, True):
+        ingest.load_options(stores[1], landed, is_active, False, f"load-{is_active}")
+    kept = [sorted((row.instrument_id, row.timestamp.minute) for row in store.read("option_candles").collect()) for store in stores]
+    assert kept[0] == kept[1] and ("1", 3) not in kept[0] and ("5", 3) in kept[0]
