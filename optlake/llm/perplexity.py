@@ -247,8 +247,10 @@ def judge(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def bands(measured: DataFrame, settings: Settings) -> DataFrame:
     """Rows (language, lower, upper): the band of log-perplexities that pass."""
-    middle = measured.groupBy("language").agg(F.percentile_approx("surprise", 0.5, 10_000).alias("median"))
+    # Counts of rounded values stand for the texts, so a common language stays small.
+    counted = measured.groupBy("language", F.round("surprise", 4).alias("surprise")).agg(F.count(F.lit(1)).alias("n"))
+    middle = counted.groupBy("language").agg(F.percentile("surprise", 0.5, F.col("n")).alias("median"))
     apart = F.abs(F.col("surprise") - F.col("median"))
-    spread = measured.join(middle, "language").groupBy("language", "median").agg(F.percentile_approx(apart, 0.5, 10_000).alias("deviation"))
+    spread = counted.join(middle, "language").groupBy("language", "median").agg(F.percentile(apart, 0.5, F.col("n")).alias("deviation"))
     half = settings.width * F.greatest("deviation", settings.least_deviation * F.col("median"))
     return spread.select("language", (F.col("median") - half).alias("lower"), (F.col("median") + half).alias("upper"))
