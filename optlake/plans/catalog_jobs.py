@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from optlake.operators import catalog as cat
+from optlake.operators.ranking import consecutive_rank
 from optlake.plans.store import Store
 from optlake.sources import payloads as pl
 
@@ -28,11 +29,15 @@ def sync_catalog(store: Store, payloads: DataFrame, version: str | None = None)
 
 
 def listing_requests(payloads: DataFrame, kind: str = "option") -> DataFrame:
-    """Listing requests to land next: expired, then active, for every reported currency."""
+    """Listing requests to land next, ready for ``fetch_payloads``: expired, then active, for every reported currency.
+
+    Their payload ids follow the greatest landed one.
+    """
     currencies = pl.currency_list(payloads)
     flags = F.explode(F.array(F.lit("true"), F.lit("false"))).alias("expired")
-    reqs = currencies.select("currency", flags)
-    return reqs.select(F.lit("instruments").alias("endpoint"),
+    reqs = consecutive_rank(currencies.select("currency", flags), [F.col("expired").desc(), F.col("currency").asc()], name="number")
+    last = payloads.agg(F.coalesce(F.max("payload_id"), F.lit(0)).alias("last"))
+    return reqs.join(F.broadcast(last)).select((F.col("last") + F.col("number")).alias("payload_id"), F.lit("instruments").alias("endpoint"),
                        F.create_map(F.lit("currency"), F.col("currency"), F.lit("kind"), F.lit(kind),
                                     F.lit("expired"), F.col("expired")).alias("request"))
 
