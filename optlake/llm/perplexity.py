@@ -13,7 +13,7 @@ Before that, plain rules reject very short and very repetitive documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,7 +26,7 @@ from optlake.llm.tables import materialise
 from optlake.llm.word_runs import hash_runs, hash_words, mixed
 
 BLANKS, SYMBOLS = b" \t\n\x0b\f\r", b"#*$%&|<>"
-BYTES_AT_ONCE = 1 << 21
+BYTES_AT_ONCE = 1 << 20
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -48,7 +48,12 @@ class Settings:
     most_repeated: float = 0.5
 
 
-def byte_runs(texts: list[str | None], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def texts_of(batch: pa.RecordBatch) -> Iterator[str | None]:
+    """The texts of a batch one by one, so that they are never all copied at once."""
+    return (text.as_py() for text in batch.column("text"))
+
+
+def byte_runs(texts: Iterable[str | None], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For blocks of texts: the run that ends at each byte, as a whole number, and the text of each.
 
     Texts start with zero bytes, so their first bytes end runs too. Long texts go on in the next block.
@@ -83,7 +88,7 @@ def byte_runs(texts: list[str | None], order: int) -> Iterator[tuple[np.ndarray,
 def by_language(batch: pa.RecordBatch, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Runs of a batch with the place of their language above their bytes, their texts, and the languages."""
     languages = batch.column("language").to_numpy()
-    for runs, owners in byte_runs(batch.column("text").to_pylist(), order):
+    for runs, owners in byte_runs(texts_of(batch), order):
         held, place = np.unique(languages[owners[0]:owners[-1] + 1], return_inverse=True)
         yield runs | place.astype(np.uint64)[owners - owners[0]] << np.uint64(48), owners, held
 
@@ -183,12 +188,12 @@ def measure(texts: DataFrame) -> DataFrame:
     """Rows (key, language, n_bytes and the measures of the plain rules)."""
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            n_words, repeated = np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts), dtype=np.int64)
-            for first, words, owners in hash_words(texts):
-                n_words += np.bincount(first + owners, minlength=len(texts))
-                repeated += np.bincount(first + owners[in_repeated_windows(words, owners)], minlength=len(texts))
-            rows = [(len(raw), *plain_measures(text or "", raw)) for text in texts for raw in [(text or "").encode()]]
+            size = batch.num_rows
+            n_words, repeated = np.zeros(size, dtype=np.int64), np.zeros(size, dtype=np.int64)
+            for first, words, owners in hash_words(texts_of(batch)):
+                n_words += np.bincount(first + owners, minlength=size)
+                repeated += np.bincount(first + owners[in_repeated_windows(words, owners)], minlength=size)
+            rows = [(len(raw), *plain_measures(text or "", raw)) for text in texts_of(batch) for raw in [(text or "").encode()]]
             n_bytes, word_chars, n_symbols, n_dup_lines = np.array(rows, dtype=np.int64).reshape(-1, 4).T
             yield pa.RecordBatch.from_pydict({"key": batch.column("key"), "language": batch.column("language"), "n_bytes": n_bytes, "n_words": n_words,
                                               "word_chars": word_chars, "n_symbols": n_symbols, "n_dup_lines": n_dup_lines, "n_repeat_words": repeated})
