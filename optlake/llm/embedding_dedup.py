@@ -2,6 +2,8 @@
 
 Equal vectors of a label form one class and are hashed once. In each of several
 tables, the signs of a vector's products with random directions are its bucket.
+Labels with more vectors take more directions, so that buckets stay small, and more
+tables, so that no more pairs are missed.
 Vectors that share a bucket are compared exactly, in double precision; a pair counts
 in the first table in which it meets. A large bucket is split into blocks, and each
 pair of blocks is a task group of its own, so no task holds a whole hot bucket. Tasks
@@ -10,8 +12,10 @@ return link counts and a spanning forest of the links, not the pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,38 +29,45 @@ from optlake.llm.tables import materialise, whole_groups
 
 @dataclass(frozen=True)
 class Settings:
-    """With 24 tables of 16 bits, a pair at cosine 0.98 misses all tables once in 30,000 times."""
+    """A pair at the limit ``cosine`` shares no bucket with a probability of ``missed`` at most."""
 
     cosine: float = 0.98
-    tables: int = 24
-    bits: int = 16
+    missed: float = 3.5e-5
+    least_bits: int = 16
     block: int = 1024
 
+    def hashes(self, vectors: int) -> tuple[int, int]:
+        """Tables, and bits of a bucket in each, for that many vectors of one label."""
+        bits = min(max(self.least_bits, vectors.bit_length()), 62)
+        shared = (1 - math.acos(self.cosine) / math.pi) ** bits
+        return math.ceil(math.log(self.missed) / math.log1p(-shared)), bits
 
-def hyperplanes(dimensions: int, settings: Settings) -> np.ndarray:
-    return np.random.default_rng(dimensions).standard_normal((dimensions, settings.tables * settings.bits)).astype(np.float32)
 
+@lru_cache(maxsize=4)
+def hyperplanes(dimensions: int, n: int) -> np.ndarray:
+    return np.random.default_rng(dimensions).standard_normal((dimensions, n)).astype(np.float32)
 
-def hash_vectors(classes: DataFrame, settings: Settings) -> DataFrame:
+
+def hash_vectors(classes: DataFrame, tables: int, bits: int) -> DataFrame:
     """Add ``buckets``: one bucket number for each table."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = batch.column("vector")
             sizes = np.diff(vectors.offsets.to_numpy())
             flat, starts = vectors.flatten().to_numpy(zero_copy_only=False), np.cumsum([0, *sizes])
-            out = np.zeros((len(sizes), settings.tables), dtype=np.int32)
+            out = np.zeros((len(sizes), tables), dtype=np.int64)
             for size in np.unique(sizes):
                 rows = np.flatnonzero(sizes == size)
                 own = flat[starts[rows][:, None] + np.arange(size)].astype(np.float64)
                 own /= np.abs(own).max(axis=1, keepdims=True)
-                signs = (own.astype(np.float32) @ hyperplanes(int(size), settings)) > 0
-                powers = 1 << np.arange(settings.bits)
-                out[rows] = (signs.reshape(len(rows), settings.tables, settings.bits) * powers).sum(axis=2)
-            buckets = pa.array(list(out), pa.list_(pa.int32()))
+                signs = (own.astype(np.float32) @ hyperplanes(int(size), tables * bits)) > 0
+                powers = 1 << np.arange(bits)
+                out[rows] = (signs.reshape(len(rows), tables, bits) * powers).sum(axis=2)
+            buckets = pa.array(list(out), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([*batch.columns, buckets], [*batch.schema.names, "buckets"])
 
     fields = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in classes.schema)
-    return classes.mapInArrow(hashed, f"{fields}, buckets array<int>")
+    return classes.mapInArrow(hashed, f"{fields}, buckets array<long>")
 
 
 def forest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -125,8 +136,10 @@ def link_near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: st
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"), F.col(label_col).alias("label"))
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = rows.where(F.col("label").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0))
+    largest = rows.where(F.col("label").isNotNull()).groupBy("label").count().agg(F.max("count")).first()[0] or 0
     classes = materialise(hash_vectors(
-        usable.groupBy("label", "vector").agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies")), settings), "vectors")
+        usable.groupBy("label", "vector").agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies")),
+        *settings.hashes(largest)), "vectors")
     bucket = ["label", "size", "table", "bucket"]
     placed = classes.select("class_id", "label", F.size("vector").alias("size"), F.posexplode("buckets").alias("table", "bucket"))
     blocks = placed.groupBy(*bucket).agg(F.count("*").alias("n")).where("n > 1").select(

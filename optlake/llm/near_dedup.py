@@ -11,8 +11,9 @@ Bands of lanes gather candidates. Documents with equal words form one class and
 count once. Members of a band bucket are verified against its most central one, the
 one that shares most with others, such as the text that the others were copied from.
 Where a bucket still holds several components, the documents outside its largest
-component are compared with all others inside the tasks, in blocks, which return only
-links that join components. So a group of near copies costs about one comparison a
+component are compared with all others inside the tasks, in blocks: first by signature,
+then by the texts of those that have a likely partner. Tasks return only links that join
+components. So a group of near copies costs about one comparison a
 member, and no pair that shares a bucket goes unexamined.
 """
 
@@ -153,23 +154,37 @@ def verified(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFram
     return pairs.join(a, "a").join(b, "b").where(similarity("text_a", "text_b") >= settings.similarity).select("a", "b")
 
 
-def compare_components(settings: Settings):
-    """Compare rows with role x with those of role y, and return links that join components.
+def likely_pairs(rows: pd.DataFrame, settings: Settings) -> list[tuple[float, int, int]]:
+    """Pairs (agreement, x, y) of a row with role x and one with role y that may be similar.
 
     Pairs whose signatures agree in far fewer lanes than the limit asks for (four
     standard deviations) are left out, as are pairs already joined.
     """
     least = settings.similarity - 4 * np.sqrt(settings.similarity * (1 - settings.similarity) / settings.lanes)
+    ids, codes = rows.class_id.to_numpy(), pd.factorize(rows.component)[0]
+    main = (rows.component == rows.main).to_numpy()
+    lanes = np.stack([np.frombuffer(own, np.uint8) for own in rows.lanes])
+    right, pairs = np.flatnonzero(~rows.is_x), []
+    for x in np.flatnonzero(rows.is_x):
+        open_ = right[(codes[right] != codes[x]) & (main[right] | (ids[x] < ids[right]))]
+        agree = (lanes[open_] == lanes[x]).mean(axis=1)
+        pairs += [(share, x, y) for share, y in zip(agree[agree >= least].tolist(), open_[agree >= least].tolist())]
+    return pairs
+
+
+def with_likely_partner(settings: Settings):
+    """Keep the rows of a pair of blocks that are in any likely pair."""
+    def kept(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.iloc[sorted({i for _, *pair in likely_pairs(rows, settings) for i in pair})]
 
+    return kept
+
+
+def compare_components(settings: Settings):
+    """Compare rows with role x with those of role y by their texts, and return links that join components."""
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
         ids, codes = rows.class_id.to_numpy(), pd.factorize(rows.component)[0]
-        main = (rows.component == rows.main).to_numpy()
-        lanes = np.stack([np.frombuffer(own, np.uint8) for own in rows.lanes])
-        right, pairs = np.flatnonzero(~rows.is_x), []
-        for x in np.flatnonzero(rows.is_x):
-            open_ = right[(codes[right] != codes[x]) & (main[right] | (ids[x] < ids[right]))]
-            agree = (lanes[open_] == lanes[x]).mean(axis=1)
-            pairs += [(share, x, y) for share, y in zip(agree[agree >= least].tolist(), open_[agree >= least].tolist())]
+        pairs = likely_pairs(rows, settings)
         links, root = [], list(range(int(codes.max()) + 1))
 
         def find(code: int) -> int:
@@ -207,8 +222,10 @@ def links_between_components(members: DataFrame, components: DataFrame, classes:
     kept = ["bucket", "class_id", "component", "main"]
     x = rows.where("component <> main").select(*kept, F.lit(True).alias("is_x"), own("x_blocks").alias("x_block"), every("y_blocks").alias("y_block"))
     y = rows.select(*kept, F.lit(False).alias("is_x"), own("y_blocks").alias("y_block"), every("x_blocks").alias("x_block"))
-    return (x.unionByName(y).join(classes.select("class_id", "lanes"), "class_id").join(texts, "class_id")
-            .groupBy("bucket", "x_block", "y_block").applyInPandas(compare_components(settings), "a long, b long"))
+    signed = x.unionByName(y).join(classes.select("class_id", "lanes"), "class_id")
+    pair_of_blocks = ["bucket", "x_block", "y_block"]
+    likely = materialise(signed.groupBy(*pair_of_blocks).applyInPandas(with_likely_partner(settings), signed.schema), "likely-partners")
+    return (likely.join(texts, "class_id").groupBy(*pair_of_blocks).applyInPandas(compare_components(settings), "a long, b long"))
 
 
 def group_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",

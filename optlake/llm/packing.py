@@ -2,8 +2,8 @@
 
 Documents are tokenised once. Each then looks for its best BM25 neighbour in the whole
 table: several rounds sort all documents by a few of their weighty tokens, drawn anew
-each time, and compare those that come to lie together on all their tokens. Documents
-are dealt into shards beside the best neighbour found, and each task packs its documents
+each time, and compare those that come to lie together on all their tokens. Larger
+tables take more rounds, as fewer neighbours come to lie together in each. Documents are dealt into shards beside the best neighbour found, and each task packs its documents
 in blocks of bounded size. A block has a BM25 inverted index over token ids, with
 document frequencies and lengths counted over the whole table. The longest unpacked
 rest of a document seeds a window; the index returns its unused neighbours, which fill
@@ -12,10 +12,11 @@ the window greedily. The last one is cut, and its rest waits for a later window.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -34,12 +35,17 @@ END_ID = 0
 
 @dataclass(frozen=True)
 class Settings:
-    """``rounds`` of the search over all documents compare ``compared`` documents at a time."""
+    """``rounds`` of the search over all documents compare ``compared`` documents at a time.
+
+    Every 16-fold growth in the number of such groups adds as many rounds again. Tokens
+    that more than ``rare`` documents of a group hold are compared by matrix products.
+    """
 
     window: int = 1024
     block_tokens: int = 1 << 21
     rounds: int = 4
     compared: int = 1024
+    rare: int = 16
     k1: float = 1.2
     b: float = 0.75
 
@@ -85,8 +91,8 @@ def tokenise(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(encoded, "row long, doc_id long, ids binary, terms binary, counts binary")
 
 
-def token_statistics(tokens: DataFrame, vocabulary: int) -> tuple[np.ndarray, float]:
-    """BM25 inverse document frequency of every token id, and the mean document length, over all documents."""
+def token_statistics(tokens: DataFrame, vocabulary: int) -> tuple[np.ndarray, float, int]:
+    """BM25 inverse document frequency of every token id, mean document length and number of documents."""
     kind = token_type(vocabulary)
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
@@ -103,7 +109,7 @@ def token_statistics(tokens: DataFrame, vocabulary: int) -> tuple[np.ndarray, fl
     frequency = np.zeros(vocabulary + 2, dtype=np.int64)
     frequency[counts.token.to_numpy(dtype=np.int64)] = counts.n.to_numpy(dtype=np.int64)
     length, n = frequency[-2:]
-    return np.log1p((n - frequency[:-2] + 0.5) / (frequency[:-2] + 0.5)).astype(np.float32), float(length / max(n, 1))
+    return np.log1p((n - frequency[:-2] + 0.5) / (frequency[:-2] + 0.5)).astype(np.float32), float(length / max(n, 1)), int(n)
 
 
 def bm25_weights(idf: np.ndarray, counts: np.ndarray, lengths: np.ndarray, mean_length: float, settings: Settings) -> np.ndarray:
@@ -111,6 +117,19 @@ def bm25_weights(idf: np.ndarray, counts: np.ndarray, lengths: np.ndarray, mean_
     return (idf * counts * (settings.k1 + 1) / (counts + norm)).astype(np.float32)
 
 
+def rare_scores(owner: np.ndarray, weight: np.ndarray, starts: np.ndarray, held: np.ndarray, n: int, most: int) -> np.ndarray:
+    """What tokens held by at most ``most`` documents add to the score of each pair of n documents.
+
+    Postings are sorted by token; a token has ``held`` of them from ``starts`` on.
+    """
+    rare = (held > 1) & (held <= most)
+    own = np.flatnonzero(np.repeat(rare, held))
+    times = np.repeat(held[rare], held[rare])
+    seeds, ends = np.repeat(own, times), np.cumsum(times)
+    others = np.arange(len(seeds)) - np.repeat(ends - times, times) + np.repeat(np.repeat(starts[rare], held[rare]), times)
+    return np.bincount(owner[seeds] * n + owner[others], weight[others], n * n).reshape(n, n).astype(np.float32)
+
+
 def best_of(rows: np.ndarray, terms: list[np.ndarray], counts: list[np.ndarray], idf: np.ndarray, mean_length: float,
             settings: Settings) -> tuple[np.ndarray, np.ndarray]:
     """The best BM25 neighbour of each document among the others, searched with all its tokens, and the score.
@@ -122,28 +141,45 @@ def best_of(rows: np.ndarray, terms: list[np.ndarray], counts: list[np.ndarray],
     weight = bm25_weights(idf[token], count, np.bincount(owner, count, n)[owner], mean_length, settings)
     order = np.argsort(token, kind="stable")
     owner, token, weight = owner[order], token[order], weight[order]
-    column = np.cumsum(np.concatenate([[0], token[1:] != token[:-1]]))
-    scores, width = np.zeros((n, n), dtype=np.float32), 2048
-    for first in range(0, int(column[-1]) + 1, width):
+    starts = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
+    held = np.diff(starts, append=len(token))
+    scores = rare_scores(owner, weight, starts, held, n, settings.rare)
+    common, width = held > settings.rare, 2048
+    own, columns = np.repeat(common, held), int(common.sum())
+    owner, weight, column = owner[own], weight[own], np.repeat(np.arange(columns), held[common])
+    for first in range(0, columns, width):
         part = slice(*np.searchsorted(column, [first, first + width]))
-        held = np.zeros((2, n, width), dtype=np.float32)
-        held[0, owner[part], column[part] - first] = 1
-        held[1, owner[part], column[part] - first] = weight[part]
-        scores += held[0] @ held[1].T
+        dense = np.zeros((2, n, min(width, columns - first)), dtype=np.float32)
+        dense[0, owner[part], column[part] - first] = 1
+        dense[1, owner[part], column[part] - first] = weight[part]
+        scores += dense[0] @ dense[1].T
     scores[rows[:, None] == rows] = -1
     best = scores.argmax(axis=1)
     return best, scores[np.arange(n), best]
 
 
-def best_neighbours(tokens: DataFrame, vocabulary: int, idf: np.ndarray, mean_length: float, settings: Settings) -> DataFrame:
-    """Rows (row, best): the best neighbour found for each document among all others.
+def best_neighbours(tokens: DataFrame, n: int, idf: np.ndarray, mean_length: float, settings: Settings) -> DataFrame:
+    """Rows (row, best): the best neighbour found for each of n documents among all others.
+
+    Each pass of a few rounds is written before the next starts, so that only one
+    pass's copies of the documents are on disk at a time.
+    """
+    passes = max(1, math.ceil(math.log(max(n / settings.compared, 1), 16)))
+    found = [materialise(search_pass(tokens, number, idf, mean_length, settings), "neighbours-of-pass") for number in range(passes)]
+    return (reduce(DataFrame.unionByName, found).groupBy("row").agg(F.max(F.struct("score", "best")).alias("found"))
+            .select("row", "found.best"))
+
+
+def search_pass(tokens: DataFrame, number: int, idf: np.ndarray, mean_length: float, settings: Settings) -> DataFrame:
+    """Rows (row, best, score): the best neighbour of each document in each round of a pass.
 
     Every round draws three tokens of each document, likelier the more they weigh, by
     an order of tokens that all documents share. So documents with the same weighty
     tokens often draw alike and are compared, wherever they are stored.
     """
-    kind = token_type(vocabulary)
-    numbers = np.arange(1, vocabulary * settings.rounds + 1, dtype=np.uint64)
+    vocabulary = len(idf)
+    kind, size = token_type(vocabulary), vocabulary * settings.rounds
+    numbers = np.arange(1, size + 1, dtype=np.uint64) + np.uint64(number * size)
     waits = -np.log(((mixed(numbers) >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0 ** 53).reshape(settings.rounds, vocabulary)
 
     def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,8 +216,7 @@ def best_neighbours(tokens: DataFrame, vocabulary: int, idf: np.ndarray, mean_le
 
     return (tokens.select("row", "terms", "counts").mapInArrow(drawn, "round long, key long, row long, terms binary, counts binary")
             .repartitionByRange("round", "key", "row").sortWithinPartitions("round", "key", "row").select("row", "terms", "counts")
-            .mapInArrow(compared, "row long, best long, score float")
-            .groupBy("row").agg(F.max(F.struct("score", "best")).alias("found")).select("row", "found.best"))
+            .mapInArrow(compared, "row long, best long, score float"))
 
 
 def beside_neighbours(best: DataFrame) -> DataFrame:
@@ -307,7 +342,7 @@ def pack(documents: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     tokens = materialise(tokenise(texts, tokenizer_file), "tokens")
     vocabulary = encoder(tokenizer_file).n_vocab
-    idf, mean_length = token_statistics(tokens, vocabulary)
+    idf, mean_length, n = token_statistics(tokens, vocabulary)
     kind = token_type(vocabulary)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -341,7 +376,7 @@ def pack(documents: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text
 
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                         ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
-    best = materialise(best_neighbours(tokens, vocabulary, idf, mean_length, settings), "found-neighbours")
+    best = materialise(best_neighbours(tokens, n, idf, mean_length, settings), "found-neighbours")
     placed = tokens.select("row", "doc_id", "ids").join(beside_neighbours(best), "row", "left")
     return (placed.repartitionByRange("place", "row").sortWithinPartitions("place", "row").select("doc_id", "ids")
             .mapInArrow(packed, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"))

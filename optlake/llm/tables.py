@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from optlake.session import work_folder
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -19,11 +22,17 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
     A lost executor then costs a reread of files that every executor reaches,
-    and later steps start from the stored rows instead of recomputing them.
+    and later steps start from the stored rows instead of recomputing them. Shuffle
+    files that led to the rows are freed once these are written.
     """
-    path = work_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    session = df.sparkSession
+    path, before = work_folder(session, name), session.conf.get(FREE_SHUFFLES, "false")
+    session.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        session.conf.set(FREE_SHUFFLES, before)
+    return session.read.schema(df.schema).parquet(path)
 
 
 def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:

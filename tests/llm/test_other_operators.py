@@ -61,6 +61,14 @@ def test_control_strings_survive_the_round_trip(spark):
     assert (found[2].n_turns, found[2].loss_chars) == (2, 0)
 
 
+def test_larger_labels_take_more_bits_and_miss_no_more_pairs():
+    settings = embedding_dedup.Settings()
+    shared = 1 - np.arccos(0.98) / np.pi
+    for vectors in (0, 1000, 10 ** 6, 10 ** 9, 10 ** 12):
+        tables, bits = settings.hashes(vectors)
+        assert 2 ** bits >= vectors and (1 - shared ** bits) ** tables <= settings.missed
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((12, 16))
@@ -79,8 +87,8 @@ def test_vector_links_equal_brute_force(spark):
             todo += fresh
         wanted[start] = [len(near[start]), min(reached)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
-    for block in (1024, 4):
-        found = embedding_dedup.link_near_vectors(table, settings=embedding_dedup.Settings(block=block)).collect()
+    for block, bits in ((1024, 16), (4, 16), (1024, 40)):
+        found = embedding_dedup.link_near_vectors(table, settings=embedding_dedup.Settings(block=block, least_bits=bits)).collect()
         assert {row.vec_id: [row.n_links, row.component_id] for row in found} == wanted
         assert all(row.kept == (row.vec_id == row.component_id) for row in found)
     assert embedding_dedup.link_near_vectors(table.limit(0)).count() == 0

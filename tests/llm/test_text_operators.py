@@ -183,6 +183,26 @@ def test_neighbours_from_anywhere_in_the_table_share_a_window(spark):
     assert np.mean([bool(windows[2 * pair] & windows[2 * pair + 1]) for pair in range(400)]) > 0.8
 
 
+def test_best_neighbours_in_a_group_equal_brute_force():
+    rng = np.random.default_rng(2)
+    documents = [rng.zipf(1.4, rng.integers(1, 60)) % 200 for _ in range(40)]
+    rows = np.array([*range(39), 0])
+    documents[39] = documents[0]
+    idf, mean = rng.random(200).astype(np.float32), 30.0
+    terms, counts = zip(*(np.unique(ids, return_counts=True) for ids in documents))
+
+    def score(seed, other):
+        norm = 1.2 * (0.25 + 0.75 * len(documents[other]) / mean)
+        found = dict(zip(terms[other].tolist(), counts[other].tolist()))
+        return sum(idf[t] * found[t] * 2.2 / (found[t] + norm) for t in terms[seed].tolist() if t in found)
+
+    wanted = [max(score(seed, other) for other in range(40) if rows[other] != rows[seed]) for seed in range(40)]
+    for rare in (0, 3, 100):
+        best, scores = packing.best_of(rows, list(terms), list(counts), idf, mean, packing.Settings(rare=rare))
+        assert scores == pytest.approx(wanted, rel=1e-4)
+        assert (rows[best] != rows).all()
+
+
 def test_retrieval_prefers_documents_with_the_same_rare_tokens():
     blocks = [np.array(ids, dtype="<u2") for ids in ([1, 2, 3, 900, 901], [1, 2, 3, 4, 5], [1, 900, 901, 7, 8], [1, 2, 3, 4, 6])]
     held = np.bincount(np.concatenate([np.unique(ids) for ids in blocks]), minlength=1000)
