@@ -17,27 +17,36 @@ from optlake.llm.tables import materialise, read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that score as toxic go; null and empty texts are not toxic and stay."""
     return toxicity.reject_toxic(docs, toxicity_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents go whose language is none of the learned ones, or uncertain, also those without any letter."""
     return language_id.keep_identified(docs, language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of each group of near duplicates the document with the smallest id stays."""
     return near_dedup.keep_one_of_each(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts that lose nothing stay as they are, line breaks included."""
-    kept = substring_dedup.remove_repeated(docs)
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    changed = kept.withColumn("text", text).withColumn(
-        "n_chars", F.when(F.col("n_removed") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
-    return changed.select(*docs.columns)
+    """Passages that a document with a smaller id holds go; ``n_chars``, if there, follows.
+
+    Texts that lose nothing stay as they are, line breaks included.
+    """
+    others = [name for name in docs.columns if name != "text"]
+    rows = docs.select("doc_id", "text", F.struct(*(F.col(f"`{name}`") for name in others)).alias("others"))
+    kept, cut = substring_dedup.remove_repeated(rows), F.col("n_removed") > 0
+    columns = {name: F.col(f"others.`{name}`") for name in others} | {"text": F.when(cut, F.col("kept_text")).otherwise(F.col("text"))}
+    if "n_chars" in others:
+        columns["n_chars"] = F.when(cut, F.char_length("kept_text").cast("long")).otherwise(columns["n_chars"])
+    return kept.select(*(columns[name].alias(name) for name in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pieces of all documents in training windows; a null or empty text is just its end mark."""
     return packing.pack(docs, byte_bpe_file())
 
 

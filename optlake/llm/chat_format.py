@@ -137,14 +137,14 @@ def format_turns(records: DataFrame, record_col: str, layouts=LAYOUTS) -> DataFr
     """
     added = ["turn_index", "formatted", "loss_start", "loss_chars"]
     kept = [F.col(f"`{name}`") for name in records.columns if name != record_col and name not in added]
-    turns = records.select(*kept, F.posexplode_outer(canonical_turns(F.col(record_col), layouts)).alias("turn_index", "_turn"))
-    head = F.concat(F.lit(TURN), F.replace(escape(F.col("_turn.role")), F.lit("\n"), F.lit("[n")), F.lit("\n"))
-    body = escape(F.col("_turn.text"))
+    turns = records.select(*kept, F.posexplode_outer(canonical_turns(F.col(record_col), layouts)).alias("turn_index", "formatted"))
+    head = F.concat(F.lit(TURN), F.replace(escape(F.col("formatted.role")), F.lit("\n"), F.lit("[n")), F.lit("\n"))
+    body = escape(F.col("formatted.text"))
     return turns.withColumns({
         "formatted": F.concat(head, body, F.lit(END + "\n")),
         "loss_start": F.length(head),
-        "loss_chars": F.when(F.col("_turn.role") == "assistant", F.length(body)).otherwise(0),
-    }).drop("_turn")
+        "loss_chars": F.when(F.col("formatted.role") == "assistant", F.length(body)).otherwise(0),
+    })
 
 
 def read_segment(formatted: str, loss_start: int, loss_chars: int) -> tuple[str, str, str]:

@@ -187,9 +187,6 @@ def remove_repeated(documents: DataFrame, id_col: str = "doc_id", text_col: str
         return pd.DataFrame(out, columns=["n_words", "n_removed", "kept_text"])
 
     added = ["n_words", "n_removed", "kept_text"]
-    names = [name for name in documents.columns if name not in added]
-    rows = documents.select(*(F.col(f"`{name}`") for name in names), F.col(id_col).cast("long").alias("_key"),
-                            F.col(text_col).alias("_text"))
-    return (rows.join(starts.select(F.col("doc_id").alias("_key"), F.col("starts").alias("_starts"), F.col("runs").alias("_runs")), "_key", "left")
-            .withColumn("_kept", kept("_text", "_starts", "_runs"))
-            .select(*(F.col(f"`{name}`") for name in names), *(F.col(f"_kept.{name}") for name in added)))
+    rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("row"))
+    return (rows.join(starts, "doc_id", "left").select("row", kept(F.col(f"row.`{text_col}`"), "starts", "runs").alias("kept"))
+            .select(*(F.col(f"row.`{name}`") for name in documents.columns if name not in added), "kept.*"))

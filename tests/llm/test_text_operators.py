@@ -97,6 +97,16 @@ def test_repeated_passages_equal_brute_force_whatever_the_bitmap(documents, noth
     assert substring_dedup.remove_repeated(nothing).count() == 0
 
 
+def test_passages_go_whatever_the_other_columns_are_called(spark):
+    rng = random.Random(2)
+    passage = prose(rng, 20)
+    names = ["doc_id", "row", "starts", "runs", "kept", "_key", "a.b"]
+    rows = [(i, *"uvwxyz", f"{passage} {prose(rng, 5)}") for i in (1, 2, None)]
+    kept = substring_dedup.remove_repeated(spark.createDataFrame(rows, [*names, "text"])).collect()
+    assert {row.doc_id: row.n_removed for row in kept} == {1: 0, 2: 20, None: 0}
+    assert all(row[name] == value for row in kept for name, value in zip(names[1:], "uvwxyz"))
+
+
 def brute_force_groups(rows):
     shingles = {}
     for number, text in rows:
