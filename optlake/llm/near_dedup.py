@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from optlake.llm.components import connected_components
-from optlake.llm.tables import materialise
+from optlake.llm.tables import materialise, whole_groups
 from optlake.llm.word_runs import GOLDEN, hash_runs, hash_words, mixed
 
 
@@ -154,52 +154,62 @@ def verified(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFram
     return pairs.join(a, "a").join(b, "b").where(similarity("text_a", "text_b") >= settings.similarity).select("a", "b")
 
 
-def likely_pairs(rows: pd.DataFrame, settings: Settings) -> list[tuple[float, int, int]]:
-    """Pairs (agreement, x, y) of a row with role x and one with role y that may be similar.
+PAIR_OF_BLOCKS = ["bucket", "x_block", "y_block"]
+
+
+def likely_pairs(rows: pd.DataFrame, bounds: np.ndarray, settings: Settings) -> Iterator[list[tuple[float, int, int]]]:
+    """For each pair of blocks, the pairs (agreement, x, y) of a row with role x and one with role y that may be similar.
 
     Pairs whose signatures agree in far fewer lanes than the limit asks for (four
-    standard deviations) are left out, as are pairs already joined.
+    standard deviations) are left out, as are pairs already joined. A pair that shares
+    several buckets counts in that of its first common band only.
     """
     least = settings.similarity - 4 * np.sqrt(settings.similarity * (1 - settings.similarity) / settings.lanes)
-    ids, codes = rows.class_id.to_numpy(), pd.factorize(rows.component)[0]
-    main = (rows.component == rows.main).to_numpy()
-    lanes = np.stack([np.frombuffer(own, np.uint8) for own in rows.lanes])
-    right, pairs = np.flatnonzero(~rows.is_x), []
-    for x in np.flatnonzero(rows.is_x):
-        open_ = right[(codes[right] != codes[x]) & (main[right] | (ids[x] < ids[right]))]
-        agree = (lanes[open_] == lanes[x]).mean(axis=1)
-        pairs += [(share, x, y) for share, y in zip(agree[agree >= least].tolist(), open_[agree >= least].tolist())]
-    return pairs
+    ids, components, buckets, is_x = (rows[name].to_numpy() for name in ("class_id", "component", "bucket", "is_x"))
+    main = components == rows.main.to_numpy()
+    lanes = np.frombuffer(b"".join(rows.lanes), np.uint8).reshape(len(rows), settings.lanes)
+    bands = np.concatenate(rows.bands.tolist()).reshape(len(rows), settings.bands)
+    for first, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        right, pairs = first + np.flatnonzero(~is_x[first:end]), []
+        for x in (first + np.flatnonzero(is_x[first:end])).tolist():
+            open_ = right[(components[right] != components[x]) & (main[right] | (ids[x] < ids[right]))]
+            agree = (lanes[open_] == lanes[x]).mean(axis=1)
+            open_, agree = open_[agree >= least], agree[agree >= least]
+            here = bands[x][(bands[open_] == bands[x]).argmax(axis=1)] == buckets[x]
+            pairs += [(share, x, y) for share, y in zip(agree[here].tolist(), open_[here].tolist())]
+        yield pairs
 
 
 def with_likely_partner(settings: Settings):
-    """Keep the rows of a pair of blocks that are in any likely pair."""
-    def kept(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows.iloc[sorted({i for _, *pair in likely_pairs(rows, settings) for i in pair})]
+    """Keep the rows of each pair of blocks that are in any likely pair."""
+    def kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, bounds in whole_groups(batches, PAIR_OF_BLOCKS):
+            yield rows.iloc[sorted({i for pairs in likely_pairs(rows, bounds, settings) for _, *pair in pairs for i in pair})]
 
     return kept
 
 
 def compare_components(settings: Settings):
     """Compare rows with role x with those of role y by their texts, and return links that join components."""
-    def compared(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, codes = rows.class_id.to_numpy(), pd.factorize(rows.component)[0]
-        pairs = likely_pairs(rows, settings)
-        links, root = [], list(range(int(codes.max()) + 1))
-
-        def find(code: int) -> int:
-            while root[code] != code:
-                code = root[code]
-            return code
-
-        used = sorted({i for _, *pair in pairs for i in pair})
-        known = dict(zip(used, weighted_shingles([rows.text.iloc[i] for i in used], settings)))
-        for _, x, y in sorted(pairs, reverse=True):
-            one, other = find(codes[x]), find(codes[y])
-            if one != other and probability_jaccard(*known[x], *known[y]) >= settings.similarity:
-                root[one] = other
-                links.append((ids[x], ids[y]))
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        root = {}
+
+        def find(component: int) -> int:
+            while component in root:
+                component = root[component]
+            return component
+
+        for rows, bounds in whole_groups(batches, PAIR_OF_BLOCKS):
+            ids, components, texts, links = rows.class_id.to_numpy(), rows.component.tolist(), rows.text.tolist(), []
+            for pairs in likely_pairs(rows, bounds, settings):
+                used = sorted({i for _, *pair in pairs for i in pair})
+                known = dict(zip(used, weighted_shingles([texts[i] for i in used], settings)))
+                for _, x, y in sorted(pairs, reverse=True):
+                    one, other = find(components[x]), find(components[y])
+                    if one != other and probability_jaccard(*known[x], *known[y]) >= settings.similarity:
+                        root[one] = other
+                        links.append((ids[x], ids[y]))
+            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     return compared
 
@@ -222,10 +232,10 @@ def links_between_components(members: DataFrame, components: DataFrame, classes:
     kept = ["bucket", "class_id", "component", "main"]
     x = rows.where("component <> main").select(*kept, F.lit(True).alias("is_x"), own("x_blocks").alias("x_block"), every("y_blocks").alias("y_block"))
     y = rows.select(*kept, F.lit(False).alias("is_x"), own("y_blocks").alias("y_block"), every("x_blocks").alias("x_block"))
-    signed = x.unionByName(y).join(classes.select("class_id", "lanes"), "class_id")
-    pair_of_blocks = ["bucket", "x_block", "y_block"]
-    likely = materialise(signed.groupBy(*pair_of_blocks).applyInPandas(with_likely_partner(settings), signed.schema), "likely-partners")
-    return (likely.join(texts, "class_id").groupBy(*pair_of_blocks).applyInPandas(compare_components(settings), "a long, b long"))
+    signed = x.unionByName(y).join(classes.select("class_id", "lanes", "bands"), "class_id")
+    by_blocks = lambda rows: rows.repartition(*PAIR_OF_BLOCKS).sortWithinPartitions(*PAIR_OF_BLOCKS)
+    likely = materialise(by_blocks(signed).mapInPandas(with_likely_partner(settings), signed.schema), "likely-partners")
+    return by_blocks(likely.join(texts, "class_id")).mapInPandas(compare_components(settings), "a long, b long")
 
 
 def group_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
