@@ -30,7 +30,7 @@ from optlake.llm.url_filter import ALLOW, BLOCK, Rule
 URL_RULES = [
     Rule("org", "/", ALLOW),
     Rule("example.org", "/es/", BLOCK),
-    Rule("example.org", "/en/1", ALLOW),
+    Rule("example.org", "/en/1", BLOCK),
     Rule("com", "/fr/", ALLOW),
     Rule("com", "/de/", BLOCK),
 ]
