@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 LEAST_STRIKES = 5
 LEAST_SIGMA, MOST_SIGMA = 0.01, 2.0
 REFINED = 6
+MOST_CELLS = 1_000_000
 PARAMETERS = ["a", "b", "rho", "m", "sigma", "rmse"]
 
 
@@ -18,60 +19,91 @@ def smile_variance(k, a, b, rho, m, sigma):
     return a + b * (rho * (k - m) + np.sqrt((k - m) ** 2 + sigma ** 2))
 
 
-def _line(basis: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Least squares of a + b * basis with a and b at least 0, for each row of ``basis``."""
-    centred = basis - basis.mean(axis=1, keepdims=True)
-    b = np.maximum((centred @ v) / np.maximum((centred ** 2).sum(axis=1), 1e-300), 0)
-    a = v.mean() - b * basis.mean(axis=1)
-    through_zero = np.maximum(basis @ v, 0) / np.maximum((basis ** 2).sum(axis=1), 1e-300)
-    return np.where(a < 0, 0.0, a), np.where(a < 0, through_zero, b)
+def _best_wings(k: np.ndarray, v: np.ndarray, m: np.ndarray, sigma: np.ndarray) -> np.ndarray:
+    """Rows (squared error, a, b, rho) of the best allowed smile for every m and sigma."""
+    size = max(1, MOST_CELLS // len(k))
+    return np.concatenate([_wings(k, v, m[at:at + size], sigma[at:at + size]) for at in range(0, len(m), size)])
 
 
-def _best_wings(k: np.ndarray, v: np.ndarray, m: np.ndarray, sigma: np.ndarray) -> np.ndarray:
-    """Rows (squared error, a, b, rho) of the best allowed smile for every m and sigma.
+def _wings(k: np.ndarray, v: np.ndarray, m: np.ndarray, sigma: np.ndarray) -> np.ndarray:
+    """``_best_wings`` for as many pairs as fit into memory at once.
+
+    With m and sigma fixed a smile is a sum of three curves: level, k - m and the root r. In
+    an orthonormal basis of these, each curve and the points' nearest smile have three
+    coordinates, so every further comparison costs the same for any number of points.
 
-    With these two fixed the error is convex in the others. So the best smile is either
-    the free least-squares fit, or it lies on the edge of what is allowed: a flat wing
-    (rho is 1 or -1), or a variance that touches zero.
+    The error is convex in a, b and rho. So the best smile is either the free least-squares
+    fit, or it lies on the edge of what is allowed: a flat wing (rho is 1 or -1), or a
+    variance that touches zero.
     """
-    x = k - m[:, None]
-    r = np.sqrt(x ** 2 + sigma[:, None] ** 2)
-    fits = []
-
-    def add(a, b, rho):
-        with np.errstate(invalid="ignore"):
-            error = ((a[:, None] + b[:, None] * (rho[:, None] * x + r) - v) ** 2).sum(axis=1)
-            allowed = (b >= 0) & (np.abs(rho) <= 1) & (a + b * sigma * np.sqrt(np.maximum(1 - rho ** 2, 0)) >= -1e-15)
-        fits.append(np.stack([np.where(allowed, error, np.inf), a, b, rho], axis=1))
-
-    a, slope, b = (np.linalg.pinv(np.stack([np.ones_like(x), x, r], axis=2)) @ v).T
-    add(a, b, np.divide(slope, b, out=np.full_like(b, np.inf), where=b > 0))
-    for side in (-1.0, 1.0):
-        add(*_line(r + side * x, v), np.full(len(m), side))
-    centre, step = np.zeros(len(m)), 1.0
-    for _ in range(8):
-        found = []
-        for rho in (np.clip(centre + step * place, -1, 1) for place in np.linspace(-1, 1, 9)):
-            lift = sigma * np.sqrt(1 - rho ** 2)
-            touching = rho[:, None] * x + r - lift[:, None]
-            b = np.maximum(touching @ v, 0) / np.maximum((touching ** 2).sum(axis=1), 1e-300)
-            found.append(np.stack([((b[:, None] * touching - v) ** 2).sum(axis=1), -b * lift, b, rho], axis=1))
-        found = np.array(found)
-        best = found[found[:, :, 0].argmin(axis=0), np.arange(len(m))]
-        centre, step = best[:, 3], step / 3
-    fits.append(best)
-    fits = np.array(fits)
-    return fits[fits[:, :, 0].argmin(axis=0), np.arange(len(m))]
+    root, spread, level = np.sqrt(len(k)), k - k.mean(), v.mean()
+    width = np.sqrt(spread @ spread)
+    line = spread / width
+    tilt = v @ line
+    bent = v - level - tilt * line
+    r = np.sqrt((k - m[:, None]) ** 2 + sigma[:, None] ** 2)
+    mean_x, mean_r = k.mean() - m, r.mean(axis=1)
+    r -= mean_r[:, None]
+    slant = r @ line
+    r -= slant[:, None] * line
+    curve = np.sqrt((r ** 2).sum(axis=1))
+    r /= np.where(curve > 1e-13 * root * mean_r, curve, np.inf)[:, None]
+    bend = r @ bent
+    rest = ((bent - bend[:, None] * r) ** 2).sum(axis=1)
+    points = np.stack([np.full(len(m), root * level), np.full(len(m), tilt), bend])
+    one, x, wings = (np.stack(np.broadcast_arrays(*parts, m)[:3]) for parts in (
+        (root, 0.0, 0.0), (root * mean_x, width, 0.0), (root * mean_r, slant, curve)))
+
+    b = np.divide(bend, curve, out=np.zeros(len(m)), where=curve > 0)
+    slope = (tilt - slant * b) / width
+    a = level - slope * mean_x - b * mean_r
+    allowed = (b > 0) & (np.abs(slope) <= b) & (a + sigma * np.sqrt(np.maximum(b ** 2 - slope ** 2, 0)) >= 0)
+    best = np.stack([np.where(allowed, rest, np.inf), a, b, np.divide(slope, b, out=np.zeros(len(m)), where=allowed)], axis=1)
+    edge = np.flatnonzero(~allowed)
+    if len(edge):
+        best[edge] = _on_the_edge(points[:, edge], one[:, edge], x[:, edge], wings[:, edge], sigma[edge])
+        best[edge, 0] += rest[edge]
+    return best
+
+
+def _on_the_edge(points: np.ndarray, one: np.ndarray, x: np.ndarray, wings: np.ndarray, sigma: np.ndarray) -> np.ndarray:
+    """The best smiles with a flat wing or a variance that touches zero, from coordinates of all curves."""
+    def share(curve):
+        return np.maximum((curve * points[:, None]).sum(axis=0), 0) / np.maximum((curve ** 2).sum(axis=0), 1e-300)
+
+    def error(a, b, curve):
+        return ((a * one[:, None] + b * curve - points[:, None]) ** 2).sum(axis=0)
+
+    sides = np.array([[-1.0], [1.0]])
+    flat = wings[:, None] + sides * x[:, None]
+    b = np.maximum((flat[1:] * points[1:, None]).sum(axis=0), 0) / np.maximum((flat[1:] ** 2).sum(axis=0), 1e-300)
+    a = (points[0] - b * flat[0]) / one[0]
+    a, b = np.where(a < 0, 0.0, a), np.where(a < 0, share(flat), b)
+    found = [np.stack([error(a, b, flat), a, b, np.broadcast_to(sides, a.shape)])]
+    # rho is the cosine of an angle, in which the error is smooth up to the flat wings.
+    angle, step = np.full(len(sigma), np.pi / 2), np.pi / 2
+    for _ in range(10):
+        angles = np.clip(angle + step * np.linspace(-1, 1, 9)[:, None], 0, np.pi)
+        rho, lift = np.cos(angles), sigma * np.sin(angles)
+        touching = rho * x[:, None] + wings[:, None] - lift * one[:, None]
+        b = share(touching)
+        errors = error(0.0, b, touching)
+        angle, step = angles[errors.argmin(axis=0), np.arange(len(sigma))], step / 3
+    found = np.concatenate([*found, np.stack([errors, -b * lift, b, rho])], axis=1)
+    return found[:, found[0].argmin(axis=0), np.arange(len(sigma))].T
 
 
 def fit_smile(k: np.ndarray, v: np.ndarray, starts: int = 12, rounds: int = 12) -> dict[str, float]:
     """Parameters of the smile with the least squared error at the points (k, v).
 
-    A grid over m and sigma, with every point and middle between points as m, finds the m to
-    start from; around each, ever finer grids follow the best one.
+    A grid over m and sigma, with points and middles between points as m, finds the m to
+    start from; around each, ever finer grids follow the best one. Places much closer than
+    the least sigma give nearly the same smiles, so one of them stands for all.
     """
     own = np.unique(k)
     places = np.unique(np.concatenate([own, (own[1:] + own[:-1]) / 2, np.linspace(own[0], own[-1], 25)]))
+    if own[-1] - own[0] > LEAST_SIGMA:
+        places = places[np.unique(np.floor(places / (LEAST_SIGMA / 4)), return_index=True)[1]]
     widths = np.log(np.geomspace(LEAST_SIGMA, MOST_SIGMA, 20))
     m, width = (grid.ravel() for grid in np.meshgrid(places, widths))
     errors = _best_wings(k, v, m, np.exp(width))[:, 0].reshape(len(widths), -1)
@@ -86,38 +118,46 @@ def fit_smile(k: np.ndarray, v: np.ndarray, starts: int = 12, rounds: int = 12)
         best = np.arange(len(m)), errors.argmin(axis=1)
         m, width, step_m, step_width = grid_m[best], grid_width[best], step_m * 0.7, step_width * 0.7
     order = np.argsort(errors[best])[:REFINED]
-    found = [_descend(k, v, m[place], width[place]) for place in order]
-    error, m, width, (a, b, rho) = min(found, key=lambda fit: fit[0])
-    return {"a": a, "b": b, "rho": rho, "m": m, "sigma": float(np.clip(np.exp(width), LEAST_SIGMA, MOST_SIGMA)), "rmse": float(np.sqrt(error / len(k)))}
+    m, width, (_, a, b, rho) = _descend(k, v, np.stack([m, width], axis=1)[order])
+    sigma = np.clip(np.exp(width), LEAST_SIGMA, MOST_SIGMA)
+    rmse = np.sqrt(((smile_variance(k, a, b, rho, m, sigma) - v) ** 2).mean())
+    return {name: float(value) for name, value in zip(PARAMETERS, (a, b, rho, m, sigma, rmse))}
 
 
-def _descend(k: np.ndarray, v: np.ndarray, m: float, width: float, rounds: int = 40) -> tuple[float, float, float, np.ndarray]:
-    """Follow the error downhill in m and log sigma together, with damped Gauss-Newton steps.
+def _descend(k: np.ndarray, v: np.ndarray, at: np.ndarray, rounds: int = 40) -> tuple[float, float, np.ndarray]:
+    """Follow the error downhill from each row (m, log sigma) of ``at``, with damped Gauss-Newton steps; the best end.
 
     The best pairs often lie along a narrow, slanted valley, which a grid hardly follows.
     """
-    low, high, small, damping = np.array([k.min(), np.log(LEAST_SIGMA)]), np.array([k.max(), np.log(MOST_SIGMA)]), 1e-6, 1e-3
+    low, high, small = np.array([k.min(), np.log(LEAST_SIGMA)]), np.array([k.max(), np.log(MOST_SIGMA)]), 1e-6
+    factors = 10.0 ** np.arange(-2, 5)
 
-    def fit(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        sigma = np.exp(places[:, 1])
-        best = _best_wings(k, v, places[:, 0], sigma)
-        return best, np.array([smile_variance(k, *wings, *place) for wings, place in zip(best[:, 1:], zip(places[:, 0], sigma))]) - v
+    def fit(places: np.ndarray) -> np.ndarray:
+        return _best_wings(k, v, places[..., 0].ravel(), np.exp(places[..., 1].ravel())).reshape(*places.shape[:-1], 4)
 
-    at = np.array([m, width])
+    at, damping = at.copy(), np.full(len(at), 1e-3)
+    best, going = fit(at), np.arange(len(at))
     for _ in range(rounds):
-        steps = np.where(at + small > high, -small, small)
-        best, apart = fit(at + np.array([[0, 0], [steps[0], 0], [0, steps[1]]]))
-        slopes = (apart[1:] - apart[0]) / steps[:, None]
-        curve = slopes @ slopes.T
-        tries = np.array([np.linalg.solve(curve + own * np.diag(np.diag(curve) + 1e-12), -slopes @ apart[0]) for own in damping * 10.0 ** np.arange(-2, 5)])
-        tries = np.clip(at + tries, low, high)
-        errors = fit(tries)[0][:, 0]
-        chosen = errors.argmin()
-        if errors[chosen] >= best[0, 0]:
+        here = at[going]
+        steps = np.where(here + small > high, -small, small)
+        beside = here[:, None] + np.array([[0, 0], [1, 0], [0, 1]]) * steps[:, None]
+        a, b, rho = np.moveaxis(fit(beside)[..., 1:, None], 2, 0)
+        apart = smile_variance(k, a, b, rho, beside[..., :1], np.exp(beside[..., 1:])) - v
+        slopes = (apart[:, 1:] - apart[:, :1]) / steps[:, :, None]
+        curve, pull = slopes @ slopes.transpose(0, 2, 1), slopes @ apart[:, 0, :, None]
+        own = (np.diagonal(curve, axis1=1, axis2=2) + 1e-12)[:, None, :, None] * np.eye(2)
+        tries = np.linalg.solve(curve[:, None] + (damping[going, None] * factors)[..., None, None] * own, -pull[:, None])[..., 0]
+        tries = np.clip(here[:, None] + tries, low, high)
+        fits = fit(tries)
+        chosen = np.arange(len(going)), fits[..., 0].argmin(axis=1)
+        better = fits[chosen][:, 0] < best[going, 0] * (1 - 1e-9)
+        damping[going] = np.maximum(damping[going] * factors[chosen[1]], 1e-10)
+        going = going[better]
+        if not len(going):
             break
-        at, damping = tries[chosen], max(damping * 10.0 ** (chosen - 2.0), 1e-12)
-    best, _ = fit(at[None])
-    return best[0, 0], at[0], at[1], best[0, 1:]
+        at[going], best[going] = tries[chosen][better], fits[chosen][better]
+    end = best[:, 0].argmin()
+    return at[end, 0], at[end, 1], best[end]
 
 
 def fitted_volatility_smile(surface: DataFrame) -> DataFrame:
@@ -125,7 +165,8 @@ def fitted_volatility_smile(surface: DataFrame) -> DataFrame:
 
     Points are ``implied_volatility_surface`` rows with a volatility; k is the logarithm of
     strike over underlying price. With fewer than five distinct strikes the parameters are
-    NULL. An expiry has at most a few hundred strikes, so a task fits it as a whole.
+    NULL. An expiry has at most a few thousand strikes, so a task fits it as a whole. Points are
+    small but costly to fit: a fixed number of partitions keeps them from being merged into few tasks.
     """
     market = ["underlying_market", "expiration_timestamp"]
 
@@ -136,5 +177,6 @@ def fitted_volatility_smile(surface: DataFrame) -> DataFrame:
         return pd.DataFrame([out])
 
     points = surface.where(F.col("implied_volatility").isNotNull()).select(*market, "strike", "underlying_price", "implied_volatility")
-    return points.groupBy(*market).applyInPandas(
+    tasks = int(surface.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return points.repartition(tasks, *market).groupBy(*market).applyInPandas(
         fitted, "underlying_market string, expiration_timestamp timestamp, points long, " + ", ".join(f"{name} double" for name in PARAMETERS))

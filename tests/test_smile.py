@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from optlake.operators.smile import fit_smile, fitted_volatility_smile, smile_variance
 from tests.conftest import ts
@@ -48,3 +49,17 @@ def test_few_strikes_give_no_parameters(spark):
     surface = spark.createDataFrame(rows, "underlying_market string, expiration_timestamp timestamp, strike double, underlying_price double, implied_volatility double")
     found = {row.underlying_market: (row.points, row.sigma is None, row.rmse) for row in fitted_volatility_smile(surface).collect()}
     assert found == {"btc_usd": (6, False, pytest.approx(0, abs=1e-4)), "eth_usd": (5, True, None)}
+
+
+def test_an_expiry_may_have_thousands_of_strikes():
+    k, rng = np.linspace(-1, 1, 20_000), np.random.default_rng(3)
+    noise = 0.01 * rng.normal(size=len(k))
+    found = fit_smile(k, smile_variance(k, 0.1, 0.4, -0.3, 0.05, 0.2) + noise)
+    assert found["rmse"] <= np.sqrt((noise ** 2).mean())
+
+
+def test_expiries_are_fitted_in_several_tasks(spark):
+    rows = [(f"coin{coin}_usd", ts("2024-06-28"), 80.0 + 10 * strike, 100.0, 0.5) for coin in range(40) for strike in range(5)]
+    surface = spark.createDataFrame(rows, "underlying_market string, expiration_timestamp timestamp, strike double, underlying_price double, implied_volatility double")
+    found = fitted_volatility_smile(surface).withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 40 and len({row.task for row in found}) > 1
