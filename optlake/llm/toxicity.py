@@ -15,7 +15,6 @@ labelled texts.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import product
@@ -26,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from optlake.llm.tables import materialise
+
 # Words of the closed classes in English, German, French and Spanish.
 TARGETS = """you your yourself he she they him her them his their people everyone
 du dich dir dein deine ihr euch sie er ihn ihm leute
@@ -164,39 +165,66 @@ def features(text: str | None, lexicon: dict[str, tuple[int, float]]) -> tuple[f
     return (1.0, min(max(weights), 3.0), float(np.log1p(sum(weights)))) if weights else (1.0, 0.0, 0.0)
 
 
-def distinct_enough(texts: list[str]) -> list[int]:
+def marked(texts: pd.Series) -> pd.DataFrame:
+    """A hash of each text, and its smallest 5-word run in three different hash orders."""
+    marks = []
+    for text in texts:
+        words = text.lower().split()
+        runs = pd.util.hash_array(np.array([" ".join(words[j:j + 5]) for j in range(max(1, len(words) - 4))], dtype=object))
+        marks.append([(runs * np.uint64(odd)).min().view(np.int64) for odd in (1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)])
+    return pd.DataFrame({"place": pd.util.hash_pandas_object(texts, index=False).to_numpy().view(np.int64), "marks": marks})
+
+
+def distinct_words(texts: pd.Series) -> pd.Series:
+    return pd.Series([list(set(TOKENS.findall(text.lower())) - CLAUSE_ENDS) for text in texts])
+
+
+def distinct_enough(marks: list[tuple[int, int, int]]) -> list[int]:
     """Positions of texts that share no smallest 5-word run with an earlier one.
 
-    Three different hash orders are compared, so a group of near copies leaves
-    only a few members and its rare words don't look like a corpus-wide habit.
+    So a group of near copies leaves only a few members and its rare words don't
+    look like a corpus-wide habit.
     """
     seen, kept = set(), []
-    for i, text in enumerate(texts):
-        words = text.lower().split()
-        runs = pd.util.hash_array(np.array([" ".join(words[j:j + 5]) for j in range(max(1, len(words) - 4))], dtype=object))
-        marks = {(k, int((runs * np.uint64(odd)).min())) for k, odd in enumerate((1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))}
-        if not marks & seen:
+    for i, own in enumerate(marks):
+        own = set(enumerate(own))
+        if not own & seen:
             kept.append(i)
-        seen |= marks
+        seen |= own
     return kept
 
 
-def fit_sample(sample: pd.DataFrame, settings: Training = Training()) -> ToxicityModel:
-    """Learn insults and calibration from labelled texts (columns text, toxic)."""
-    texts, labels = sample.text.tolist(), sample.toxic.to_numpy() == 1
-    counts = {True: Counter(), False: Counter()}
-    kept = distinct_enough(texts)
-    for i in kept:
-        counts[bool(labels[i])].update({token for token in TOKENS.findall(texts[i].lower()) if token not in CLAUSE_ENDS})
-    toxic, clean = max(1, int(labels[kept].sum())), max(1, int((~labels[kept]).sum()))
+def in_order(rows: DataFrame) -> pd.DataFrame:
+    """The rows at the driver, sorted by place (as a number without sign) and label."""
+    found = rows.toPandas()
+    return found.assign(order=found.place.to_numpy().view(np.uint64)).sort_values(["order", "toxic"]).reset_index(drop=True)
+
+
+def fit_sample(sample: DataFrame, settings: Training = Training()) -> ToxicityModel:
+    """Learn insults and calibration from distinct labelled texts (columns text, toxic).
+
+    Only hashes, counts of words and features come to the driver, never the texts.
+    """
+    placed = materialise(sample.withColumn("found", pandas_udf(marked, "place long, marks array<long>")("text")).select("text", "toxic", "found.*"), "labelled-texts")
+    known = in_order(placed.select("place", "toxic", "marks"))
+    kept = known.iloc[distinct_enough(known.marks.tolist())]
+    toxic, clean = max(1, int((kept.toxic == 1).sum())), max(1, int((kept.toxic != 1).sum()))
+    chosen = sample.sparkSession.createDataFrame(kept[["place", "toxic"]], "place long, toxic int")
+    words = placed.join(F.broadcast(chosen), ["place", "toxic"]).select("toxic", F.explode(pandas_udf(distinct_words, "array<string>")("text")).alias("word"))
+    counts = words.groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") != 1).alias("clean"))
     insults = {}
-    for word, n in counts[True].items():
-        odds = np.log((n + 0.5) / (toxic + 1)) - np.log((counts[False][word] + 0.5) / (clean + 1))
-        if n >= settings.least_documents and odds >= settings.least_log_odds:
+    for word, n, others in counts.where(F.col("toxic") >= settings.least_documents).collect():
+        odds = np.log((n + 0.5) / (toxic + 1)) - np.log((others + 0.5) / (clean + 1))
+        if odds >= settings.least_log_odds:
             insults[word] = float(min(odds, 6.0) / 3)
-    model = ToxicityModel(insults)
-    lexicon = model.lexicon()
-    rows, truth = np.array([features(text, lexicon) for text in texts]), labels.astype(float)
+    lexicon = ToxicityModel(insults).lexicon()
+
+    @pandas_udf("array<double>")
+    def measured(texts: pd.Series) -> pd.Series:
+        return pd.Series([features(text, lexicon) for text in texts])
+
+    found = in_order(placed.select("place", "toxic", measured("text").alias("features")))
+    rows, truth = np.array(found.features.tolist()), (found.toxic == 1).to_numpy(dtype=float)
     # Newton's method on the log loss with a small ridge.
     weights = np.zeros(rows.shape[1])
     for _ in range(25):
@@ -228,11 +256,8 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     if not n:
         return ToxicityModel()
     share = min(1_000_000, int(1_000_000 * settings.max_documents / n))
-    sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).toPandas().drop_duplicates()
-    if sample.empty:
-        return ToxicityModel()
-    order = pd.util.hash_pandas_object(sample.text, index=False)
-    return fit_sample(sample.assign(order=order).sort_values(["order", "toxic"]).reset_index(drop=True), settings)
+    sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).distinct()
+    return ToxicityModel() if sample.isEmpty() else fit_sample(sample, settings)
 
 
 def score(text: Column | str, model: ToxicityModel) -> Column:

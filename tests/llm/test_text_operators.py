@@ -297,3 +297,13 @@ def test_packing_takes_a_million_blanks(spark):
     assert ids.tolist() == Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
     pieces = packing.pack(spark.createDataFrame([(1, text), (2, "a b")], "doc_id long, text string"), TOKENIZER)
     assert {row.doc_id: row.n for row in pieces.groupBy("doc_id").agg({"length": "sum"}).toDF("doc_id", "n").collect()} == {1: len(ids) + 1, 2: 3}
+
+
+def test_toxicity_is_learned_without_texts_at_the_driver(spark, monkeypatch):
+    # Made up for the test.
+    rows = [(f"you are a blorf number {i} of all that came here", 1) for i in range(30)] + [(f"the weather of day {i} was mild and dry", 0) for i in range(30)]
+    labelled, seen = spark.createDataFrame(rows, "text string, toxic int"), []
+    fetch = type(labelled).toPandas
+    monkeypatch.setattr(type(labelled), "toPandas", lambda table: seen.append(table.columns) or fetch(table))
+    assert "blorf" in toxicity.train(labelled).insults
+    assert seen and not any("text" in columns for columns in seen)
