@@ -27,6 +27,7 @@ from optlake.llm.word_runs import hash_runs, hash_words, mixed
 
 BLANKS, SYMBOLS = b" \t\n\x0b\f\r", b"#*$%&|<>"
 BYTES_AT_ONCE = 1 << 20
+LOOKUPS_AT_ONCE = 1 << 14
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -165,20 +166,45 @@ def shards(model: DataFrame, settings: Settings) -> Iterator[tuple[np.ndarray, n
         yield hashes[order], table["log_p"].to_numpy()[order]
 
 
+class Places:
+    """Finds numbers among sorted 64-bit hashes.
+
+    The numbers' range is cut into equal parts that hold a few hashes each, so that a search
+    takes few steps however many hashes there are.
+    """
+
+    def __init__(self, hashes: np.ndarray):
+        bits = max(len(hashes).bit_length() - 2, 1)
+        self.hashes, self.shift = hashes, np.uint64(64 - bits)
+        self.bounds = np.searchsorted(hashes, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+        self.steps = int(np.diff(self.bounds, append=len(hashes)).max()).bit_length()
+
+    def of(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of each number that is there; other numbers get the place of some other hash."""
+        last = len(self.hashes) - 1
+        at = np.minimum(self.bounds[wanted >> self.shift], last)
+        for step in reversed(range(self.steps)):
+            ahead = np.minimum(at + (1 << step), last)
+            at = np.where(self.hashes[ahead] <= wanted, ahead, at)
+        return at
+
+
 def log_likelihoods(texts: DataFrame, shard: tuple[np.ndarray, np.ndarray], order: int) -> DataFrame:
     """Rows (key, log_p): for each text, what the runs in the shard add to its log-likelihood."""
-    shared = texts.sparkSession.sparkContext.broadcast(shard)
+    shared = texts.sparkSession.sparkContext.broadcast((Places(shard[0]), shard[1]))
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, log_p = shared.value
+        places, log_p = shared.value
         for batch in batches:
-            total = np.zeros(batch.num_rows)
-            for runs, owners, languages in by_language(batch, order):
-                held, place = np.unique(runs, return_inverse=True)
-                wanted = hashed(languages[(held >> np.uint64(48)).astype(np.int64)], held & np.uint64((1 << 48) - 1))
-                at = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
-                found = np.where(hashes[at] == wanted, log_p[at], 0).astype(np.float64)
-                total += np.bincount(owners, found[place], len(total))
+            total, languages = np.zeros(batch.num_rows), mixed(batch.column("language").to_numpy().view(np.uint64))
+            for runs, owners in byte_runs(texts_of(batch), order):
+                found = np.empty(len(runs))
+                for first in range(0, len(runs), LOOKUPS_AT_ONCE):
+                    part = slice(first, first + LOOKUPS_AT_ONCE)
+                    wanted = mixed(languages[owners[part]] + runs[part])
+                    at = places.of(wanted)
+                    found[part] = np.where(places.hashes[at] == wanted, log_p[at], 0)
+                total += np.bincount(owners, found, len(total))
             yield pa.RecordBatch.from_pydict({"key": batch.column("key"), "log_p": total})
 
     return texts.mapInArrow(summed, "key binary, log_p double")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from optlake.llm import perplexity
-from optlake.llm.perplexity import Settings, judge
+from optlake.llm.perplexity import Places, Settings, judge
 
 DOCUMENTS = "doc_id long, text string, lang string, kept int"
 
@@ -82,3 +82,14 @@ def test_bands_reject_both_sides_in_each_language(spark):
     rows += [(100, noise, "en", 0), (100, " ".join(prose["en"][0]), "de", 0), (100, " ".join(f"{'a' * n}" for n in range(1, 120)), "en", 0)]
     found = judge(spark.createDataFrame(rows, DOCUMENTS)).groupBy("doc_id").agg({"kept": "max"}).toDF("doc_id", "kept").collect()
     assert {row.doc_id: row.kept for row in found} == {**dict.fromkeys(range(60), True), 100: False}
+
+
+def test_every_hash_is_found_in_few_steps():
+    rng = np.random.default_rng(4)
+    spread = np.unique(rng.integers(0, 1 << 64, 100_000, dtype=np.uint64))
+    for hashes in (spread, spread[:1], np.array([0, 1, 2, 3, (1 << 64) - 1], dtype=np.uint64)):
+        places = Places(hashes)
+        assert (places.of(hashes) == np.arange(len(hashes))).all()
+        others = rng.integers(0, 1 << 64, 1000, dtype=np.uint64)
+        assert ((hashes[places.of(others)] == others) == np.isin(others, hashes)).all()
+    assert Places(spread).steps <= 5
