@@ -3,18 +3,21 @@
 Documents are tokenised once. Each then looks for its best BM25 neighbour in the whole
 table: several rounds sort all documents by a few of their weighty tokens, drawn anew
 each time, and compare those that come to lie together on all their tokens. Larger
-tables take more rounds, as fewer neighbours come to lie together in each. Documents are dealt into shards beside the best neighbour found, and each task packs its documents
-in blocks of bounded size. A block has a BM25 inverted index over token ids, with
-document frequencies and lengths counted over the whole table. The longest unpacked
-rest of a document seeds a window; the index returns its unused neighbours, which fill
-the window greedily. The last one is cut, and its rest waits for a later window.
+tables take more rounds, as fewer neighbours come to lie together in each. Documents are
+dealt into shards beside the best neighbour found, and each task packs its documents in
+blocks of bounded size. A block has a BM25 index over token ids, with document
+frequencies and lengths counted over the whole table. The longest unpacked rest of a
+document seeds a window; the index returns its unused neighbours, which fill the window
+greedily. The last one is cut, and its rest waits for a later window. All this needs only
+how often a document holds each token; the tokens themselves are cut last, where they
+are stored together with their document.
 """
 
 from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, reduce
 
@@ -26,11 +29,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from optlake.llm.bpe import SPLIT_PATTERN, codec
+from optlake.llm.bpe import codec
 from optlake.llm.tables import materialise
 from optlake.llm.word_runs import mixed
 
 END_ID = 0
+# Cuts texts like the vocabulary family's pattern; without backtracking, which is faster.
+SPLIT_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+DOCUMENTS_AT_ONCE = 128
+SCORES_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -71,6 +78,21 @@ def token_type(vocabulary: int) -> str:
     return "<u2" if vocabulary <= 1 << 16 else "<u4"
 
 
+def distinct(numbers: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """The distinct numbers, sorted, and how often each occurs, in as few bytes as the largest count needs."""
+    ordered = np.sort(numbers, kind="stable")
+    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    counts = np.diff(first, append=len(ordered))
+    return ordered[first], counts.astype(np.min_scalar_type(counts.max())).tobytes()
+
+
+def term_counts(batch: pa.RecordBatch, kind: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct tokens of each document and how often it holds them."""
+    for terms, counts in zip(batch.column("terms").to_pylist(), batch.column("counts").to_pylist()):
+        held = np.frombuffer(terms, dtype=kind)
+        yield held, np.frombuffer(counts, dtype=f"<u{len(counts) // len(held)}").astype("<u4")
+
+
 def tokenise(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """Rows (row, doc_id, ids, terms, counts): row is unique, ids end with id 0, terms are the distinct ids."""
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,10 +101,10 @@ def tokenise(documents: DataFrame, tokenizer_file: str) -> DataFrame:
             ids, terms, counts = [], [], []
             for text in batch.column("text").to_pylist():
                 numbers = np.append(token_ids(text or "", tokenizer_file), END_ID).astype(kind)
-                held, n = np.unique(numbers, return_counts=True)
+                held, n = distinct(numbers)
                 ids.append(numbers.tobytes())
                 terms.append(held.tobytes())
-                counts.append(n.astype("<u4").tobytes())
+                counts.append(n)
             yield pa.RecordBatch.from_pydict({
                 "row": pa.array(np.arange(row, row + len(ids))), "doc_id": batch.column("doc_id"), "ids": pa.array(ids, pa.binary()),
                 "terms": pa.array(terms, pa.binary()), "counts": pa.array(counts, pa.binary())})
@@ -98,9 +120,9 @@ def token_statistics(tokens: DataFrame, vocabulary: int) -> tuple[np.ndarray, fl
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         held, length, n = np.zeros(vocabulary, dtype=np.int64), 0, 0
         for batch in batches:
-            for terms, counts in zip(batch.column("terms"), batch.column("counts")):
-                held[np.frombuffer(terms.as_buffer(), dtype=kind)] += 1
-                length, n = length + int(np.frombuffer(counts.as_buffer(), "<u4").sum()), n + 1
+            for terms, counts in term_counts(batch, kind):
+                held[terms] += 1
+                length, n = length + int(counts.sum()), n + 1
         present = np.flatnonzero(held)
         yield pa.RecordBatch.from_pydict({"token": np.concatenate([present, [-2, -1]]),
                                           "n": np.concatenate([held[present], [length, n]]).astype(np.int64)})
@@ -170,6 +192,24 @@ def best_neighbours(tokens: DataFrame, n: int, idf: np.ndarray, mean_length: flo
             .select("row", "found.best"))
 
 
+def draw(terms: Sequence[np.ndarray], counts: Sequence[np.ndarray], waits: np.ndarray, idf: np.ndarray, mean_length: float,
+         settings: Settings) -> np.ndarray:
+    """A key for each document and round: the three tokens whose waits, divided by their weights, are shortest."""
+    sizes = np.array([len(held) for held in terms])
+    starts, token, count = np.cumsum(sizes) - sizes, np.concatenate(terms), np.concatenate(counts)
+    weight = bm25_weights(idf[token], count, np.repeat(np.add.reduceat(count, starts, dtype=np.int64), sizes), mean_length, settings)
+    keys = np.zeros((len(terms), len(waits)), dtype=np.int64)
+    for number, wait in enumerate(waits):
+        times = wait[token] / weight
+        for shift in (40, 20, 0):
+            least = np.minimum.reduceat(times, starts)
+            places = np.flatnonzero(times == np.repeat(least, sizes))
+            first = places[np.searchsorted(places, starts)]
+            keys[:, number] |= np.where(np.isfinite(least), (token[first].astype(np.int64) & 0xFFFFF) << shift, 0)
+            times[first] = np.inf
+    return keys
+
+
 def search_pass(tokens: DataFrame, number: int, idf: np.ndarray, mean_length: float, settings: Settings) -> DataFrame:
     """Rows (row, best, score): the best neighbour of each document in each round of a pass.
 
@@ -184,15 +224,12 @@ def search_pass(tokens: DataFrame, number: int, idf: np.ndarray, mean_length: fl
 
     def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = []
-            for terms, counts in zip(batch.column("terms"), batch.column("counts")):
-                held, n = np.frombuffer(terms.as_buffer(), dtype=kind), np.frombuffer(counts.as_buffer(), "<u4")
-                times = waits[:, held] / bm25_weights(idf[held], n, n.sum(), mean_length, settings)
-                first = held[np.argsort(times, axis=1)[:, :3]].astype(np.int64) & 0xFFFFF
-                keys.append(first @ (1 << np.array([40, 20, 0]))[:first.shape[1]])
-            for number, own in enumerate(np.array(keys, dtype=np.int64).reshape(-1, settings.rounds).T):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), number)), pa.array(own), *batch.columns],
-                                                 names=["round", "key", *batch.schema.names])
+            keys = [np.empty((0, settings.rounds), dtype=np.int64)]
+            for first in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
+                terms, counts = zip(*term_counts(batch.slice(first, DOCUMENTS_AT_ONCE), kind))
+                keys.append(draw(terms, counts, waits, idf, mean_length, settings))
+            yield pa.RecordBatch.from_pydict({"keys": pa.array(list(np.concatenate(keys)), pa.list_(pa.int64())),
+                                              **{name: batch.column(name) for name in ("row", "terms", "counts")}})
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, terms, counts in groups(batches):
@@ -204,17 +241,18 @@ def search_pass(tokens: DataFrame, number: int, idf: np.ndarray, mean_length: fl
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray], list[np.ndarray]]]:
         rows, terms, counts = [], [], []
         for batch in batches:
-            for row, held, n in zip(*(batch.column(name).to_pylist() for name in ("row", "terms", "counts"))):
+            for row, (held, n) in zip(batch.column("row").to_pylist(), term_counts(batch, kind)):
                 rows.append(row)
-                terms.append(np.frombuffer(held, dtype=kind))
-                counts.append(np.frombuffer(n, "<u4"))
+                terms.append(held)
+                counts.append(n)
                 if len(rows) == settings.compared:
                     yield rows, terms, counts
                     rows, terms, counts = [], [], []
         if rows:
             yield rows, terms, counts
 
-    return (tokens.select("row", "terms", "counts").mapInArrow(drawn, "round long, key long, row long, terms binary, counts binary")
+    return (tokens.select("row", "terms", "counts").mapInArrow(drawn, "keys array<long>, row long, terms binary, counts binary")
+            .select(F.posexplode("keys").alias("round", "key"), "row", "terms", "counts")
             .repartitionByRange("round", "key", "row").sortWithinPartitions("round", "key", "row").select("row", "terms", "counts")
             .mapInArrow(compared, "row long, best long, score float"))
 
@@ -239,7 +277,11 @@ def beside_neighbours(best: DataFrame) -> DataFrame:
 
 
 class Index:
-    """BM25 inverted index over a block of documents."""
+    """BM25 index over a block of documents.
+
+    Tokens that more than one in eight documents hold have a row of weights each, which
+    matrix products add up for many seeds at once; the others have postings.
+    """
 
     def __init__(self, documents: list[np.ndarray], idf: np.ndarray, mean_length: float, settings: Settings):
         lengths = np.array([len(ids) for ids in documents])
@@ -252,18 +294,40 @@ class Index:
         self.n = len(documents)
         self.bounds = np.searchsorted(owner, np.arange(self.n + 1))
         self.tokens = token
+        common = np.bincount(token, minlength=len(idf)) * 8 > self.n
+        self.column = np.where(common, np.cumsum(common) - 1, -1)
+        self.weights = np.zeros((int(common.sum()), self.n), dtype=np.float32)
+        dense = common[token]
+        self.weights[self.column[token[dense]], owner[dense]] = weight[dense]
+        owner, token, weight = owner[~dense], token[~dense], weight[~dense]
         by_token = np.argsort(token, kind="stable")
         self.posting_owners, self.posting_weights = owner[by_token], weight[by_token]
         self.postings = np.searchsorted(token[by_token], np.arange(len(idf) + 1))
-
-    def neighbours(self, seed: int, used: np.ndarray) -> np.ndarray:
-        """Unused documents that share any token with the seed, best first."""
-        tokens = self.tokens[self.bounds[seed]:self.bounds[seed + 1]]
-        spans = list(zip(self.postings[tokens].tolist(), self.postings[tokens + 1].tolist()))
-        owners = np.concatenate([self.posting_owners[a:b] for a, b in spans])
-        scores = np.bincount(owners, np.concatenate([self.posting_weights[a:b] for a, b in spans]), self.n)
-        scores[used] = 0
-        found = np.flatnonzero(scores)
+        self.scored: dict[int, np.ndarray] = {}
+
+    def score(self, seeds: list[int]) -> None:
+        """Score all documents for these seeds, and forget the scores for others."""
+        held, rare = np.zeros((len(seeds), len(self.weights)), dtype=np.float32), []
+        for number, seed in enumerate(seeds):
+            tokens = self.tokens[self.bounds[seed]:self.bounds[seed + 1]]
+            columns = self.column[tokens]
+            held[number, columns[columns >= 0]] = 1
+            rare.append(tokens[columns < 0])
+        scores = held @ self.weights
+        for own, tokens in zip(scores, rare):
+            spans = list(zip(self.postings[tokens].tolist(), self.postings[tokens + 1].tolist()))
+            if spans:
+                owners = np.concatenate([self.posting_owners[a:b] for a, b in spans])
+                own += np.bincount(owners, np.concatenate([self.posting_weights[a:b] for a, b in spans]), self.n).astype(np.float32)
+        self.scored = dict(zip(seeds, scores))
+
+    def neighbours(self, seed: int, used: np.ndarray, most: int | None = None) -> np.ndarray:
+        """Unused documents that share any token with the seed, best first; about the ``most`` best ones, if given."""
+        if seed not in self.scored:
+            self.score([seed])
+        scores = np.where(used, 0, self.scored[seed])
+        least = np.partition(scores, -most)[-most] if most and most < self.n else 0
+        found = np.flatnonzero((scores > 0) & (scores >= least))
         return found[np.argsort(-scores[found], kind="stable")]
 
 
@@ -279,6 +343,7 @@ def pack_block(documents: list[np.ndarray], idf: np.ndarray, mean_length: float,
     index = Index(documents, idf, mean_length, settings)
     used = np.array(rest) == 0
     waiting = np.argsort(-np.array(rest), kind="stable").tolist()[::-1]
+    ahead = min(max(SCORES_AT_ONCE // len(documents), 1), 64)
     current: list[tuple[int, int, int]] = []
     room = size
 
@@ -301,12 +366,14 @@ def pack_block(documents: list[np.ndarray], idf: np.ndarray, mean_length: float,
             waiting.pop()
             continue
         place(seed)
-        if not current:
-            continue
-        for other in index.neighbours(seed, used).tolist():
-            place(other)
-            if not current:
-                break
+        if current and seed not in index.scored:
+            unused = [number for number in waiting[-2 * ahead:] if not used[number]]
+            index.score([seed, *unused[-ahead:]])
+        for most in (32, None):
+            for other in index.neighbours(seed, used, most).tolist() if current else []:
+                place(other)
+                if not current:
+                    break
     return windows + [current] * bool(current)
 
 
@@ -347,36 +414,44 @@ def pack(documents: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 36
-        for doc_ids, block in blocks(batches):
+        for rows, block in blocks(batches):
             windows = pack_block(block, idf, mean_length, settings)
             last = windows.pop()
-            rows = []
+            pieces = []
             for window in windows + split_at_powers_of_two(last):
                 offset = 0
                 for number, start, length in window:
-                    ids = block[number][start:start + length].astype("<u4").tobytes()
-                    rows.append((doc_ids[number], start, length, ids, len(block[number]), sequence, offset))
+                    pieces.append((rows[number], start, length, sequence, offset))
                     offset += length
                 sequence += 1
-            yield pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(zip(*rows), schema)], schema=schema)
+            yield pa.RecordBatch.from_arrays([pa.array(values, pa.int64()) for values in zip(*pieces)],
+                                             names=["row", "start", "length", "sequence_id", "offset"])
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-        doc_ids, block, size = [], [], 0
+        """Rows and their tokens, sorted."""
+        rows, block, size = [], [], 0
         for batch in batches:
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()):
-                numbers = np.frombuffer(ids, dtype=kind)
-                doc_ids.append(doc_id)
-                block.append(numbers)
-                size += len(numbers)
+            for row, (terms, counts) in zip(batch.column("row").to_pylist(), term_counts(batch, kind)):
+                rows.append(row)
+                block.append(np.repeat(terms, counts))
+                size += len(block[-1])
                 if size >= settings.block_tokens:
-                    yield doc_ids, block
-                    doc_ids, block, size = [], [], 0
+                    yield rows, block
+                    rows, block, size = [], [], 0
         if block:
-            yield doc_ids, block
+            yield rows, block
+
+    def widened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [np.frombuffer(piece, dtype=kind).astype("<u4").tobytes() for piece in batch.column("ids").to_pylist()]
+            yield batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.array(ids, pa.binary()))
 
-    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
-                        ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
     best = materialise(best_neighbours(tokens, n, idf, mean_length, settings), "found-neighbours")
-    placed = tokens.select("row", "doc_id", "ids").join(beside_neighbours(best), "row", "left")
-    return (placed.repartitionByRange("place", "row").sortWithinPartitions("place", "row").select("doc_id", "ids")
-            .mapInArrow(packed, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"))
+    placed = tokens.select("row", "terms", "counts").join(beside_neighbours(best), "row", "left")
+    pieces = materialise(placed.repartitionByRange("place", "row").sortWithinPartitions("place", "row").select("row", "terms", "counts")
+                         .mapInArrow(packed, "row long, start long, length long, sequence_id long, offset long"), "pieces")
+    width = np.dtype(kind).itemsize
+    cut = F.substring("ids", (F.col("start") * width + 1).cast("int"), (F.col("length") * width).cast("int"))
+    return (tokens.select("row", "doc_id", "ids").join(pieces, "row")
+            .select("doc_id", "start", "length", cut.alias("ids"), F.expr(f"octet_length(ids) div {width}").alias("doc_tokens"), "sequence_id", "offset")
+            .mapInArrow(widened, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"))

@@ -228,6 +228,28 @@ def test_retrieval_uses_all_tokens_of_a_long_seed():
     assert index.neighbours(0, np.array([True, False, False])).tolist() == [2, 1]
 
 
+def test_neighbours_have_bm25_scores_of_all_shared_tokens():
+    rng = np.random.default_rng(3)
+    documents = [(rng.zipf(1.3, rng.integers(1, 80)) % 300).astype("<u2") for _ in range(90)]
+    idf, used = rng.random(300).astype(np.float32), rng.random(90) < 0.3
+    index = packing.Index(documents, idf, 40.0, packing.Settings())
+    index.score([4, 8])
+    for seed in (4, 8, 15):
+        scores = np.zeros(90)
+        for number, ids in enumerate(documents):
+            shared, n = np.unique(ids[np.isin(ids, documents[seed])], return_counts=True)
+            scores[number] = (idf[shared] * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(ids) / 40))).sum() * (not used[number])
+        found = index.neighbours(seed, used)
+        assert set(found) == set(np.flatnonzero(scores)) and scores[found] == pytest.approx(np.sort(scores[found])[::-1], rel=1e-5)
+        assert index.neighbours(seed, used, 5).tolist() == found[:5].tolist()
+
+
+def test_distinct_tokens_keep_their_counts_in_few_bytes():
+    for most, width in ((255, 1), (256, 2), (70_000, 4)):
+        terms, counts = packing.distinct(np.repeat(np.array([7, 3, 9], dtype="<u2"), [most, 1, 2]))
+        assert terms.tolist() == [3, 7, 9] and np.frombuffer(counts, f"<u{width}").tolist() == [1, most, 2]
+
+
 def test_language_of_held_out_texts(spark, nothing):
     rng = random.Random(7)
     words = {"aa": "kata moro lipa suna", "bb": "schrunk pflitz wurgt krampf", "cc": "éloù çaré pêtu ànoè"}
