@@ -12,15 +12,19 @@ Arrow batches.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
+
+from optlake.llm.tables import few_at_a_time
 
 BUCKETS = 1 << 16
-CHARS_AT_ONCE = 1 << 19
+CHARS_AT_ONCE = 1 << 16
 UNDETERMINED = "und"
 
 
@@ -80,7 +84,7 @@ def document_frequencies(texts: DataFrame, text_col: str = "text") -> np.ndarray
     def partial(batches):
         total = np.zeros(BUCKETS + 1, dtype=np.int64)
         for batch in batches:
-            for text in batch[text_col]:
+            for text in chain.from_iterable(few_at_a_time(batch.column(0))):
                 if text:
                     grams, _ = gram_buckets([text.lower()])
                     held = np.zeros(BUCKETS, dtype=bool)
@@ -88,9 +92,9 @@ def document_frequencies(texts: DataFrame, text_col: str = "text") -> np.ndarray
                     total[:-1] += held
                     total[-1] += 1
         held = np.flatnonzero(total)
-        yield pd.DataFrame({"bucket": held, "n": total[held]})
+        yield pa.RecordBatch.from_pydict({"bucket": held, "n": total[held]})
 
-    counts = (texts.select(text_col).mapInPandas(partial, "bucket long, n long")
+    counts = (texts.select(text_col).mapInArrow(partial, "bucket long, n long")
               .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
     out = np.zeros(BUCKETS + 1, dtype=np.int64)
     out[counts.bucket.to_numpy(dtype=np.int64)] = counts.n.to_numpy(dtype=np.int64)
@@ -175,7 +179,8 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
         return None
     half = settings.max_documents / 2
     sizes["share"] = half / sizes.n.sum() + max(half / len(sizes), settings.least_per_language) / sizes.n
-    shares = labelled.sparkSession.createDataFrame(sizes[["lang", "share"]], "lang string, share double")
+    # From an Arrow table, as Spark needs no Python workers to read it.
+    shares = labelled.sparkSession.createDataFrame(pa.Table.from_pandas(sizes[["lang", "share"]], preserve_index=False), "lang string, share double")
     choice = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
     sample = usable.join(F.broadcast(shares), "lang").where(choice < F.col("share")).select("text", "lang").distinct().toPandas()
     sample = sample.assign(order=pd.util.hash_pandas_object(sample.text, index=False)).sort_values(["order", "lang"])
@@ -184,22 +189,31 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     return fit_sample(sample.reset_index(drop=True), idf, settings)
 
 
+def likeliest(texts: pa.Array, model: LanguageModel | None) -> pa.Array:
+    """Language and score of each text; see ``identify``."""
+    langs, scores = [], []
+    for some in few_at_a_time(texts):
+        own, sure = np.full(len(some), UNDETERMINED, dtype=object), np.zeros(len(some))
+        lowered = [text.lower() if text else "" for text in some]
+        known = [i for i, text in enumerate(lowered) if any(map(str.isalpha, text))] if model else []
+        if known:
+            chances = model.probabilities([lowered[i] for i in known])
+            own[known] = np.array(model.languages, dtype=object)[chances.argmax(axis=1)]
+            sure[known] = chances.max(axis=1)
+        langs += own.tolist()
+        scores += sure.tolist()
+    return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+
+
 def identify(text: Column | str, model: LanguageModel | None) -> Column:
     """Struct ``lang``, ``score``: the likeliest learned language and its calibrated probability.
 
     Null texts, texts without a letter, and every text if nothing could be
     learned give ``und`` with score 0.
     """
-    @pandas_udf("lang string, score double")
-    def identified(texts: pd.Series) -> pd.DataFrame:
-        langs, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
-        lowered = [text.lower() if text else "" for text in texts]
-        known = [i for i, text in enumerate(lowered) if any(map(str.isalpha, text))] if model else []
-        if known:
-            chances = model.probabilities([lowered[i] for i in known])
-            langs[known] = np.array(model.languages, dtype=object)[chances.argmax(axis=1)]
-            scores[known] = chances.max(axis=1)
-        return pd.DataFrame({"lang": langs, "score": scores})
+    @arrow_udf("lang string, score double")
+    def identified(texts: pa.Array) -> pa.Array:
+        return likeliest(texts, model)
 
     return identified(text)
 

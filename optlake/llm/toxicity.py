@@ -21,11 +21,12 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
 
-from optlake.llm.tables import materialise
+from optlake.llm.tables import few_at_a_time, materialise
 
 # Words of the closed classes in English, German, French and Spanish.
 TARGETS = """you your yourself he she they him her them his their people everyone
@@ -209,7 +210,8 @@ def fit_sample(sample: DataFrame, settings: Training = Training()) -> ToxicityMo
     known = in_order(placed.select("place", "toxic", "marks"))
     kept = known.iloc[distinct_enough(known.marks.tolist())]
     toxic, clean = max(1, int((kept.toxic == 1).sum())), max(1, int((kept.toxic != 1).sum()))
-    chosen = sample.sparkSession.createDataFrame(kept[["place", "toxic"]], "place long, toxic int")
+    # From an Arrow table, as Spark needs no Python workers to read it.
+    chosen = sample.sparkSession.createDataFrame(pa.Table.from_pandas(kept[["place", "toxic"]], preserve_index=False), "place long, toxic int")
     words = placed.join(F.broadcast(chosen), ["place", "toxic"]).select("toxic", F.explode(pandas_udf(distinct_words, "array<string>")("text")).alias("word"))
     counts = words.groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") != 1).alias("clean"))
     insults = {}
@@ -262,11 +264,11 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
 
 def score(text: Column | str, model: ToxicityModel) -> Column:
     """Chance (0 to 1) that a text is toxic; null and empty texts get that of a text without matches."""
-    @pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
+    @arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
         lexicon = model.lexicon()
-        rows = np.array([features(text, lexicon) for text in texts]).reshape(-1, len(model.calibration))
-        return pd.Series(1 / (1 + np.exp(-rows @ np.array(model.calibration))))
+        rows = np.array([features(text, lexicon) for some in few_at_a_time(texts) for text in some]).reshape(-1, len(model.calibration))
+        return pa.array(1 / (1 + np.exp(-rows @ np.array(model.calibration))))
 
     return scored(text)
 

@@ -2,8 +2,10 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -329,3 +331,16 @@ def test_toxicity_is_learned_without_texts_at_the_driver(spark, monkeypatch):
     monkeypatch.setattr(type(labelled), "toPandas", lambda table: seen.append(table.columns) or fetch(table))
     assert "blorf" in toxicity.train(labelled).insults
     assert seen and not any("text" in columns for columns in seen)
+
+
+def test_languages_of_a_batch_take_less_memory_than_its_texts():
+    model = language_id.LanguageModel(["xx", "yy"], np.ones((2, language_id.BUCKETS), dtype=np.float32), np.array([0.0, 1.0]))
+    texts = pa.array(["some words " * 600] * 4000 + [None, "12"])
+    tracemalloc.start()
+    try:
+        found = language_id.likeliest(texts, model).to_pylist()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < texts.nbytes / 2
+    assert [row["lang"] for row in found] == ["yy"] * 4000 + ["und"] * 2
