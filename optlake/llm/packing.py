@@ -24,6 +24,7 @@ from functools import lru_cache, reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -37,6 +38,7 @@ END_ID = 0
 # Cuts texts like the vocabulary family's pattern; without backtracking, which is faster.
 SPLIT_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 DOCUMENTS_AT_ONCE = 128
+BYTES_AT_ONCE = 1 << 23
 SCORES_AT_ONCE = 1 << 20
 
 
@@ -74,6 +76,66 @@ def token_ids(text: str, tokenizer_file: str) -> np.ndarray:
         return np.frombuffer(codec(tokenizer_file).encode([text])[0], dtype="<u4")
 
 
+@lru_cache(maxsize=2)
+def token_sizes(tokenizer_file: str) -> np.ndarray:
+    """How many bytes of text each token stands for."""
+    return np.array([len(token) for token in codec(tokenizer_file).token_bytes], dtype=np.int32)
+
+
+def encode_texts(texts: pa.Array, tokenizer_file: str) -> Iterator[np.ndarray]:
+    """Token ids of each text, a bounded number of bytes at a time; null is an empty text."""
+    texts = pc.fill_null(texts, "")
+    part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // BYTES_AT_ONCE
+    bounds = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    for first, end in zip(bounds, bounds[1:]):
+        if end > first:
+            yield from encode_by_words(texts.slice(first, end - first), tokenizer_file)
+
+
+def encode_by_words(texts: pa.Array, tokenizer_file: str) -> Iterator[np.ndarray]:
+    """Token ids of each text; words that are set off by single spaces are encoded once for all texts.
+
+    No token reaches over a space between two words, so a text's ids are those of its
+    words, each with the space before it. Texts in which more blanks follow a space, or
+    that hold a special token, are encoded by themselves.
+    """
+    split = pc.split_pattern(texts, " ")
+    ends = np.cumsum(pc.list_value_length(split).to_numpy())
+    starts = ends - np.diff(ends, prepend=0)
+    coded = split.flatten().dictionary_encode()
+    words, codes = coded.dictionary, coded.indices.to_numpy()
+    lengths = pc.binary_length(words).to_numpy()
+    apart = (lengths == 0) | pc.utf8_is_space(pc.utf8_slice_codeunits(words, 0, 1)).to_numpy(zero_copy_only=False)
+    # A text's first word has no space before it.
+    inner = np.ones(len(codes), dtype=bool)
+    inner[starts] = False
+    alone = np.logical_or.reduceat(apart[codes] & inner, starts)
+    for token in codec(tokenizer_file).special:
+        alone |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+    inner &= np.repeat(~alone, ends - starts)
+    used = np.zeros(len(words), dtype=bool)
+    used[codes[inner]] = True
+    chosen = np.flatnonzero(used)
+    every = pa.ListArray.from_arrays(pa.array([0, len(chosen)], pa.int32()), words.take(pa.array(chosen)))
+    ids = token_ids(" " * bool(len(chosen)) + pc.binary_join(every, " ")[0].as_py(), tokenizer_file)
+    # Where each word's tokens end among those of all words, found by their bytes.
+    token_ends = np.cumsum(token_sizes(tokenizer_file)[ids], dtype=np.int64)
+    word_ends = np.searchsorted(token_ends, np.cumsum(lengths[chosen] + 1, dtype=np.int64)) + 1
+    size, shift = np.zeros(len(words), dtype=np.int32), np.zeros(len(words), dtype=np.int32)
+    size[chosen] = np.diff(word_ends, prepend=0)
+    shift[chosen] = word_ends
+    own = codes[inner]
+    sizes = size[own]
+    own_ends = np.cumsum(sizes, dtype=np.int32)
+    found = ids[np.repeat(shift[own] - own_ends, sizes) + np.arange(sizes.sum(), dtype=np.int32)]
+    bounds = np.concatenate([[0], own_ends])[np.concatenate([[0], np.cumsum(np.add.reduceat(inner, starts, dtype=np.int64))])].tolist()
+    for number, word in enumerate(words.take(pa.array(codes[starts])).to_pylist()):
+        if alone[number]:
+            yield token_ids(texts[number].as_py(), tokenizer_file)
+        else:
+            yield np.concatenate([token_ids(word, tokenizer_file), found[bounds[number]:bounds[number + 1]]])
+
+
 def token_type(vocabulary: int) -> str:
     return "<u2" if vocabulary <= 1 << 16 else "<u4"
 
@@ -99,8 +161,8 @@ def tokenise(documents: DataFrame, tokenizer_file: str) -> DataFrame:
         kind, row = token_type(encoder(tokenizer_file).n_vocab), TaskContext.get().partitionId() << 36
         for batch in batches:
             ids, terms, counts = [], [], []
-            for text in batch.column("text").to_pylist():
-                numbers = np.append(token_ids(text or "", tokenizer_file), END_ID).astype(kind)
+            for own in encode_texts(batch.column("text"), tokenizer_file):
+                numbers = np.append(own, END_ID).astype(kind)
                 held, n = distinct(numbers)
                 ids.append(numbers.tobytes())
                 terms.append(held.tobytes())

@@ -344,3 +344,15 @@ def test_languages_of_a_batch_take_less_memory_than_its_texts():
         tracemalloc.stop()
     assert peak < texts.nbytes / 2
     assert [row["lang"] for row in found] == ["yy"] * 4000 + ["und"] * 2
+
+
+def test_packing_encodes_a_word_once_for_all_texts(monkeypatch):
+    rng = random.Random(4)
+    parts = ["a", "bc", " the", " ", " ", "\n", "\t", "é", "漢", "　", " ", "'s", "12", "!?", "<|endoftext|>"]
+    odd = ["".join(rng.choices(parts, k=rng.randint(0, 20))) for _ in range(3000)] + [None, "", " ", "  "]
+    library, encoded, encode = Tokenizer.from_file(TOKENIZER), [], packing.token_ids
+    found = packing.encode_texts(pa.array(odd), TOKENIZER)
+    assert [ids.tolist() for ids in found] == [library.encode(text or "", add_special_tokens=False).ids for text in odd]
+    monkeypatch.setattr(packing, "token_ids", lambda text, file: encoded.append(len(text)) or encode(text, file))
+    texts = [prose(rng, 200) for _ in range(5)] * 40
+    assert len(list(packing.encode_texts(pa.array(texts), TOKENIZER))) == 200 and sum(encoded) < sum(map(len, texts)) / 5
