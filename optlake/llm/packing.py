@@ -37,9 +37,14 @@ from optlake.llm.word_runs import mixed
 END_ID = 0
 # Cuts texts like the vocabulary family's pattern; without backtracking, which is faster.
 SPLIT_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+# Cuts texts without two blanks in a row alike, and needs no look ahead, which is faster still.
+SINGLE_BLANKS_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
+# The first two bytes of all blanks beyond ASCII; some other characters share them.
+WIDE_BLANKS = [0xC285, 0xC2A0, 0xE19A, 0xE280, 0xE281, 0xE380]
 DOCUMENTS_AT_ONCE = 128
 BYTES_AT_ONCE = 1 << 23
 SCORES_AT_ONCE = 1 << 20
+WEIGHTS_IN_ROWS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -59,19 +64,39 @@ class Settings:
     b: float = 0.75
 
 
-@lru_cache(maxsize=2)
-def encoder(tokenizer_file: str) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def encoder(tokenizer_file: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """A compiled encoder of the same vocabulary; ids follow the order of merges in byte-level files."""
     own = codec(tokenizer_file)
     special = {token: int(np.frombuffer(number, "<u4")[0]) for token, number in own.special.items()}
     ranks = {token: number for number, token in enumerate(own.token_bytes) if number not in special.values()}
-    return tiktoken.Encoding(os.path.basename(tokenizer_file), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding(os.path.basename(tokenizer_file), pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
+
+
+@lru_cache(maxsize=1)
+def blank_pairs() -> np.ndarray:
+    """Which pairs of bytes may belong to two blanks in a row."""
+    pairs = np.zeros(1 << 16, dtype=bool)
+    pairs.reshape(256, 256)[:33, :33] = True
+    pairs[WIDE_BLANKS] = True
+    return pairs
+
+
+def possible_blanks(text: bytes) -> np.ndarray:
+    """Where two blanks in a row may stand; none is missed."""
+    data = np.frombuffer(text, dtype=np.uint8)
+    pairs = data[:-1].astype(np.uint16) << 8
+    pairs |= data[1:]
+    return np.flatnonzero(blank_pairs()[pairs])
 
 
 def token_ids(text: str, tokenizer_file: str) -> np.ndarray:
     """Token ids of a text. The compiled encoder gives up on very long runs of blanks, which the slower one takes."""
+    # In short texts the search for blanks takes longer than it saves.
+    single = 10_000 < len(text) <= BYTES_AT_ONCE and not len(possible_blanks(text.encode()))
+    chosen = encoder(tokenizer_file, SINGLE_BLANKS_PATTERN) if single else encoder(tokenizer_file)
     try:
-        return encoder(tokenizer_file).encode_to_numpy(text, allowed_special="all")
+        return chosen.encode_to_numpy(text, allowed_special="all")
     except ValueError:
         return np.frombuffer(codec(tokenizer_file).encode([text])[0], dtype="<u4")
 
@@ -103,37 +128,56 @@ def encode_by_words(texts: pa.Array, tokenizer_file: str) -> Iterator[np.ndarray
     ends = np.cumsum(pc.list_value_length(split).to_numpy())
     starts = ends - np.diff(ends, prepend=0)
     coded = split.flatten().dictionary_encode()
-    words, codes = coded.dictionary, coded.indices.to_numpy()
-    lengths = pc.binary_length(words).to_numpy()
-    apart = (lengths == 0) | pc.utf8_is_space(pc.utf8_slice_codeunits(words, 0, 1)).to_numpy(zero_copy_only=False)
+    words, codes = coded.dictionary, coded.indices.to_numpy().copy()
+    left_out = len(words)
     # A text's first word has no space before it.
-    inner = np.ones(len(codes), dtype=bool)
-    inner[starts] = False
-    alone = np.logical_or.reduceat(apart[codes] & inner, starts)
+    first = words.take(pa.array(codes[starts])).to_pylist()
+    codes[starts] = left_out
+    apart = pc.or_(pc.equal(words, ""), pc.utf8_is_space(pc.utf8_slice_codeunits(words, 0, 1))).to_numpy(zero_copy_only=False)
+    alone = np.zeros(len(texts), dtype=bool)
+    alone[np.searchsorted(ends, np.flatnonzero(np.append(apart, False)[codes]), "right")] = True
     for token in codec(tokenizer_file).special:
         alone |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
-    inner &= np.repeat(~alone, ends - starts)
-    used = np.zeros(len(words), dtype=bool)
-    used[codes[inner]] = True
-    chosen = np.flatnonzero(used)
-    every = pa.ListArray.from_arrays(pa.array([0, len(chosen)], pa.int32()), words.take(pa.array(chosen)))
-    ids = token_ids(" " * bool(len(chosen)) + pc.binary_join(every, " ")[0].as_py(), tokenizer_file)
-    # Where each word's tokens end among those of all words, found by their bytes.
-    token_ends = np.cumsum(token_sizes(tokenizer_file)[ids], dtype=np.int64)
-    word_ends = np.searchsorted(token_ends, np.cumsum(lengths[chosen] + 1, dtype=np.int64)) + 1
-    size, shift = np.zeros(len(words), dtype=np.int32), np.zeros(len(words), dtype=np.int32)
-    size[chosen] = np.diff(word_ends, prepend=0)
-    shift[chosen] = word_ends
-    own = codes[inner]
-    sizes = size[own]
-    own_ends = np.cumsum(sizes, dtype=np.int32)
-    found = ids[np.repeat(shift[own] - own_ends, sizes) + np.arange(sizes.sum(), dtype=np.int32)]
-    bounds = np.concatenate([[0], own_ends])[np.concatenate([[0], np.cumsum(np.add.reduceat(inner, starts, dtype=np.int64))])].tolist()
-    for number, word in enumerate(words.take(pa.array(codes[starts])).to_pylist()):
+    if alone.any():
+        codes[np.repeat(alone, ends - starts)] = left_out
+    used = np.zeros(left_out + 1, dtype=bool)
+    used[codes] = True
+    kind = token_type(encoder(tokenizer_file).n_vocab)
+    found = word_ids(words, used[:-1], tokenizer_file, kind).take(pa.array(codes))
+    _, bounds, ids = found.buffers()
+    bounds = np.frombuffer(bounds, np.int64)[np.append(starts, len(codes))] // np.dtype(kind).itemsize
+    ids = np.frombuffer(ids or b"", kind)
+    known = {word: token_ids(word, tokenizer_file).astype(kind) for word, whole in zip(first, alone.tolist()) if not whole}
+    for number, (word, start, end) in enumerate(zip(first, bounds[:-1].tolist(), bounds[1:].tolist())):
         if alone[number]:
-            yield token_ids(texts[number].as_py(), tokenizer_file)
+            yield token_ids(texts[number].as_py(), tokenizer_file).astype(kind)
         else:
-            yield np.concatenate([token_ids(word, tokenizer_file), found[bounds[number]:bounds[number + 1]]])
+            yield np.concatenate([known[word], ids[start:end]])
+
+
+def word_ids(words: pa.Array, used: np.ndarray, tokenizer_file: str, kind: str) -> pa.Array:
+    """Token ids of each used word with a space before it, as binary; the others and one more element at the end are empty."""
+    def joined(chosen: np.ndarray) -> pa.Scalar:
+        every = pa.ListArray.from_arrays(pa.array([0, len(chosen)], pa.int32()), words.take(pa.array(chosen)))
+        return pc.binary_join(every, " ")[0]
+
+    lengths, chosen = pc.binary_length(words).to_numpy() + 1, np.flatnonzero(used)
+    odd = np.zeros(len(chosen), dtype=bool)
+    blanks = possible_blanks(b" %b " % joined(chosen).as_buffer().to_pybytes()) if len(chosen) else []
+    odd[np.searchsorted(np.cumsum(lengths[chosen]), blanks, "right")] = True
+    place, ids, ends = np.zeros(len(words) + 1, dtype=np.int64), [np.empty(0, dtype=kind)], [np.zeros(2, dtype=np.int64)]
+    for group in (chosen[~odd], chosen[odd]):
+        if len(group):
+            own = token_ids(" " + joined(group).as_py(), tokenizer_file)
+            # Where each word's tokens end among those of all words, found by their bytes.
+            token_ends = np.cumsum(token_sizes(tokenizer_file)[own], dtype=np.int64)
+            word_ends = np.searchsorted(token_ends, np.cumsum(lengths[group], dtype=np.int64)) + 1
+            place[group] = np.arange(len(group)) + sum(map(len, ends)) - 1
+            ends.append(word_ends + ends[-1][-1])
+            ids.append(own.astype(kind))
+    bounds = np.concatenate(ends) * np.dtype(kind).itemsize
+    coded = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(np.concatenate(ids))])
+    return coded.take(pa.array(place))
 
 
 def token_type(vocabulary: int) -> str:
@@ -143,26 +187,30 @@ def token_type(vocabulary: int) -> str:
 def distinct(numbers: np.ndarray) -> tuple[np.ndarray, bytes]:
     """The distinct numbers, sorted, and how often each occurs, in as few bytes as the largest count needs."""
     ordered = np.sort(numbers, kind="stable")
-    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    counts = np.diff(first, append=len(ordered))
-    return ordered[first], counts.astype(np.min_scalar_type(counts.max())).tobytes()
+    change = np.ones(len(ordered) + 1, dtype=bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=change[1:-1])
+    bounds = change.nonzero()[0]
+    counts = bounds[1:] - bounds[:-1]
+    return ordered[bounds[:-1]], counts.astype(np.min_scalar_type(counts.max())).tobytes()
 
 
 def term_counts(batch: pa.RecordBatch, kind: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The distinct tokens of each document and how often it holds them."""
+    kind, kinds = np.dtype(kind), {width: np.dtype(f"<u{width}") for width in (1, 2, 4, 8)}
     for terms, counts in zip(batch.column("terms").to_pylist(), batch.column("counts").to_pylist()):
-        held = np.frombuffer(terms, dtype=kind)
-        yield held, np.frombuffer(counts, dtype=f"<u{len(counts) // len(held)}").astype("<u4")
+        held = np.frombuffer(terms, kind)
+        yield held, np.frombuffer(counts, kinds[len(counts) // len(held)])
 
 
 def tokenise(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """Rows (row, doc_id, ids, terms, counts): row is unique, ids end with id 0, terms are the distinct ids."""
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind, row = token_type(encoder(tokenizer_file).n_vocab), TaskContext.get().partitionId() << 36
+        end = np.array([END_ID], dtype=kind)
         for batch in batches:
             ids, terms, counts = [], [], []
             for own in encode_texts(batch.column("text"), tokenizer_file):
-                numbers = np.append(own, END_ID).astype(kind)
+                numbers = np.concatenate([own, end])
                 held, n = distinct(numbers)
                 ids.append(numbers.tobytes())
                 terms.append(held.tobytes())
@@ -221,7 +269,7 @@ def best_of(rows: np.ndarray, terms: list[np.ndarray], counts: list[np.ndarray],
     A document may occur several times; it is never its own neighbour.
     """
     n, sizes = len(terms), [len(own) for own in terms]
-    owner, token, count = np.repeat(np.arange(n), sizes), np.concatenate(terms), np.concatenate(counts)
+    owner, token, count = np.repeat(np.arange(n), sizes), np.concatenate(terms), np.concatenate(counts, dtype=np.uint32, casting="unsafe")
     weight = bm25_weights(idf[token], count, np.bincount(owner, count, n)[owner], mean_length, settings)
     order = np.argsort(token, kind="stable")
     owner, token, weight = owner[order], token[order], weight[order]
@@ -230,13 +278,15 @@ def best_of(rows: np.ndarray, terms: list[np.ndarray], counts: list[np.ndarray],
     scores = rare_scores(owner, weight, starts, held, n, settings.rare)
     common, width = held > settings.rare, 2048
     own, columns = np.repeat(common, held), int(common.sum())
-    owner, weight, column = owner[own], weight[own], np.repeat(np.arange(columns), held[common])
+    weight, column = weight[own], np.repeat(np.arange(columns), held[common])
+    place = column * n + owner[own]
     for first in range(0, columns, width):
         part = slice(*np.searchsorted(column, [first, first + width]))
-        dense = np.zeros((2, n, min(width, columns - first)), dtype=np.float32)
-        dense[0, owner[part], column[part] - first] = 1
-        dense[1, owner[part], column[part] - first] = weight[part]
-        scores += dense[0] @ dense[1].T
+        dense = np.zeros((2, min(width, columns - first) * n), dtype=np.float32)
+        dense[0, place[part] - first * n] = 1
+        dense[1, place[part] - first * n] = weight[part]
+        seeds, others = dense.reshape(2, -1, n)
+        scores += seeds.T @ others
     scores[rows[:, None] == rows] = -1
     best = scores.argmax(axis=1)
     return best, scores[np.arange(n), best]
@@ -258,7 +308,7 @@ def draw(terms: Sequence[np.ndarray], counts: Sequence[np.ndarray], waits: np.nd
          settings: Settings) -> np.ndarray:
     """A key for each document and round: the three tokens whose waits, divided by their weights, are shortest."""
     sizes = np.array([len(held) for held in terms])
-    starts, token, count = np.cumsum(sizes) - sizes, np.concatenate(terms), np.concatenate(counts)
+    starts, token, count = np.cumsum(sizes) - sizes, np.concatenate(terms), np.concatenate(counts, dtype=np.uint32, casting="unsafe")
     weight = bm25_weights(idf[token], count, np.repeat(np.add.reduceat(count, starts, dtype=np.int64), sizes), mean_length, settings)
     keys = np.zeros((len(terms), len(waits)), dtype=np.int64)
     for number, wait in enumerate(waits):
@@ -290,7 +340,8 @@ def search_pass(tokens: DataFrame, number: int, idf: np.ndarray, mean_length: fl
             for first in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
                 terms, counts = zip(*term_counts(batch.slice(first, DOCUMENTS_AT_ONCE), kind))
                 keys.append(draw(terms, counts, waits, idf, mean_length, settings))
-            yield pa.RecordBatch.from_pydict({"keys": pa.array(list(np.concatenate(keys)), pa.list_(pa.int64())),
+            bounds = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * settings.rounds)
+            yield pa.RecordBatch.from_pydict({"keys": pa.ListArray.from_arrays(bounds, np.concatenate(keys).ravel()),
                                               **{name: batch.column(name) for name in ("row", "terms", "counts")}})
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -341,14 +392,14 @@ def beside_neighbours(best: DataFrame) -> DataFrame:
 class Index:
     """BM25 index over a block of documents.
 
-    Tokens that more than one in eight documents hold have a row of weights each, which
-    matrix products add up for many seeds at once; the others have postings.
+    The most common tokens have a row of weights each, which matrix products add up for
+    many seeds at once; the others have postings.
     """
 
     def __init__(self, documents: list[np.ndarray], idf: np.ndarray, mean_length: float, settings: Settings):
         lengths = np.array([len(ids) for ids in documents])
         keys = np.repeat(np.arange(len(documents), dtype=np.int64), lengths) << 32 | np.concatenate(documents).astype(np.int64)
-        keys.sort()
+        keys.sort(kind="stable")
         first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         count, keys = np.diff(first, append=len(keys)), keys[first]
         owner, token = keys >> 32, keys & 0xFFFFFFFF
@@ -356,31 +407,39 @@ class Index:
         self.n = len(documents)
         self.bounds = np.searchsorted(owner, np.arange(self.n + 1))
         self.tokens = token
-        common = np.bincount(token, minlength=len(idf)) * 8 > self.n
+        held, rows = np.bincount(token, minlength=len(idf)), WEIGHTS_IN_ROWS // self.n
+        least = np.partition(held, -rows - 1)[-rows - 1] if rows < len(held) else 0
+        common = held > min(max(least, self.n // 64), self.n // 8)
         self.column = np.where(common, np.cumsum(common) - 1, -1)
         self.weights = np.zeros((int(common.sum()), self.n), dtype=np.float32)
         dense = common[token]
         self.weights[self.column[token[dense]], owner[dense]] = weight[dense]
         owner, token, weight = owner[~dense], token[~dense], weight[~dense]
-        by_token = np.argsort(token, kind="stable")
+        by_token = np.argsort(token.astype(np.min_scalar_type(len(idf))), kind="stable")
         self.posting_owners, self.posting_weights = owner[by_token], weight[by_token]
         self.postings = np.searchsorted(token[by_token], np.arange(len(idf) + 1))
         self.scored: dict[int, np.ndarray] = {}
 
     def score(self, seeds: list[int]) -> None:
         """Score all documents for these seeds, and forget the scores for others."""
-        held, rare = np.zeros((len(seeds), len(self.weights)), dtype=np.float32), []
-        for number, seed in enumerate(seeds):
-            tokens = self.tokens[self.bounds[seed]:self.bounds[seed + 1]]
-            columns = self.column[tokens]
-            held[number, columns[columns >= 0]] = 1
-            rare.append(tokens[columns < 0])
+        spans = [self.tokens[self.bounds[seed]:self.bounds[seed + 1]] for seed in seeds]
+        tokens, own = np.concatenate(spans), np.repeat(np.arange(len(seeds)), [len(span) for span in spans])
+        columns = self.column[tokens]
+        common = columns >= 0
+        held = np.zeros((len(seeds), len(self.weights)), dtype=np.float32)
+        held[own[common], columns[common]] = 1
         scores = held @ self.weights
-        for own, tokens in zip(scores, rare):
-            spans = list(zip(self.postings[tokens].tolist(), self.postings[tokens + 1].tolist()))
-            if spans:
-                owners = np.concatenate([self.posting_owners[a:b] for a, b in spans])
-                own += np.bincount(owners, np.concatenate([self.posting_weights[a:b] for a, b in spans]), self.n).astype(np.float32)
+        own, tokens = own[~common] * self.n, tokens[~common]
+        first = self.postings[tokens]
+        sizes = self.postings[tokens + 1] - first
+        ends = np.cumsum(sizes)
+        parts = np.flatnonzero(np.diff(ends // SCORES_AT_ONCE, prepend=0, append=-1))
+        for a, b in zip([0, *parts.tolist()], parts.tolist()):
+            if b > a:
+                size = sizes[a:b]
+                found = np.arange(size.sum()) + np.repeat(first[a:b] - np.cumsum(size) + size, size)
+                added = np.bincount(np.repeat(own[a:b], size) + self.posting_owners[found], self.posting_weights[found], scores.size)
+                scores += added.reshape(scores.shape).astype(np.float32)
         self.scored = dict(zip(seeds, scores))
 
     def neighbours(self, seed: int, used: np.ndarray, most: int | None = None) -> np.ndarray:

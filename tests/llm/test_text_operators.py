@@ -356,3 +356,38 @@ def test_packing_encodes_a_word_once_for_all_texts(monkeypatch):
     monkeypatch.setattr(packing, "token_ids", lambda text, file: encoded.append(len(text)) or encode(text, file))
     texts = [prose(rng, 200) for _ in range(5)] * 40
     assert len(list(packing.encode_texts(pa.array(texts), TOKENIZER))) == 200 and sum(encoded) < sum(map(len, texts)) / 5
+
+
+def test_packing_looks_ahead_only_in_words_with_two_blanks(monkeypatch):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghijé漢'7.", k=rng.randint(3, 12))) for _ in range(6000)]
+    odd = ["end.\n\nNext", "a\n\n\n\tb", "x　　　y", "z \n w", "line\n", "“quoted”"]
+    texts = [" ".join(rng.choices(words, k=400) + rng.sample(odd, 4) + ["last"]) for _ in range(60)]
+    lengths, choose = {}, packing.encoder
+
+    class Recorded:
+        def __init__(self, pattern):
+            self.pattern, self.n_vocab = pattern, choose(TOKENIZER).n_vocab
+
+        def encode_to_numpy(self, text, **options):
+            lengths[self.pattern] = lengths.get(self.pattern, 0) + len(text)
+            return choose(TOKENIZER, self.pattern).encode_to_numpy(text, **options)
+
+    monkeypatch.setattr(packing, "encoder", lambda file, pattern=packing.SPLIT_PATTERN: Recorded(pattern))
+    library = Tokenizer.from_file(TOKENIZER)
+    assert [ids.tolist() for ids in packing.encode_texts(pa.array(texts), TOKENIZER)] == [
+        library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert lengths[packing.SINGLE_BLANKS_PATTERN] > 20 * lengths[packing.SPLIT_PATTERN]
+
+
+def test_scores_are_the_same_with_few_weights_in_rows(monkeypatch):
+    rng = np.random.default_rng(8)
+    documents = [(rng.zipf(1.3, rng.integers(1, 80)) % 300).astype("<u2") for _ in range(200)]
+    idf, seeds, found = rng.random(300).astype(np.float32), [3, 50, 199], []
+    for rows, at_once in ((1 << 22, 1 << 20), (400, 50)):
+        monkeypatch.setattr(packing, "WEIGHTS_IN_ROWS", rows)
+        monkeypatch.setattr(packing, "SCORES_AT_ONCE", at_once)
+        index = packing.Index(documents, idf, 40.0, packing.Settings())
+        index.score(seeds)
+        found.append((len(index.weights), np.array([index.scored[seed] for seed in seeds])))
+    assert found[0][0] > found[1][0] and found[0][1] == pytest.approx(found[1][1], rel=1e-5)
